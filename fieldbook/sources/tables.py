@@ -40,10 +40,18 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet"
 
 
 def write_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Publish ``df`` as catalog table ``name`` and return the published table.
+    """Publish ``df`` as table ``name`` in the session's warehouse and return it.
 
     A rerun replaces the table's contents instead of appending to them, so a job can be
-    retried after a failure without leaving duplicate rows behind.
+    retried after a failure without leaving duplicate rows behind. The data lives at
+    ``<warehouse>/<name>``; the name is registered in the session catalog when missing,
+    which also picks up a table written by an earlier session.
     """
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
-    return df.sparkSession.table(name)
+    spark = df.sparkSession
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+    df.write.mode("overwrite").format(fmt).save(path)
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source=fmt)
+    return spark.read.format(fmt).load(path)
