@@ -172,3 +172,10 @@ SELECT campaign_id,
        AVG(watch_pct) AS avg_watch_pct
 FROM e WHERE delivery_status = 'DELIVERED' GROUP BY 1
 """
+
+HOURLY_WINDOWS_SQL = """
+SELECT campaign_id, CAST(date_trunc('hour', impression_ts) AS TIMESTAMP) AS window_start,
+       CAST(date_trunc('hour', impression_ts) + INTERVAL 1 HOUR AS TIMESTAMP) AS window_end,
+       COUNT(*) AS impression_count, SUM(spend_amount) AS total_spend
+FROM impressions WHERE delivery_status = 'DELIVERED' GROUP BY 1, 2, 3
+"""

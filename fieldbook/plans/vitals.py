@@ -223,3 +223,5 @@ SELECT patient_id, COUNT(*) AS reading_count,
        MIN(reading_ts) AS first_reading_ts, MAX(reading_ts) AS last_reading_ts
 FROM c GROUP BY 1
 """
+
+LATEST_STREAM_SQL = f"SELECT * EXCLUDE (row_num) FROM ({LATEST_SQL})"
