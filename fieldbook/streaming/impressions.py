@@ -130,19 +130,25 @@ def closed_windows(spark: SparkSession, base_dir: str, table_path: str | None =
 def final_windows(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Every window once the stream is drained and all windows are closed.
 
-    Windows whose lateness allowance has not passed yet are still open in the stream's
-    state; they are the windows of the input missing from the emitted table, so the
-    drained result adds them from a batch pass over the same input.
+    Windows whose lateness allowance has not passed are still open in the stream's state:
+    they end after the final watermark (the newest delivered time minus the allowance) and
+    are missing from the emitted table, so the drained result adds them from a batch pass
+    over the same input. Rows the stream dropped as too late stay dropped.
     """
     emitted = closed_windows(spark, base_dir, table_path)
-    everything = hourly_windows(load_impressions(spark, base_dir))
+    delivered = load_impressions(spark, base_dir).filter(F.col("delivery_status") == DELIVERED)
+    newest = delivered.agg(F.max("impression_ts")).first()[0]
+    if newest is None:
+        return emitted
+    watermark = F.lit(newest) - F.expr(f"INTERVAL {LATENESS}")
+    still_open = hourly_windows(delivered).filter(F.col("window_end") > watermark)
     keys = ["campaign_id", "window_start"]
-    open_windows = everything.join(
+    pending = still_open.join(
         emitted.select(*[F.col(k).alias(f"__e_{k}") for k in keys]),
-        on=[everything[k].eqNullSafe(F.col(f"__e_{k}")) for k in keys],
+        on=[still_open[k].eqNullSafe(F.col(f"__e_{k}")) for k in keys],
         how="left_anti",
     )
-    return emitted.unionByName(open_windows)
+    return emitted.unionByName(pending)
 
 
 def run_windows(spark: SparkSession, base_dir: str) -> DataFrame:
