@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldbook.session import cut_lineage
+
 _VALUE = "__rank_value"
 _BUCKET = "__rank_bucket"
 _CUTS = "__rank_cuts"
@@ -109,6 +111,7 @@ def rank_by_value(
     dense: bool = False,
     buckets: int | None = None,
     relative_error: float = 0.001,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add int column ``output``: the rank (``dense=False``, gaps after ties) or dense rank of
     each row by ``value`` within ``partition_by`` groups (NULL group keys form groups).
@@ -124,10 +127,15 @@ def rank_by_value(
     3. per (group, bucket): rows (rank) or distinct values (dense rank) - a table of at most
        groups x (buckets + 2) rows - turned into offsets by a running sum over buckets;
     4. rank inside each (group, bucket) in parallel, plus the bucket's offset.
+
+    ``materialize`` checkpoints the input first; use it when ``df`` ends in a shuffle (an
+    aggregate), so that the cut points and the ranking read it instead of recomputing it.
     """
     parts = list(partition_by)
     v = F.col(_VALUE)
     base = df.withColumn(_VALUE, F.col(value) if isinstance(value, str) else value)
+    if materialize:
+        base = cut_lineage(base)
     finite = base.filter(v.isNotNull() & ~F.isnan(v))
 
     if not parts:

@@ -55,7 +55,7 @@ def top_earners(rides: DataFrame, n: int = 3) -> DataFrame:
 
 def driver_rank(rides: DataFrame) -> DataFrame:
     """Every driver ranked by total earnings (descending, NULL last, gaps after ties)."""
-    return rank_by_value(driver_totals(rides), "total_earnings", "earnings_rank")
+    return rank_by_value(driver_totals(rides), "total_earnings", "earnings_rank", materialize=True)
 
 
 def top_routes(rides: DataFrame, n: int = 10) -> DataFrame:

@@ -16,7 +16,7 @@ from fieldbook.functions import (
 )
 from fieldbook.operators import attach_dimension, rank_by_value, unmatched_rows
 from fieldbook.plans import kyc
-from fieldbook.session import use_utc
+from fieldbook.session import cut_lineage, use_utc
 from fieldbook.sources import read_raw, write_table
 
 SETTLEMENT_COLUMNS = [
@@ -86,7 +86,7 @@ def rank_merchants(settlements: DataFrame, merchants: DataFrame) -> DataFrame:
     totals = labelled.groupBy("merchant_id", "merchant_label").agg(
         F.sum("__net").alias("total_net_amount"), F.sum("__rows").alias("settlement_count")
     )
-    return rank_by_value(totals, F.round("total_net_amount", 2), "settlement_rank")
+    return rank_by_value(totals, F.round("total_net_amount", 2), "settlement_rank", materialize=True)
 
 
 def monthly_net(settlements: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -207,10 +207,23 @@ def review_queue_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     return queue_exposure(kyc.screening_queue(spark, base_dir), settlements)
 
 
+def merge_into_current(spark: SparkSession, incoming: DataFrame, table: str = "settlements_current") -> DataFrame:
+    """Upsert ``incoming`` settlement records into table ``table``: afterwards it holds one
+    current row per settlement_id over the old and new records together.
+
+    Merging the same records again changes nothing. The merged rows are checkpointed before
+    the table is replaced, since the merge reads the table it rewrites.
+    """
+    merged_input = incoming
+    if spark.catalog.tableExists(table):
+        merged_input = spark.table(table).select(*incoming.columns).unionByName(incoming)
+    return write_table(cut_lineage(current_settlements(merged_input)), table)
+
+
 def publish_current_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge repeated settlement records into table ``settlements_current``."""
+    """Merge all settlement records into table ``settlements_current``."""
     settlements, _merchants = load_settlements(spark, base_dir)
-    return write_table(current_settlements(settlements), "settlements_current")
+    return merge_into_current(spark, settlements)
 
 
 # ---------------------------------------------------------------- reference SQL

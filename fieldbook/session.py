@@ -80,3 +80,17 @@ def stream_paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, s
     table = _join(warehouse_root(spark), f"{job}_{tag}")
     checkpoint = _join(checkpoint_root(spark), f"{job}_{tag}")
     return table, checkpoint
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where a plan would otherwise be computed twice (for example once to sample cut
+    points and once to rank), and before overwriting a table that the plan reads. The
+    checkpoint is reliable storage, so a lost executor does not force a recomputation.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(_join(checkpoint_root(spark), "lineage"))
+    return df.checkpoint(eager=True)

@@ -227,3 +227,21 @@ def test_batches_tracks_irrigation(spark):
     report = {(r[0], r[1]): r[2] for r in rows(irrigation.water_report(recs))}
     assert report == {("CROP_1", d(2024, 1, 1)): 10.0, ("CROP_1", d(2024, 2, 1)): 10.0, (None, d(2024, 1, 1)): 15.0}
     assert rows(irrigation.top_crop(irrigation.water_report(recs))) == [("CROP_1",)]
+
+
+def test_settlement_upsert_is_idempotent_and_order_free(spark):
+    # made-up settlement records for the test
+    recs = [
+        ("S1", "M1", "2024-01-01 10:00:00", 10.0, 1.0, "FAILED"),
+        ("S1", "M1", "2024-01-01 10:00:00", 10.0, 1.0, "SUCCESS"),
+        ("S2", "M2", "2024-01-01 10:00:00", 5.0, 0.0, "PENDING"),
+        ("S2", "M2", "2024-01-02 10:00:00", 5.0, 0.0, "FAILED"),
+        ("S3", "M3", None, 1.0, None, "SUCCESS"),
+        ("S3", "M3", None, 1.0, None, "SUCCESS"),
+    ]
+    typed = settlements.type_settlements(spark.createDataFrame(recs, SETTLEMENTS))
+    table = "upsert_check"
+    settlements.merge_into_current(spark, typed.filter("settlement_id = 'S2'"), table)
+    settlements.merge_into_current(spark, typed, table)
+    once = sorted(rows(settlements.merge_into_current(spark, typed, table).select("settlement_id", "settlement_status")))
+    assert once == [("S1", "SUCCESS"), ("S2", "FAILED"), ("S3", "SUCCESS")]
