@@ -58,11 +58,21 @@ def latest_per_key(
     return top_n_per_group(df, keys, order, 1, helper)
 
 
+MAX_GLOBAL_BUCKETS = 512
+
+
 def _default_buckets(df: DataFrame) -> int:
+    """One bucket per shuffle partition, between 2 and 512.
+
+    The bucket expression is a balanced CASE tree over the cut points; past a few hundred
+    cuts it outgrows generated code, while more buckets add no parallelism a single rank
+    needs. The count only spreads work; the ranks are exact for any count.
+    """
     try:
-        return max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     except (TypeError, ValueError):
-        return 200
+        partitions = 200
+    return min(MAX_GLOBAL_BUCKETS, max(2, partitions))
 
 
 def _bisect_expr(v: Column, cuts: list[float], lo: int, hi: int, right: bool) -> Column:

@@ -53,6 +53,7 @@ def test_delivery_worked_example(spark):
 
 
 def test_delivery_null_reason_can_win_and_empty_gives_no_row(spark):
+    # made-up delivery orders for the test, one with an unparsable time
     data = [("O1", "P", "2025-12-01 10:00:00", "2025-12-01 20:00:00", None),
             ("O2", "P", "2025-12-01 10:00:00", "not recorded", "Traffic")]
     with_delay = deliveries.compute_delay(spark.createDataFrame(data, deliveries.ORDER_COLUMNS))
@@ -62,6 +63,7 @@ def test_delivery_null_reason_can_win_and_empty_gives_no_row(spark):
 
 
 def test_kyc_riskiest_city_variants(spark):
+    # made-up profiles for the test
     data = [
         ("M1", "A", "a@b.co", "Oslo", 50, "PENDING", "2024-01-01"),
         ("M2", "B", "a@b.co", None, 90, "REVIEW", "2024-01-01"),
@@ -139,6 +141,7 @@ def test_vitals_classification_and_latest(spark):
 
 
 def test_swaps_nan_wins_and_empty_default(spark):
+    # made-up swaps for the test: NaN energy, a dotted date, a NULL type, a negative energy
     data = [
         (1, 1, "2024-01-05", "SSB-60V", float("nan")),
         (2, 1, "2024-01-06", "LFP-48V", 5.0),
@@ -160,6 +163,7 @@ def test_loans_days_and_top_books(spark):
         ("book_id", T.LongType()), ("member_id", T.LongType()), ("borrow_date", T.DateType()),
         ("return_date", T.DateType()), ("category", T.StringType())]])
     d = dt.date
+    # made-up loans for the test: a back-dated loan and an unreturned one
     data = [
         (1, 10, d(2024, 1, 1), d(2024, 1, 5), "A"), (1, 11, d(2024, 1, 1), d(2024, 1, 1), "A"),
         (2, 10, d(2024, 1, 1), d(2024, 1, 3), "A"), (3, 10, d(2024, 1, 5), d(2024, 1, 1), "A"),
@@ -176,6 +180,7 @@ def test_loans_days_and_top_books(spark):
 
 def test_ride_discounts_null_customer_never_loyal(spark):
     ts = dt.datetime(2024, 1, 1)
+    # made-up rides for the test: three without a customer, one customer with three rides
     data = [(i, None, 1, ts, "X", "Y", 1.0, 1.0) for i in range(3)] + [(10, 7, 2, ts, "X", None, 2.0, 3.0)] * 3
     rides_df = spark.createDataFrame(data, RIDES)
     loyal = rides.loyal_customers(rides_df, 3)
@@ -191,6 +196,7 @@ def test_batches_tracks_irrigation(spark):
         ("batch_id", T.StringType()), ("product_name", T.StringType()), ("manufacture_date", T.DateType()),
         ("expiry_date", T.DateType()), ("potency_pct", T.DoubleType()), ("release_status", T.StringType())]])
     d = dt.date
+    # made-up batches, tracks and irrigation records for the test
     b = spark.createDataFrame([
         ("B1", "P", d(2024, 1, 1), d(2024, 3, 1), 90.0, "RELEASED"),
         ("B2", "P", d(2024, 1, 1), d(2023, 12, 1), 85.0, "HOLD"),
