@@ -98,6 +98,21 @@ def band_mix(engaged: DataFrame) -> DataFrame:
     )
 
 
+def channel_summary(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Delivered impressions, spend, clicks and click-through rate per campaign channel.
+
+    Summed per campaign first, so only one row per campaign meets the campaign table.
+    """
+    per_campaign = _delivered_totals(impressions, ["campaign_id"])
+    joined = attach_dimension(per_campaign, campaigns, "campaign_id", ["channel"])
+    totals = joined.groupBy("channel").agg(
+        F.sum("impression_count").alias("impression_count"),
+        F.sum("total_spend").alias("total_spend"),
+        F.sum("click_count").alias("click_count"),
+    )
+    return totals.withColumn("click_rate", F.try_divide(F.col("click_count"), F.col("impression_count")))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -131,6 +146,10 @@ def engagement_band_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return band_mix(engagement_metrics(spark, base_dir))
 
 
+def channel_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return channel_summary(load_impressions(spark, base_dir), load_campaigns(spark, base_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ENGAGEMENT_SQL = """
@@ -179,3 +198,12 @@ SELECT campaign_id, CAST(date_trunc('hour', impression_ts) AS TIMESTAMP) AS wind
        COUNT(*) AS impression_count, SUM(spend_amount) AS total_spend
 FROM impressions WHERE delivery_status = 'DELIVERED' GROUP BY 1, 2, 3
 """
+
+CHANNEL_SUMMARY_SQL = """
+WITH d AS (SELECT i.*, c.channel FROM impressions i JOIN campaigns c ON i.campaign_id = c.campaign_id
+           WHERE i.delivery_status = 'DELIVERED')
+SELECT channel, COUNT(impression_id) AS impression_count, SUM(spend_amount) AS total_spend,
+       COUNT(*) FILTER (WHERE clicked = 'Y') AS click_count,
+       COUNT(*) FILTER (WHERE clicked = 'Y') / NULLIF(COUNT(impression_id), 0) AS click_rate
+FROM d GROUP BY 1
+"""

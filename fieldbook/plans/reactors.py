@@ -6,7 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.functions import elapsed_seconds, guarded_ratio, negative_to_zero, parse_timestamp
+from fieldbook.functions import (
+    elapsed_seconds,
+    first_day_of_month,
+    guarded_ratio,
+    negative_to_zero,
+    parse_timestamp,
+)
 from fieldbook.operators import attach_dimension, rank_by_value
 from fieldbook.session import use_utc
 from fieldbook.sources import read_raw, write_table
@@ -67,6 +73,17 @@ def facility_yield(report: DataFrame) -> DataFrame:
     )
 
 
+def monthly_output(metrics: DataFrame) -> DataFrame:
+    """Per (reactor_id, month of start): completed runs, their total output mass and mean
+    duration in minutes. Runs without a start time have no month and form their own group."""
+    done = metrics.filter(F.col("run_status") == COMPLETED)
+    return done.groupBy("reactor_id", first_day_of_month("start_ts").alias("month")).agg(
+        F.count(F.lit(1)).alias("completed_runs"),
+        F.sum("output_mass").alias("total_output_mass"),
+        F.avg("duration_minutes").alias("avg_duration_minutes"),
+    )
+
+
 REPORT_COLUMNS = [
     "run_id", "reactor_id", "process_type", "start_ts", "end_ts", "input_mass", "output_mass",
     "run_status", "duration_minutes", "yield_pct", "reactor_name", "facility", "reactor_label",
@@ -99,6 +116,11 @@ def yield_per_facility(spark: SparkSession, base_dir: str) -> DataFrame:
     return facility_yield(run_report(*load_runs(spark, base_dir)))
 
 
+def reactor_month_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs, _reactors = load_runs(spark, base_dir)
+    return monthly_output(run_metrics(runs))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 TYPED_RUNS_SQL = """
@@ -138,3 +160,9 @@ SELECT facility, COUNT(*) AS run_count, AVG(yield_pct) AS avg_yield_pct,
        MAX(yield_pct) AS max_yield_pct
 FROM r WHERE run_status = 'COMPLETED' AND yield_pct IS NOT NULL GROUP BY 1
 """
+
+MONTHLY_OUTPUT_SQL = f"""
+SELECT reactor_id, CAST(date_trunc('month', start_ts) AS DATE) AS month, COUNT(*) AS completed_runs,
+       SUM(output_mass) AS total_output_mass, AVG(duration_minutes) AS avg_duration_minutes
+FROM ({RUN_METRICS_SQL}) WHERE run_status = 'COMPLETED' GROUP BY 1, 2
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions import elapsed_seconds, first_day_of_month, parse_timestamp, positive_or_zero
-from fieldbook.operators import best_row, single_row
+from fieldbook.operators import best_row, rank_by_value, single_row
 from fieldbook.session import use_utc
 from fieldbook.sources import read_raw, write_table
 
@@ -95,6 +95,21 @@ def delay_quantiles(metrics: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def on_time_rank(metrics: DataFrame) -> DataFrame:
+    """Per partner over completed trips: trips, on-time trips (no delay) and the on-time
+    share, ranked by share descending (ties share a rank, gaps after)."""
+    per_partner = (
+        completed(metrics)
+        .groupBy("partner")
+        .agg(
+            F.count(F.lit(1)).alias("trip_count"),
+            F.count_if(F.col("delay_hours") == 0).alias("on_time_count"),
+        )
+        .withColumn("on_time_share", F.col("on_time_count") / F.col("trip_count"))
+    )
+    return rank_by_value(per_partner, "on_time_share", "on_time_rank", materialize=True)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -127,6 +142,10 @@ def partner_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return delay_quantiles(metrics_per_trip(spark, base_dir))
 
 
+def partner_on_time_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return on_time_rank(metrics_per_trip(spark, base_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 TYPED_TRIPS_SQL = """
@@ -173,3 +192,11 @@ SELECT partner, CAST(date_trunc('month', dispatch_ts) AS DATE) AS month, COUNT(*
        SUM(delay_hours) AS total_delay_hours
 FROM ({TRIP_METRICS_SQL}) WHERE status = 'Completed' GROUP BY 1, 2
 """
+
+ON_TIME_RANK_SQL = f"""
+WITH p AS (SELECT partner, COUNT(*) AS trip_count, COUNT(*) FILTER (WHERE delay_hours = 0) AS on_time_count
+           FROM ({TRIP_METRICS_SQL}) WHERE status = 'Completed' GROUP BY 1)
+SELECT *, on_time_count / trip_count AS on_time_share,
+       CAST(RANK() OVER (ORDER BY on_time_count / trip_count DESC NULLS LAST) AS INT) AS on_time_rank
+FROM p
+"""

@@ -34,6 +34,9 @@ CASES = [
     (ads.top_spend_campaigns, ads.TOP_CAMPAIGNS_SQL),
     (ads.publish_campaign_daily, ads.CAMPAIGN_DAILY_SQL),
     (ads.engagement_band_mix, ads.BAND_MIX_SQL),
+    (ads.channel_performance, ads.CHANNEL_SUMMARY_SQL),
+    (reactors.reactor_month_output, reactors.MONTHLY_OUTPUT_SQL),
+    (trips.partner_on_time_rank, trips.ON_TIME_RANK_SQL),
     (trips.trip_load, trips.TYPED_TRIPS_SQL),
     (trips.metrics_per_trip, trips.TRIP_METRICS_SQL),
     (trips.publish_partner_summary, trips.PARTNER_SUMMARY_SQL),
