@@ -21,8 +21,8 @@ TIMESTAMP_TEXT_ISO = "yyyy-MM-dd'T'HH:mm:ss"
 DATE_TEXT = "yyyy-MM-dd"
 
 # A strict email: one or more characters, '@', one or more characters, a dot, one or more
-# characters.
-STRICT_EMAIL_PATTERN = r"^.+@.+\..+$"
+# characters. Any character counts, line breaks included, hence the DOTALL flag (?s).
+STRICT_EMAIL_PATTERN = r"(?s)^.+@.+\..+$"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -109,7 +109,7 @@ SCREENING_QUEUE_SQL = f"""
 WITH p AS ({TYPED_PROFILES_SQL}),
 e AS (SELECT * REPLACE (trim(email, ' ') AS email) FROM p)
 SELECT * FROM e
-WHERE email IS NOT NULL AND email <> '' AND regexp_matches(email, '^.+@.+\\..+$')
+WHERE email IS NOT NULL AND email <> '' AND regexp_matches(email, '(?s)^.+@.+\\..+$')
   AND risk_score BETWEEN 40 AND 80 AND kyc_status IN ('PENDING', 'REVIEW')
 """
 

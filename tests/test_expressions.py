@@ -109,3 +109,9 @@ def test_nan_passes_non_negative_filter(spark):
     df = one_col(spark, [float("nan"), -1.0, 0.0, None], T.DoubleType())
     kept = [r[0] for r in df.filter(F.col("x") >= 0).collect()]
     assert len(kept) == 2 and math.isnan(kept[0]) and kept[1] == 0.0
+
+
+def test_strict_email_counts_any_character(spark):
+    # made-up addresses for the test, with a line break inside and at the end
+    df = one_col(spark, ["ab\n@c.de", "a@b.c\n", "a@b\n.c", "@b.c", "a@.c", "a@b."])
+    assert [r[0] for r in df.select(strict_email("x")).collect()] == [True, True, True, False, False, False]
