@@ -2,67 +2,10 @@
 
 import pytest
 
-from fieldbook.plans import ads, deliveries, kyc, loans, reactors, rides, settlements, swaps, trips, vitals
+from fieldbook.plans import loans, trips, vitals
+from tests.oracle_cases import CASES
 from tests.support import compare_with_sql, duck, scale_dir
 
-CASES = [
-    (kyc.kyc_load, kyc.TYPED_PROFILES_SQL),
-    (kyc.publish_screening_queue, kyc.SCREENING_QUEUE_SQL),
-    (kyc.loose_email_profiles, kyc.LOOSE_EMAIL_SQL),
-    (kyc.risk_stats, kyc.RISK_STATS_SQL),
-    (kyc.riskiest_city_strict, kyc.RISKIEST_CITY_SQL),
-    (kyc.riskiest_city_loose, kyc.RISKIEST_CITY_LOOSE_SQL),
-    (settlements.settlement_load, settlements.TYPED_SETTLEMENTS_SQL),
-    (settlements.publish_enrichment, settlements.ENRICHMENT_SQL),
-    (settlements.merchants_without_success, settlements.UNSETTLED_SQL),
-    (settlements.merchant_net_rank, settlements.RANK_MERCHANTS_SQL),
-    (settlements.publish_monthly_net, settlements.MONTHLY_NET_SQL),
-    (settlements.daily_status, settlements.DAILY_STATUS_SQL),
-    (settlements.review_queue_exposure, settlements.QUEUE_EXPOSURE_SQL),
-    (vitals.vitals_load, vitals.TYPED_OBSERVATIONS_SQL),
-    (vitals.publish_alerting, vitals.CLASSIFIED_SQL),
-    (vitals.latest_per_patient, vitals.LATEST_SQL),
-    (vitals.care_team_alerts, vitals.TEAM_ALERTS_SQL),
-    (vitals.care_team_daily_alerts, vitals.DAILY_TEAM_ALERTS_SQL),
-    (vitals.patient_alert_summary, vitals.PATIENT_SUMMARY_SQL),
-    (reactors.reactor_load, reactors.TYPED_RUNS_SQL),
-    (reactors.publish_run_report, reactors.RUN_REPORT_SQL),
-    (reactors.run_yield_rank, reactors.YIELD_RANK_SQL),
-    (reactors.yield_per_facility, reactors.FACILITY_YIELD_SQL),
-    (ads.engagement_metrics, ads.ENGAGEMENT_SQL),
-    (ads.publish_campaign_performance, ads.CAMPAIGN_PERFORMANCE_SQL),
-    (ads.top_spend_campaigns, ads.TOP_CAMPAIGNS_SQL),
-    (ads.publish_campaign_daily, ads.CAMPAIGN_DAILY_SQL),
-    (ads.engagement_band_mix, ads.BAND_MIX_SQL),
-    (ads.channel_performance, ads.CHANNEL_SUMMARY_SQL),
-    (reactors.reactor_month_output, reactors.MONTHLY_OUTPUT_SQL),
-    (trips.partner_on_time_rank, trips.ON_TIME_RANK_SQL),
-    (trips.trip_load, trips.TYPED_TRIPS_SQL),
-    (trips.metrics_per_trip, trips.TRIP_METRICS_SQL),
-    (trips.publish_partner_summary, trips.PARTNER_SUMMARY_SQL),
-    (trips.delayed_long_trips, trips.SIGNIFICANT_DELAYS_SQL),
-    (trips.worst_reason, trips.WORST_REASON_SQL),
-    (trips.monthly_partner_delay, trips.PARTNER_MONTHLY_SQL),
-    (deliveries.publish_delayed_orders, deliveries.DELAYED_ORDERS_SQL),
-    (deliveries.most_delayed_partner, deliveries.WORST_PARTNER_SQL),
-    (deliveries.highest_mean_delay_reason, deliveries.WORST_REASON_SQL),
-    (swaps.swap_load, swaps.SWAP_LOAD_SQL),
-    (swaps.energy_report, swaps.SWAP_MONTHLY_ENERGY_SQL),
-    (swaps.leading_battery, swaps.TOP_BATTERY_SQL),
-    (swaps.monthly_type_rank, swaps.MONTHLY_TYPE_RANK_SQL),
-    (swaps.station_monthly_volume, swaps.STATION_MONTHLY_SQL),
-    (loans.loan_load, loans.TYPED_LOANS_SQL),
-    (loans.publish_circulation_report, loans.CATEGORY_BORROWS_SQL),
-    (loans.most_borrowed_category, loans.TOP_CATEGORY_SQL),
-    (loans.member_loan_activity, loans.MEMBER_ACTIVITY_SQL),
-    (loans.category_top_books, loans.TOP_BOOKS_SQL),
-    (rides.loyal_customer_ids, rides.LOYAL_SQL),
-    (rides.publish_discounted_rides, rides.DISCOUNT_SQL),
-    (rides.three_longest_rides, rides.LONGEST_SQL),
-    (rides.three_top_earners, rides.TOP_EARNERS_SQL),
-    (rides.earnings_rank, rides.DRIVER_RANK_SQL),
-    (rides.frequent_routes, rides.TOP_ROUTES_SQL),
-]
 
 
 @pytest.fixture(scope="module")
