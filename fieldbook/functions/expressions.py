@@ -32,24 +32,36 @@ def _col(c: ColumnOrName) -> Column:
 # ---------------------------------------------------------------- parsing
 
 
-def parse_timestamp(c: ColumnOrName, *formats: str) -> Column:
-    """Text to timestamp (session time zone), trying each layout in turn; NULL if none fits."""
+def _checked(raw: Column, parsed: Column, what: str, strict: bool) -> Column:
+    """With ``strict``, fail the job on text that is present but does not parse."""
+    if not strict:
+        return parsed
+    message = F.concat(F.lit(f"unparsable {what}: '"), raw, F.lit("'"))
+    return F.when(raw.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+
+
+def parse_timestamp(c: ColumnOrName, *formats: str, strict: bool = False) -> Column:
+    """Text to timestamp (session time zone), trying each layout in turn; NULL if none fits
+    (or, with ``strict``, a job failure naming the text)."""
     layouts = formats or (TIMESTAMP_TEXT,)
     parsed = [F.try_to_timestamp(_col(c), F.lit(layout)) for layout in layouts]
-    return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
+    value = parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
+    return _checked(_col(c), value, "timestamp", strict)
 
 
-def parse_date(c: ColumnOrName, layout: str = DATE_TEXT) -> Column:
-    """Text to date in one layout; impossible dates and other text give NULL."""
-    return F.try_to_date(_col(c), layout)
+def parse_date(c: ColumnOrName, layout: str = DATE_TEXT, strict: bool = False) -> Column:
+    """Text to date in one layout; impossible dates and other text give NULL (or, with
+    ``strict``, a job failure)."""
+    return _checked(_col(c), F.try_to_date(_col(c), layout), "date", strict)
 
 
-def parse_int_lenient(c: ColumnOrName) -> Column:
-    """Text to int: surrounding spaces ignored, decimals cut toward zero, bad text NULL.
+def parse_int_lenient(c: ColumnOrName, strict: bool = False) -> Column:
+    """Text to int: surrounding spaces ignored, decimals cut toward zero, bad text NULL (or,
+    with ``strict``, a job failure).
 
     Goes through double so that '131.5' gives 131 rather than NULL.
     """
-    return F.trim(_col(c)).try_cast("double").try_cast("int")
+    return _checked(_col(c), F.trim(_col(c)).try_cast("double").try_cast("int"), "integer", strict)
 
 
 # ---------------------------------------------------------------- durations and ratios

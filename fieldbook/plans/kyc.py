@@ -16,12 +16,12 @@ REVIEW_MIN_SCORE = 40
 REVIEW_MAX_SCORE = 80
 
 
-def load_profiles(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+def load_profiles(spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """Merchant profiles read with their declared schema; ``onboarding_date`` parsed from
-    yyyy-MM-dd text, with impossible dates and other layouts giving NULL."""
+    yyyy-MM-dd text, with impossible dates and other layouts giving NULL (``strict``: failing)."""
     use_utc(spark)
     raw = read_raw(spark, base_dir, "merchants", fmt)
-    return raw.withColumn("onboarding_date", parse_date("onboarding_date"))
+    return raw.withColumn("onboarding_date", parse_date("onboarding_date", strict=strict))
 
 
 def valid_emails(df: DataFrame, strict: bool = True) -> DataFrame:

@@ -14,14 +14,14 @@ from fieldbook.sources import read_raw, write_table
 CIRCULATION_COLUMNS = ["book_id", "member_id", "borrow_date", "return_date", "category"]
 
 
-def load_loans(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+def load_loans(spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """The five circulation columns, both dates parsed from yyyy-MM-dd (other text NULL)."""
     use_utc(spark)
     raw = read_raw(spark, base_dir, "loans", fmt)
     return raw.select(
         "book_id", "member_id",
-        parse_date("borrow_date").alias("borrow_date"),
-        parse_date("return_date").alias("return_date"),
+        parse_date("borrow_date", strict=strict).alias("borrow_date"),
+        parse_date("return_date", strict=strict).alias("return_date"),
         "category",
     )
 

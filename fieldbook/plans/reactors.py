@@ -20,17 +20,19 @@ from fieldbook.sources import read_raw, write_table
 COMPLETED = "COMPLETED"
 
 
-def type_runs(raw: DataFrame) -> DataFrame:
+def type_runs(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Parse start and end times from 'yyyy-MM-dd HH:mm:ss'; other text gives NULL."""
     return raw.withColumns(
-        {"start_ts": parse_timestamp("start_ts"), "end_ts": parse_timestamp("end_ts")}
+        {"start_ts": parse_timestamp("start_ts", strict=strict), "end_ts": parse_timestamp("end_ts", strict=strict)}
     )
 
 
-def load_runs(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+def load_runs(
+    spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """(typed runs, reactors), both read with declared schemas."""
     use_utc(spark)
-    return type_runs(read_raw(spark, base_dir, "runs", fmt)), read_raw(spark, base_dir, "reactors", fmt)
+    return type_runs(read_raw(spark, base_dir, "runs", fmt), strict), read_raw(spark, base_dir, "reactors", fmt)
 
 
 def run_metrics(runs: DataFrame) -> DataFrame:

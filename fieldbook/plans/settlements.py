@@ -25,19 +25,21 @@ SETTLEMENT_COLUMNS = [
 SUCCESS = "SUCCESS"
 
 
-def type_settlements(raw: DataFrame) -> DataFrame:
+def type_settlements(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Parse ``settlement_ts`` from 'yyyy-MM-dd HH:mm:ss' text, also with a 'T' separator;
     other text gives NULL."""
     return raw.withColumn(
-        "settlement_ts", parse_timestamp("settlement_ts", TIMESTAMP_TEXT, TIMESTAMP_TEXT_ISO)
+        "settlement_ts", parse_timestamp("settlement_ts", TIMESTAMP_TEXT, TIMESTAMP_TEXT_ISO, strict=strict)
     )
 
 
-def load_settlements(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+def load_settlements(
+    spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """(typed settlements, typed merchant profiles), both read with declared schemas."""
     use_utc(spark)
-    settlements = type_settlements(read_raw(spark, base_dir, "settlements", fmt))
-    return settlements, kyc.load_profiles(spark, base_dir, fmt)
+    settlements = type_settlements(read_raw(spark, base_dir, "settlements", fmt), strict)
+    return settlements, kyc.load_profiles(spark, base_dir, fmt, strict)
 
 
 def enrich(settlements: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -12,10 +12,10 @@ from fieldbook.session import use_utc
 from fieldbook.sources import read_raw, write_table
 
 
-def load_swaps(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+def load_swaps(spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """Raw swaps with ``swap_date`` parsed from yyyy-MM-dd text (other text gives NULL)."""
     use_utc(spark)
-    return read_raw(spark, base_dir, "swaps", fmt).withColumn("swap_date", parse_date("swap_date"))
+    return read_raw(spark, base_dir, "swaps", fmt).withColumn("swap_date", parse_date("swap_date", strict=strict))
 
 
 def add_swap_month(df: DataFrame) -> DataFrame:

@@ -16,14 +16,14 @@ DELAY_THRESHOLD_HOURS = 1.0
 MIN_DISTANCE_KM = 20.0
 
 
-def type_trips(raw: DataFrame) -> DataFrame:
+def type_trips(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Parse the three trip times from 'yyyy-MM-dd HH:mm:ss'; other text gives NULL."""
-    return raw.withColumns({c: parse_timestamp(c) for c in ("dispatch_ts", "promised_ts", "actual_ts")})
+    return raw.withColumns({c: parse_timestamp(c, strict=strict) for c in ("dispatch_ts", "promised_ts", "actual_ts")})
 
 
-def load_trips(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+def load_trips(spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     use_utc(spark)
-    return type_trips(read_raw(spark, base_dir, "trips", fmt))
+    return type_trips(read_raw(spark, base_dir, "trips", fmt), strict)
 
 
 def trip_metrics(trips: DataFrame) -> DataFrame:

@@ -17,22 +17,24 @@ OBSERVATION_COLUMNS = [
 ALERT_LEVELS = ("Critical", "Warning")
 
 
-def type_observations(raw: DataFrame) -> DataFrame:
+def type_observations(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Cast the all-text observation columns: time from 'yyyy-MM-dd HH:mm:ss', vitals to
     int (spaces ignored, decimals cut toward zero); bad text becomes NULL."""
     return raw.withColumns(
         {
-            "reading_ts": parse_timestamp("reading_ts"),
-            "systolic": parse_int_lenient("systolic"),
-            "heart_rate": parse_int_lenient("heart_rate"),
+            "reading_ts": parse_timestamp("reading_ts", strict=strict),
+            "systolic": parse_int_lenient("systolic", strict),
+            "heart_rate": parse_int_lenient("heart_rate", strict),
         }
     )
 
 
-def load_observations(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+def load_observations(
+    spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """(typed observations, patients), both read with declared schemas."""
     use_utc(spark)
-    observations = type_observations(read_raw(spark, base_dir, "observations", fmt))
+    observations = type_observations(read_raw(spark, base_dir, "observations", fmt), strict)
     return observations, read_raw(spark, base_dir, "patients", fmt)
 
 

@@ -76,3 +76,20 @@ def test_rerun_replaces_table(spark):
     second = write_table(spark.range(3).withColumnRenamed("id", "n"), "rerun_check").count()
     assert (first, second) == (5, 3)
     assert spark.table("rerun_check").count() == 3
+
+
+def test_strict_loaders_fail_on_bad_text(spark, scratch_dir):
+    import pytest
+
+    from fieldbook.plans import loans, swaps
+
+    # made-up raw files for the test, each with one malformed value
+    write_csv(scratch_dir, "swaps.csv", "swap_id,station_id,swap_date,battery_type,energy_kwh",
+              ["1,1,2024-01-05,LFP-48V,1.5", "2,1,2024.01.06,LFP-48V,2.5"])
+    write_csv(scratch_dir, "loans.csv", "loan_id,book_id,member_id,borrow_date,return_date,category,branch",
+              ["1,1,1,2024-01-01,,Fiction,B1"])
+    assert swaps.load_swaps(spark, scratch_dir, fmt="csv").count() == 2
+    with pytest.raises(Exception, match="unparsable date: '2024.01.06'"):
+        swaps.load_swaps(spark, scratch_dir, fmt="csv", strict=True).collect()
+    # an absent value is not bad text: strict mode keeps it as NULL
+    assert loans.load_loans(spark, scratch_dir, fmt="csv", strict=True).first()["return_date"] is None
