@@ -120,6 +120,20 @@ def ad_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_impressions(spark, base_dir)
 
 
+def impressions_with_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impressions inner-joined to the campaign table on campaign_id."""
+    joined = attach_dimension(
+        load_impressions(spark, base_dir), load_campaigns(spark, base_dir), "campaign_id",
+        ["campaign_name", "channel"],
+    )
+    return joined
+
+
+def campaign_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered-impression summary per campaign, not published."""
+    return _performance(spark, base_dir)
+
+
 def engagement_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return engagement(load_impressions(spark, base_dir), load_campaigns(spark, base_dir))
 
@@ -207,3 +221,9 @@ SELECT channel, COUNT(impression_id) AS impression_count, SUM(spend_amount) AS t
        COUNT(*) FILTER (WHERE clicked = 'Y') / NULLIF(COUNT(impression_id), 0) AS click_rate
 FROM d GROUP BY 1
 """
+
+CAMPAIGN_JOIN_SQL = """
+SELECT i.campaign_id, i.impression_id, i.impression_ts, i.watched_seconds, i.ad_length_seconds,
+       i.spend_amount, i.clicked, i.delivery_status, c.campaign_name, c.channel
+FROM impressions i JOIN campaigns c ON i.campaign_id = c.campaign_id
+"""

@@ -67,6 +67,16 @@ def worst_reason(with_delay: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
+def orders_with_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order with its delay hours."""
+    return compute_delay(load_orders(spark, base_dir))
+
+
+def orders_delayed_past_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders delayed past the threshold, not published."""
+    return delayed_orders(compute_delay(load_orders(spark, base_dir)))
+
+
 def publish_delayed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish orders delayed past the threshold as ``delivery_delayed_orders``."""
     rows = delayed_orders(compute_delay(load_orders(spark, base_dir)))
@@ -104,3 +114,5 @@ WORST_REASON_SQL = f"""
 SELECT delay_reason, AVG(delay_hours) AS avg_delay FROM ({ORDER_DELAY_SQL}) GROUP BY 1
 ORDER BY avg_delay DESC NULLS LAST, delay_reason ASC NULLS FIRST LIMIT 1
 """
+
+ORDER_WITH_DELAY_SQL = f"SELECT * EXCLUDE (delay) FROM ({ORDER_DELAY_SQL})"

@@ -81,6 +81,16 @@ def publish_screening_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(screening_queue(spark, base_dir), "kyc_review_queue")
 
 
+def strict_email_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles with a valid email by the strict rule (no status or score filter)."""
+    return valid_emails(load_profiles(spark, base_dir), strict=True)
+
+
+def review_queue_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles awaiting review with mid-range risk, before any email check."""
+    return review_queue(load_profiles(spark, base_dir))
+
+
 def loose_email_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_emails(load_profiles(spark, base_dir), strict=False)
 
@@ -140,3 +150,14 @@ b AS (SELECT * FROM g ORDER BY average_risk DESC NULLS LAST, city ASC NULLS FIRS
 SELECT city, average_risk FROM b
 UNION ALL SELECT '', 0.0 WHERE NOT EXISTS (SELECT 1 FROM b)
 """
+
+STRICT_EMAIL_SQL = f"""
+WITH p AS ({TYPED_PROFILES_SQL}),
+e AS (SELECT * REPLACE (trim(email, ' ') AS email) FROM p)
+SELECT * FROM e WHERE email IS NOT NULL AND email <> '' AND regexp_matches(email, '(?s)^.+@.+\\..+$')
+"""
+
+REVIEW_QUEUE_SQL = f"""
+SELECT * FROM ({TYPED_PROFILES_SQL})
+WHERE risk_score BETWEEN 40 AND 80 AND kyc_status IN ('PENDING', 'REVIEW')
+"""

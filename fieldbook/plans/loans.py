@@ -85,6 +85,19 @@ def loan_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_loans(spark, base_dir)
 
 
+def loans_with_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return with_days(load_loans(spark, base_dir))
+
+
+def valid_returned_loans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _valid(spark, base_dir)
+
+
+def category_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid loans per category, not published."""
+    return category_borrows(_valid(spark, base_dir))
+
+
 def publish_circulation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish valid loans per category as ``loan_category_borrows``."""
     return write_table(category_borrows(_valid(spark, base_dir)), "loan_category_borrows")
@@ -139,3 +152,7 @@ r AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY category ORDER BY loans DES
                      AS INT) AS book_rank FROM b)
 SELECT category, book_rank, book_id, loans FROM r WHERE book_rank <= 3
 """
+
+LOAN_DAYS_SQL = f"""
+SELECT *, CAST(date_diff('day', borrow_date, return_date) AS INT) AS days FROM ({TYPED_LOANS_SQL})
+"""

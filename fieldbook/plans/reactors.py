@@ -104,6 +104,17 @@ def reactor_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs
 
 
+def runs_with_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed runs with duration and yield, before the reactor join."""
+    runs, _reactors = load_runs(spark, base_dir)
+    return run_metrics(runs)
+
+
+def runs_with_reactors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs with metrics joined to reactor metadata, not published."""
+    return run_report(*load_runs(spark, base_dir))
+
+
 def publish_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish runs with metrics and reactor metadata as ``reactor_run_report``."""
     return write_table(run_report(*load_runs(spark, base_dir)), "reactor_run_report")

@@ -84,6 +84,12 @@ def publish_discounted_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(apply_discounts(rides, loyal_customers(rides)), "rides_discounted")
 
 
+def discounted_rides(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides flagged for loyalty with their discount rate, not published."""
+    rides = load_rides(spark, base_dir)
+    return apply_discounts(rides, loyal_customers(rides))
+
+
 def three_longest_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     return longest_rides(load_rides(spark, base_dir))
 

@@ -185,6 +185,11 @@ def publish_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(enrich(*load_settlements(spark, base_dir)), "settlements_enriched")
 
 
+def enriched_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched settlements, not published."""
+    return enrich(*load_settlements(spark, base_dir))
+
+
 def merchants_without_success(spark: SparkSession, base_dir: str) -> DataFrame:
     settlements, merchants = load_settlements(spark, base_dir)
     return unsettled_merchants(merchants, settlements)

@@ -73,6 +73,19 @@ def swap_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_swaps(spark, base_dir)
 
 
+def swaps_with_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return add_swap_month(load_swaps(spark, base_dir))
+
+
+def valid_monthly_swaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _valid_monthly_swaps(spark, base_dir)
+
+
+def monthly_energy_per_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly valid energy per battery type, not published."""
+    return monthly_energy(_valid_monthly_swaps(spark, base_dir))
+
+
 def energy_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish monthly valid energy per battery type as table ``swap_monthly_energy``."""
     return write_table(monthly_energy(_valid_monthly_swaps(spark, base_dir)), "swap_monthly_energy")
@@ -136,3 +149,9 @@ GROUP BY 1, 2
 """
 
 SWAP_LOAD_SQL = TYPED_SWAPS_SQL
+
+SWAP_MONTH_SQL = f"""
+SELECT *, CAST(date_trunc('month', swap_date) AS TIMESTAMP) AS swap_month FROM ({TYPED_SWAPS_SQL})
+"""
+
+VALID_SWAPS_SQL = f"SELECT * FROM ({SWAP_MONTH_SQL}) WHERE energy_kwh >= 0 AND battery_type IS NOT NULL"

@@ -126,6 +126,11 @@ def publish_partner_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(partner_summary(metrics_per_trip(spark, base_dir)), "trip_partner_summary")
 
 
+def partner_delay_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The completed-trip summary per partner, not published."""
+    return partner_summary(metrics_per_trip(spark, base_dir))
+
+
 def delayed_long_trips(spark: SparkSession, base_dir: str) -> DataFrame:
     return significant_delays(metrics_per_trip(spark, base_dir))
 

@@ -151,6 +151,12 @@ def publish_alerting(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(classified, "vitals_classified")
 
 
+def classified_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reading with its alert level, not published."""
+    classified, _patients = _classified(spark, base_dir)
+    return classified
+
+
 def latest_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
     classified, _patients = _classified(spark, base_dir)
     return latest_reading(classified)

@@ -59,4 +59,22 @@ CASES = [
     (rides.three_top_earners, rides.TOP_EARNERS_SQL),
     (rides.earnings_rank, rides.DRIVER_RANK_SQL),
     (rides.frequent_routes, rides.TOP_ROUTES_SQL),
+    (kyc.strict_email_profiles, kyc.STRICT_EMAIL_SQL),
+    (kyc.review_queue_profiles, kyc.REVIEW_QUEUE_SQL),
+    (settlements.enriched_settlements, settlements.ENRICHMENT_SQL),
+    (vitals.classified_readings, vitals.CLASSIFIED_SQL),
+    (reactors.runs_with_metrics, reactors.RUN_METRICS_SQL),
+    (reactors.runs_with_reactors, reactors.RUN_REPORT_SQL),
+    (ads.impressions_with_campaigns, ads.CAMPAIGN_JOIN_SQL),
+    (ads.campaign_summary, ads.CAMPAIGN_PERFORMANCE_SQL),
+    (trips.partner_delay_summary, trips.PARTNER_SUMMARY_SQL),
+    (swaps.swaps_with_month, swaps.SWAP_MONTH_SQL),
+    (swaps.valid_monthly_swaps, swaps.VALID_SWAPS_SQL),
+    (swaps.monthly_energy_per_type, swaps.SWAP_MONTHLY_ENERGY_SQL),
+    (loans.loans_with_days, loans.LOAN_DAYS_SQL),
+    (loans.valid_returned_loans, loans.VALID_LOANS_SQL),
+    (loans.category_popularity, loans.CATEGORY_BORROWS_SQL),
+    (deliveries.orders_with_delay, deliveries.ORDER_WITH_DELAY_SQL),
+    (deliveries.orders_delayed_past_threshold, deliveries.DELAYED_ORDERS_SQL),
+    (rides.discounted_rides, rides.DISCOUNT_SQL),
 ]
