@@ -3,7 +3,7 @@ care-team alert summaries, per-patient summaries and heart-rate quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions import parse_int_lenient, parse_timestamp, utc_day
@@ -112,23 +112,38 @@ def patient_summary(classified: DataFrame) -> DataFrame:
     )
 
 
-def team_heart_rate_quantiles(classified: DataFrame, patients: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median and 95th percentile of heart rate per care team (rank error <= 1/accuracy).
+def team_heart_rate_quantiles(classified: DataFrame, patients: DataFrame) -> DataFrame:
+    """Median and 95th percentile of heart rate per care team, exactly.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so each map task condenses
-    its rows before the shuffle and a large team never lands whole in one task.
+    Readings are counted per (patient, heart rate) before the join, so the join moves one
+    row per patient and value rather than every reading, and a team's distribution becomes
+    a table of (heart rate, count) rows, bounded by the range of heart rates. A running
+    count over it gives each quantile as the smallest heart rate whose running count
+    reaches q x readings.
     """
-    readings = classified.select("patient_id", "heart_rate").filter(F.col("heart_rate").isNotNull())
-    joined = readings.join(patients.select("patient_id", "care_team"), on="patient_id")
-    q = F.percentile_approx("heart_rate", [0.5, 0.95], accuracy)
-    return (
-        joined.groupBy("care_team")
-        .agg(F.count(F.lit(1)).alias("reading_count"), q.alias("__q"))
-        .select(
-            "care_team", "reading_count",
-            F.col("__q")[0].cast("double").alias("p50_heart_rate"),
-            F.col("__q")[1].cast("double").alias("p95_heart_rate"),
-        )
+    counts = (
+        classified.filter(F.col("heart_rate").isNotNull())
+        .groupBy("patient_id", "heart_rate")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    joined = counts.join(patients.select("patient_id", "care_team"), on="patient_id")
+    per_value = joined.groupBy("care_team", "heart_rate").agg(F.sum("__n").alias("__n"))
+    running = Window.partitionBy("care_team").orderBy("heart_rate").rowsBetween(Window.unboundedPreceding, 0)
+    team = Window.partitionBy("care_team")
+    ranked = per_value.select(
+        "care_team", "heart_rate",
+        F.sum("__n").over(running).alias("__cum"),
+        F.sum("__n").over(team).alias("__total"),
+    )
+
+    def quantile(q: float) -> F.Column:
+        reached = F.col("__cum") >= F.lit(q) * F.col("__total")
+        return F.min(F.when(reached, F.col("heart_rate"))).cast("double")
+
+    return ranked.groupBy("care_team").agg(
+        F.max("__total").alias("reading_count"),
+        quantile(0.5).alias("p50_heart_rate"),
+        quantile(0.95).alias("p95_heart_rate"),
     )
 
 
