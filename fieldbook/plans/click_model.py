@@ -47,7 +47,7 @@ def click_features(engaged: DataFrame) -> DataFrame:
     return delivered.withColumns(cols)
 
 
-def click_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+def click_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -59,7 +59,7 @@ def click_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
-def train(features: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
+def train(features: DataFrame, reg_param: float = 0.01, max_iter: int = 20) -> PipelineModel:
     """Fit the pipeline on the training side of the split.
 
     The training rows are persisted (memory, spilling to disk) for the optimizer's passes

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldbook.plans.ads import CLICKED, DELIVERED, load_campaigns, load_impressions
 from fieldbook.session import stream_paths, use_utc
-from fieldbook.streaming.sources import drain, read_raw_stream
+from fieldbook.streaming.sources import FILES_PER_TRIGGER, drain, read_raw_stream
 from fieldbook.streaming.tables import append_changes, current_rows, read_sink
 
 SUMMARY_JOB = "impression_summary_stream_v1"
@@ -65,7 +65,7 @@ def summarize(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def start_summary(
     spark: SparkSession, base_dir: str, table_path: str | None = None, checkpoint: str | None = None,
-    available_now: bool = True, max_files_per_trigger: int | None = 1,
+    available_now: bool = True, max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     use_utc(spark)
     default_table, default_checkpoint = stream_paths(spark, SUMMARY_JOB, base_dir)
@@ -112,7 +112,7 @@ def hourly_windows(impressions: DataFrame) -> DataFrame:
 
 def start_windows(
     spark: SparkSession, base_dir: str, table_path: str | None = None, checkpoint: str | None = None,
-    available_now: bool = True, max_files_per_trigger: int | None = 1,
+    available_now: bool = True, max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Emit each closed window once into an append-only Parquet table."""
     use_utc(spark)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldbook.plans.settlements import type_settlements
 from fieldbook.session import stream_paths, use_utc
 from fieldbook.sources.schemas import SETTLEMENTS
-from fieldbook.streaming.sources import drain, read_raw_stream
+from fieldbook.streaming.sources import FILES_PER_TRIGGER, drain, read_raw_stream
 from fieldbook.streaming.tables import read_sink
 
 JOB = "settlements_ingested_v1"
@@ -20,7 +20,7 @@ def start_ingest(
     table_path: str | None = None,
     checkpoint: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Stream settlement files into a typed Parquet table.
 

@@ -7,6 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldbook.sources import RAW_SCHEMAS, raw_path
 
+# Files taken per micro-batch: a backlog is worked off in bounded, checkpointed steps
+# rather than in one huge batch.
+FILES_PER_TRIGGER = 64
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldbook.plans.vitals import OBSERVATION_COLUMNS, classify, type_observations
 from fieldbook.session import stream_paths, use_utc
 from fieldbook.sources.schemas import OBSERVATIONS
-from fieldbook.streaming.sources import drain, read_raw_stream
+from fieldbook.streaming.sources import FILES_PER_TRIGGER, drain, read_raw_stream
 from fieldbook.streaming.tables import append_changes, current_rows
 
 JOB = "vitals_latest_stream_v1"
@@ -40,7 +40,7 @@ def start_latest(
     table_path: str | None = None,
     checkpoint: str | None = None,
     available_now: bool = True,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Stream observations, classify them and upsert each patient's latest reading."""
     use_utc(spark)

@@ -136,3 +136,18 @@ def test_row_later_than_allowance_is_dropped(spark, tmp_path):
     # I4 is within the allowance of the newest time seen, so its (still open) window counts it
     assert drained[(4, 10)] == (1, 8.0)
     assert drained[(7, 10)] == (1, 2.0)
+
+
+def test_latest_over_many_small_batches(spark, tmp_path):
+    """One file per micro-batch: late readings replace the stored row only when they win."""
+    src = scale_dir("sf0.001")
+    base = str(tmp_path / "in")
+    for name, parts in (("observations", 5), ("patients", 1)):
+        write_files(split_copy(src, base, name, parts))
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "cp")
+    query = vitals_streams.start_latest(spark, base, table, checkpoint, max_files_per_trigger=1)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 5
+    got = collect(vitals_streams.latest_table(spark, base, table))
+    ok, msg = same_rows(got, collect(vitals.latest_per_patient(spark, base).drop("row_num")))
+    assert ok, msg
