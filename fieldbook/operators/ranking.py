@@ -128,15 +128,20 @@ def rank_by_value(
 
     The order is ``value`` descending (or ascending), NULL values last; NaN is the largest
     number and all NaNs tie. The result equals ``rank()`` / ``dense_rank()`` over the same
-    window, but no task ever holds a whole group:
-
-    1. cut points at ``buckets`` approximate quantiles of ``value`` - one small collect of
-       at most ``buckets`` numbers without groups, or a ``percentile_approx`` array per group;
-    2. bucket of a row = number of cut points ranked before its value, so equal values
-       share a bucket; NULL values get a bucket after all others;
-    3. per (group, bucket): rows (rank) or distinct values (dense rank) - a table of at most
-       groups x (buckets + 2) rows - turned into offsets by a running sum over buckets;
-    4. rank inside each (group, bucket) in parallel, plus the bucket's offset.
+    window, but no task ever holds a whole group, and a value shared by many rows costs
+    one row:
+
+    1. rows are counted per distinct (group, value) - a partial aggregation, so a value
+       held by a third of all rows is condensed on every map task;
+    2. cut points at ``buckets`` approximate quantiles of the distinct values - one small
+       collect of at most ``buckets`` numbers without groups, or a ``percentile_approx``
+       array per group; a value's bucket is the number of cut points ranked before it, and
+       NULL gets a bucket after all others;
+    3. per (group, bucket): rows (rank) or values (dense rank), turned into offsets by a
+       running sum over buckets - a table of at most groups x (buckets + 2) rows;
+    4. values are ranked inside each (group, bucket) in parallel, plus the offset;
+    5. the value ranks are joined back to the rows on (group, value). In that join a hot
+       value has one row on the rank side, the case adaptive execution splits.
 
     ``materialize`` checkpoints the input first; use it when ``df`` ends in a shuffle (an
     aggregate), so that the cut points and the ranking read it instead of recomputing it.
@@ -146,14 +151,15 @@ def rank_by_value(
     base = df.withColumn(_VALUE, F.col(value) if isinstance(value, str) else value)
     if materialize:
         base = cut_lineage(base)
-    finite = base.filter(v.isNotNull() & ~F.isnan(v))
+    values = base.groupBy(*parts, _VALUE).agg(F.count(F.lit(1)).alias(_COUNT))
+    finite = values.filter(v.isNotNull() & ~F.isnan(v))
 
     if not parts:
         k = buckets or _default_buckets(df)
         probs = [i / k for i in range(1, k)]
         cuts = sorted(set(finite.approxQuantile(_VALUE, probs, relative_error)))
         null_bucket = len(cuts) + 1
-        bucketed = base.withColumn(
+        bucketed = values.withColumn(
             _BUCKET,
             F.when(v.isNull(), F.lit(null_bucket)).otherwise(_literal_bucket(v, cuts, descending)),
         )
@@ -161,34 +167,34 @@ def rank_by_value(
         k = buckets or 16
         probs = [i / k for i in range(1, k)]
         accuracy = max(10000, int(1 / relative_error))
-        cut_table = finite.groupBy(*parts).agg(
-            F.percentile_approx(_VALUE, probs, accuracy).alias(_CUTS)
-        )
+        cut_table = finite.groupBy(*parts).agg(F.percentile_approx(_VALUE, probs, accuracy).alias(_CUTS))
         null_bucket = k + 1
-        bucketed = _null_safe_join(base, cut_table, parts, "left")
+        bucketed = _null_safe_join(values, cut_table, parts, "left")
         bucketed = bucketed.withColumn(
             _BUCKET,
-            F.when(v.isNull(), F.lit(null_bucket)).otherwise(
-                _array_bucket(v, F.col(_CUTS), descending)
-            ),
+            F.when(v.isNull(), F.lit(null_bucket)).otherwise(_array_bucket(v, F.col(_CUTS), descending)),
         ).drop(_CUTS)
 
     keys = [*parts, _BUCKET]
-    sizes = bucketed.groupBy(*keys).agg(
-        (F.count_distinct(v) if dense else F.count(F.lit(1))).alias(_COUNT)
-    )
+    sizes = bucketed.groupBy(*keys).agg((F.count(F.lit(1)) if dense else F.sum(_COUNT)).alias("__rank_size"))
     running = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET))
+    offsets = sizes.select(*keys, F.coalesce(F.sum("__rank_size").over(running), F.lit(0)).alias(_OFFSET))
     if not parts:
         # at most len(cuts) + 2 rows: a proven bound, so broadcasting it is safe
         offsets = F.broadcast(offsets)
-    ranked = _null_safe_join(bucketed, offsets, keys, "inner")
+    with_offsets = _null_safe_join(bucketed, offsets, keys, "inner")
 
     order = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    local = Window.partitionBy(*keys).orderBy(order)
-    fn = F.dense_rank() if dense else F.rank()
-    ranked = ranked.withColumn(output, (F.col(_OFFSET) + fn.over(local)).cast("int"))
-    return ranked.drop(_VALUE, _BUCKET, _OFFSET)
+    within = Window.partitionBy(*keys).orderBy(order)
+    if dense:
+        local = F.row_number().over(within)
+    else:
+        before = F.sum(_COUNT).over(within.rowsBetween(Window.unboundedPreceding, -1))
+        local = F.coalesce(before, F.lit(0)) + 1
+    value_ranks = with_offsets.select(*parts, _VALUE, (F.col(_OFFSET) + local).cast("int").alias(output))
+
+    ranked = _null_safe_join(base, value_ranks, [*parts, _VALUE], "inner")
+    return ranked.drop(_VALUE)
 
 
 __all__ = [

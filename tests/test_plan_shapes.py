@@ -35,10 +35,15 @@ def test_top_k_is_take_ordered(spark, sf0001, job):
 
 
 @pytest.mark.parametrize("job", [settlements.merchant_net_rank, rides.earnings_rank, reactors.run_yield_rank])
-def test_rank_window_is_partitioned_by_bucket(spark, sf0001, job):
+def test_rank_windows_are_partitioned_by_bucket(spark, sf0001, job):
+    """Every window of a ranking is split by bucket, except the offsets windows, which order
+    the small per-bucket table (at most buckets + 2 rows per group)."""
     plan = executed_plan(job(spark, sf0001))
-    rank_windows = [line for line in plan.splitlines() if "rank(" in line and "Window [" in line]
-    assert rank_windows and all("__rank_bucket" in line.split("windowspecdefinition(")[1] for line in rank_windows)
+    windows = [line.strip() for line in plan.splitlines() if line.strip().lstrip("+-: ").startswith("Window [")]
+    assert windows
+    for line in windows:
+        partition, order = line.rsplit("], [", 2)[-2:]
+        assert "__rank_bucket" in partition or order.startswith("__rank_bucket"), line
 
 
 def test_latest_and_top_books_limit_before_shuffle(spark, sf0001):

@@ -123,3 +123,13 @@ def test_top_n_per_group_and_latest(spark):
     assert top2 == {("a", 1): 2, ("a", 2): 3, ("b", 1): 4, (None, 1): 6, (None, 2): 5}
     latest = {r["g"]: (r["id"], r["row_num"]) for r in latest_per_key(df, ["g"], order).collect()}
     assert latest == {"a": (2, 1), "b": (4, 1), None: (6, 1)}
+
+
+@pytest.mark.parametrize("dense", [False, True])
+def test_rank_with_one_value_holding_a_third_of_rows(spark, dense):
+    rng = random.Random(5)
+    rows = [(i, "a", 0.0 if i % 3 == 0 else float(rng.randint(-50, 50))) for i in range(900)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["id"]: r["rk"] for r in rank_by_value(df, "v", "rk", dense=dense, buckets=6).collect()}
+    want = dict(zip([r[0] for r in rows], brute_rank([r[2] for r in rows], dense)))
+    assert got == want
