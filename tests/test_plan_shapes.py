@@ -12,7 +12,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroup
 
 
 def executed_plan(df):
-    df.write.format("noop").mode("overwrite").save()
+    """The physical plan Spark picks before running (adaptive execution refines it later)."""
     return df._jdf.queryExecution().executedPlan().toString()
 
 
