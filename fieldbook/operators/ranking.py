@@ -3,9 +3,10 @@ scales past one task.
 
 ``Window.orderBy(...)`` with no partition puts every row in a single task, and
 ``Window.partitionBy(k)`` puts each group in one task, which fails for a few huge groups.
-``rank_by_value`` avoids both: it cuts the value range into buckets at approximate
-quantiles, ranks inside each (group, bucket) in parallel, and adds the count of rows or
-distinct values in earlier buckets. Equal values always share a bucket, so ties are exact.
+``rank_by_value`` avoids both: it condenses rows to distinct values, cuts the value range
+into buckets at approximate quantiles, ranks the values inside each (group, bucket) in
+parallel, adds the count of rows or values in earlier buckets, and joins the ranks back to
+the rows. Equal values always share a bucket, so ties are exact.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from fieldbook.functions import (
 )
 from fieldbook.operators import attach_dimension, rank_by_value, unmatched_rows
 from fieldbook.plans import kyc
-from fieldbook.session import cut_lineage, use_utc
+from fieldbook.session import cut_lineage, source_tag, use_utc
 from fieldbook.sources import read_raw, write_table
 
 SETTLEMENT_COLUMNS = [
@@ -228,9 +228,11 @@ def merge_into_current(spark: SparkSession, incoming: DataFrame, table: str = "s
 
 
 def publish_current_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge all settlement records into table ``settlements_current``."""
+    """Merge all settlement records of ``base_dir`` into its table of current settlements,
+    ``settlements_current_<tag>``, where the tag names the input folder, so records of
+    different sources are never merged into one table."""
     settlements, _merchants = load_settlements(spark, base_dir)
-    return merge_into_current(spark, settlements)
+    return merge_into_current(spark, settlements, f"settlements_current_{source_tag(base_dir)}")
 
 
 # ---------------------------------------------------------------- reference SQL
