@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions import contains_at_sign, parse_date, strict_email, trim_spaces
-from fieldbook.operators import best_row, single_row
+from fieldbook.operators import best_row, latest_per_key, single_row
 from fieldbook.session import use_utc
 from fieldbook.sources import read_raw, write_table
 
@@ -64,6 +64,18 @@ def riskiest_city(df: DataFrame, require_both: bool = True) -> DataFrame:
     return single_row(best, {"city": "", "average_risk": 0.0})
 
 
+def current_profiles(df: DataFrame) -> DataFrame:
+    """One profile per merchant_id: the latest onboarding (NULL date oldest); a
+    re-onboarding on the same day keeps the highest risk score, then the remaining columns
+    decide, so the choice is deterministic and exact repeats collapse to one row."""
+    order = [
+        F.col("onboarding_date").desc_nulls_last(), F.col("risk_score").desc_nulls_last(),
+        F.col("city").asc_nulls_last(), F.col("merchant_name").asc_nulls_last(),
+        F.col("email").asc_nulls_last(), F.col("kyc_status").asc_nulls_last(),
+    ]
+    return latest_per_key(df, ["merchant_id"], order, "__pos").drop("__pos")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -95,6 +107,10 @@ def loose_email_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_emails(load_profiles(spark, base_dir), strict=False)
 
 
+def current_profile_per_merchant(spark: SparkSession, base_dir: str) -> DataFrame:
+    return current_profiles(load_profiles(spark, base_dir))
+
+
 def risk_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk_statistics(load_profiles(spark, base_dir))
 
@@ -161,3 +177,11 @@ REVIEW_QUEUE_SQL = f"""
 SELECT * FROM ({TYPED_PROFILES_SQL})
 WHERE risk_score BETWEEN 40 AND 80 AND kyc_status IN ('PENDING', 'REVIEW')
 """
+
+CURRENT_PROFILES_SQL = f"""
+SELECT * EXCLUDE (pos) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY merchant_id ORDER BY onboarding_date DESC NULLS LAST,
+         risk_score DESC NULLS LAST, city ASC NULLS LAST, merchant_name ASC NULLS LAST,
+         email ASC NULLS LAST, kyc_status ASC NULLS LAST) AS pos
+  FROM ({TYPED_PROFILES_SQL})) WHERE pos = 1
+"""

@@ -148,6 +148,29 @@ def queue_exposure(queue: DataFrame, settlements: DataFrame) -> DataFrame:
     )
 
 
+def repeat_audit(settlements: DataFrame) -> DataFrame:
+    """Per UTC settlement day: rows, distinct settlement ids, ids recorded more than once and
+    ids whose records disagree on status.
+
+    Records are first counted per (day, settlement id) - a partial aggregation, so an id
+    repeated many times costs one row per map task - and then summed per day.
+    """
+    per_id = (
+        settlements.withColumn("day", utc_day("settlement_ts"))
+        .groupBy("day", "settlement_id")
+        .agg(
+            F.count(F.lit(1)).alias("__rows"),
+            F.count_distinct("settlement_status").alias("__statuses"),
+        )
+    )
+    return per_id.groupBy("day").agg(
+        F.sum("__rows").alias("row_count"),
+        F.count(F.lit(1)).alias("settlement_ids"),
+        F.count_if(F.col("__rows") > 1).alias("repeated_ids"),
+        F.count_if(F.col("__statuses") > 1).alias("conflicting_ids"),
+    )
+
+
 STATUS_PRECEDENCE = ("SUCCESS", "FAILED", "PENDING")
 
 
@@ -209,6 +232,11 @@ def daily_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_status_counts(settlements)
 
 
+def settlement_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    settlements, _merchants = load_settlements(spark, base_dir)
+    return repeat_audit(settlements)
+
+
 def review_queue_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
     settlements, _merchants = load_settlements(spark, base_dir)
     return queue_exposure(kyc.screening_queue(spark, base_dir), settlements)
@@ -298,3 +326,13 @@ SELECT q.merchant_id, q.merchant_name, q.risk_score, q.kyc_status,
        coalesce(a.success_count, 0) AS success_count, a.success_net_total
 FROM q LEFT JOIN a ON q.merchant_id = a.merchant_id
 """
+
+REPEAT_AUDIT_SQL = f"""
+WITH s AS ({TYPED_SETTLEMENTS_SQL}),
+i AS (SELECT CAST(settlement_ts AS DATE) AS day, settlement_id, COUNT(*) AS n,
+             COUNT(DISTINCT settlement_status) AS statuses
+      FROM s GROUP BY 1, 2)
+SELECT day, SUM(n) AS row_count, COUNT(*) AS settlement_ids,
+       COUNT(*) FILTER (WHERE n > 1) AS repeated_ids, COUNT(*) FILTER (WHERE statuses > 1) AS conflicting_ids
+FROM i GROUP BY 1
+"""

@@ -77,4 +77,6 @@ CASES = [
     (deliveries.orders_with_delay, deliveries.ORDER_WITH_DELAY_SQL),
     (deliveries.orders_delayed_past_threshold, deliveries.DELAYED_ORDERS_SQL),
     (rides.discounted_rides, rides.DISCOUNT_SQL),
+    (kyc.current_profile_per_merchant, kyc.CURRENT_PROFILES_SQL),
+    (settlements.settlement_repeats, settlements.REPEAT_AUDIT_SQL),
 ]
