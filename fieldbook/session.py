@@ -18,7 +18,7 @@ def build_session(
 
     Adaptive execution re-plans joins and partition counts from runtime sizes, splits
     skewed join partitions, and the session time zone is UTC because every day and month
-    bucket in the jobs is a UTC calendar bucket.
+    bucket in the jobs is a UTC calendar bucket. Streaming state lives in RocksDB.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +29,11 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # streaming state (latest reading per patient, running campaign totals, open
+        # windows) grows with the keys; RocksDB keeps it on local disk rather than the heap
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,21 +129,29 @@ def closed_windows(spark: SparkSession, base_dir: str, table_path: str | None =
     return read_sink(spark, table_path or stream_paths(spark, WINDOW_JOB, base_dir)[0], WINDOW_SCHEMA)
 
 
-def final_windows(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+def final_windows(
+    spark: SparkSession, base_dir: str, table_path: str | None = None, watermark: dt.datetime | None = None
+) -> DataFrame:
     """Every window once the stream is drained and all windows are closed.
 
     Windows whose lateness allowance has not passed are still open in the stream's state:
-    they end after the final watermark (the newest delivered time minus the allowance) and
-    are missing from the emitted table, so the drained result adds them from a batch pass
-    over the same input. Rows the stream dropped as too late stay dropped.
+    they end after the final watermark and are missing from the emitted table, so the
+    drained result adds them from a batch pass over the input's last hours before the
+    watermark (a range the Parquet scan prunes by time). Rows the stream dropped as too
+    late stay dropped. ``watermark`` is the stream's final watermark; without it, it is the
+    newest delivered time minus the allowance.
     """
     emitted = closed_windows(spark, base_dir, table_path)
     delivered = load_impressions(spark, base_dir).filter(F.col("delivery_status") == DELIVERED)
-    newest = delivered.agg(F.max("impression_ts")).first()[0]
-    if newest is None:
-        return emitted
-    watermark = F.lit(newest) - F.expr(f"INTERVAL {LATENESS}")
-    still_open = hourly_windows(delivered).filter(F.col("window_end") > watermark)
+    if watermark is None:
+        newest = delivered.agg(F.max("impression_ts")).first()[0]
+        if newest is None:
+            return emitted
+        mark = F.lit(newest) - F.expr(f"INTERVAL {LATENESS}")
+    else:
+        mark = F.lit(watermark)
+    recent = delivered.filter(F.col("impression_ts") >= mark - F.expr(f"INTERVAL {WINDOW}"))
+    still_open = hourly_windows(recent).filter(F.col("window_end") > mark)
     keys = ["campaign_id", "window_start"]
     pending = still_open.join(
         emitted.select(*[F.col(k).alias(f"__e_{k}") for k in keys]),
@@ -151,7 +161,17 @@ def final_windows(spark: SparkSession, base_dir: str, table_path: str | None = N
     return emitted.unionByName(pending)
 
 
+def _final_watermark(query: StreamingQuery) -> dt.datetime | None:
+    """The watermark the stream reported last, if it reported one during this run."""
+    for progress in reversed(query.recentProgress or []):
+        mark = (progress.get("eventTime") or {}).get("watermark")
+        if mark:
+            return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
+    return None
+
+
 def run_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Process every impression file present now and return the drained window table."""
-    drain(start_windows(spark, base_dir))
-    return final_windows(spark, base_dir)
+    query = start_windows(spark, base_dir)
+    drain(query)
+    return final_windows(spark, base_dir, watermark=_final_watermark(query))
