@@ -38,3 +38,19 @@ def test_stream_ingest_of_a_single_file_table(spark):
     ingested = [tuple(r) for r in settlement_streams.run_ingest(spark, base).collect()]
     ok, msg = same_rows(ingested, [tuple(r) for r in settlements.settlement_load(spark, base).collect()])
     assert ok, msg
+
+
+def test_command_line_runner_resolves_and_writes(spark, scratch_dir):
+    import os
+
+    import pytest
+
+    from fieldbook import run
+
+    assert run.resolve("swaps.leading_battery").__name__ == "leading_battery"
+    assert run.resolve("streaming.settlements.run_ingest").__name__ == "run_ingest"
+    with pytest.raises(SystemExit):
+        run.resolve("swaps.no_such_job")
+    out = os.path.join(scratch_dir, "leading")
+    run.main(["swaps.leading_battery", scale_dir("sf0.001"), out])
+    assert spark.read.parquet(out).columns == ["battery_type", "total_energy"]
