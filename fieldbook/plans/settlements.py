@@ -16,8 +16,8 @@ from fieldbook.functions import (
 )
 from fieldbook.operators import attach_dimension, rank_by_value, unmatched_rows
 from fieldbook.plans import kyc
-from fieldbook.session import cut_lineage, source_tag, use_utc
-from fieldbook.sources import read_raw, write_table
+from fieldbook.session import source_tag, use_utc
+from fieldbook.sources import read_published, read_raw, write_table
 
 SETTLEMENT_COLUMNS = [
     "settlement_id", "merchant_id", "settlement_ts", "gross_amount", "fee_amount", "settlement_status",
@@ -243,16 +243,17 @@ def review_queue_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_into_current(spark: SparkSession, incoming: DataFrame, table: str = "settlements_current") -> DataFrame:
-    """Upsert ``incoming`` settlement records into table ``table``: afterwards it holds one
-    current row per settlement_id over the old and new records together.
+    """Upsert ``incoming`` settlement records into table ``table``: its new version holds
+    one current row per settlement_id over the previous version's rows and the new records.
 
-    Merging the same records again changes nothing. The merged rows are checkpointed before
-    the table is replaced, since the merge reads the table it rewrites.
+    Merging the same records again changes nothing. The previous version is read from its
+    own folder, so the merge never reads the files it writes.
     """
     merged_input = incoming
-    if spark.catalog.tableExists(table):
-        merged_input = spark.table(table).select(*incoming.columns).unionByName(incoming)
-    return write_table(cut_lineage(current_settlements(merged_input)), table)
+    previous = read_published(spark, table)
+    if previous is not None:
+        merged_input = previous.select(*incoming.columns).unionByName(incoming)
+    return write_table(current_settlements(merged_input), table)
 
 
 def publish_current_settlements(spark: SparkSession, base_dir: str) -> DataFrame:

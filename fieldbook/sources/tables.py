@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -39,18 +42,56 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet"
     return read_table(spark, raw_path(base_dir, name, fmt), RAW_SCHEMAS[name], fmt)
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _table_root(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
+
+
+def latest_version(spark: SparkSession, name: str) -> str | None:
+    """Folder of the newest committed version of published table ``name``, if any."""
+    fs, root = _hadoop_fs(spark, _table_root(spark, name))
+    if not fs.exists(root):
+        return None
+    versions = sorted(
+        status.getPath().toString()
+        for status in fs.listStatus(root)
+        if status.isDirectory() and status.getPath().getName().startswith(_VERSION_PREFIX)
+    )
+    for path in reversed(versions):
+        marker_fs, marker = _hadoop_fs(spark, f"{path}/_SUCCESS")
+        if marker_fs.exists(marker):
+            return path
+    return None
+
+
+def read_published(spark: SparkSession, name: str, fmt: str = "parquet") -> DataFrame | None:
+    """The newest committed version of published table ``name`` (None if never published)."""
+    path = latest_version(spark, name)
+    return None if path is None else spark.read.format(fmt).load(path)
+
+
+_VERSION_PREFIX = "run-"
+
+
 def write_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Publish ``df`` as table ``name`` in the session's warehouse and return it.
 
-    A rerun replaces the table's contents instead of appending to them, so a job can be
-    retried after a failure without leaving duplicate rows behind. The data lives at
-    ``<warehouse>/<name>``; the name is registered in the session catalog when missing,
-    which also picks up a table written by an earlier session.
+    Every run writes a new version folder, ``<warehouse>/<name>/run-<time>-<id>``, and
+    points the catalog name at it, so a rerun replaces what the table shows instead of
+    appending to it, a failed run leaves the previous version in place, and no earlier
+    file is ever deleted. ``read_published`` finds the newest version from any session.
     """
     spark = df.sparkSession
-    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
-    df.write.mode("overwrite").format(fmt).save(path)
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    path = f"{_table_root(spark, name)}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).save(path)
     if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=path, source=fmt)

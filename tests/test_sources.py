@@ -71,11 +71,17 @@ def test_parquet_read_prunes_columns(spark):
     assert "ReadSchema: struct<merchant_id:string,risk_score:int>" in plan
 
 
-def test_rerun_replaces_table(spark):
-    first = write_table(spark.range(5).withColumnRenamed("id", "n"), "rerun_check").count()
+def test_rerun_replaces_table_without_deleting_versions(spark):
+    from fieldbook.sources import latest_version, read_published
+
+    first = write_table(spark.range(5).withColumnRenamed("id", "n"), "rerun_check")
+    first_path = latest_version(spark, "rerun_check")
     second = write_table(spark.range(3).withColumnRenamed("id", "n"), "rerun_check").count()
-    assert (first, second) == (5, 3)
+    assert (first.count(), second) == (5, 3)
     assert spark.table("rerun_check").count() == 3
+    assert read_published(spark, "rerun_check").count() == 3
+    assert latest_version(spark, "rerun_check") != first_path
+    assert spark.read.parquet(first_path).count() == 5
 
 
 def test_strict_loaders_fail_on_bad_text(spark, scratch_dir):
