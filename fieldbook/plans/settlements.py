@@ -337,3 +337,13 @@ SELECT day, SUM(n) AS row_count, COUNT(*) AS settlement_ids,
        COUNT(*) FILTER (WHERE n > 1) AS repeated_ids, COUNT(*) FILTER (WHERE statuses > 1) AS conflicting_ids
 FROM i GROUP BY 1
 """
+
+CURRENT_SETTLEMENTS_SQL = f"""
+SELECT * EXCLUDE (pos) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY settlement_id ORDER BY settlement_ts DESC NULLS LAST,
+         CASE upper(trim(settlement_status)) WHEN 'SUCCESS' THEN 1 WHEN 'FAILED' THEN 2
+              WHEN 'PENDING' THEN 3 ELSE 4 END,
+         gross_amount ASC NULLS LAST, fee_amount ASC NULLS LAST, merchant_id ASC NULLS LAST,
+         settlement_status ASC) AS pos
+  FROM ({TYPED_SETTLEMENTS_SQL})) WHERE pos = 1
+"""

@@ -248,3 +248,17 @@ FROM c GROUP BY 1
 """
 
 LATEST_STREAM_SQL = f"SELECT * EXCLUDE (row_num) FROM ({LATEST_SQL})"
+
+TEAM_HEART_RATE_QUANTILES_SQL = f"""
+WITH c AS ({CLASSIFIED_SQL}),
+v AS (SELECT p.care_team, c.heart_rate, COUNT(*) AS n
+      FROM c JOIN patients p ON c.patient_id = p.patient_id
+      WHERE c.heart_rate IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, SUM(n) OVER (PARTITION BY care_team ORDER BY heart_rate
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             SUM(n) OVER (PARTITION BY care_team) AS total FROM v)
+SELECT care_team, CAST(MAX(total) AS BIGINT) AS reading_count,
+       CAST(MIN(heart_rate) FILTER (WHERE cum >= 0.5 * total) AS DOUBLE) AS p50_heart_rate,
+       CAST(MIN(heart_rate) FILTER (WHERE cum >= 0.95 * total) AS DOUBLE) AS p95_heart_rate
+FROM r GROUP BY 1
+"""

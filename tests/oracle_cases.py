@@ -79,4 +79,6 @@ CASES = [
     (rides.discounted_rides, rides.DISCOUNT_SQL),
     (kyc.current_profile_per_merchant, kyc.CURRENT_PROFILES_SQL),
     (settlements.settlement_repeats, settlements.REPEAT_AUDIT_SQL),
+    (settlements.publish_current_settlements, settlements.CURRENT_SETTLEMENTS_SQL),
+    (vitals.care_team_heart_rate_quantiles, vitals.TEAM_HEART_RATE_QUANTILES_SQL),
 ]
