@@ -48,7 +48,9 @@ def click_features(engaged: DataFrame) -> DataFrame:
 
 
 def click_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
         handleInvalid="keep",
@@ -56,7 +58,7 @@ def click_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
     inputs = [f"{c}_value" for c in NUMERIC] + [f"{c}_missing" for c in NUMERIC] + [f"{c}_vec" for c in CATEGORICAL]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def train(features: DataFrame, reg_param: float = 0.01, max_iter: int = 20) -> PipelineModel:
