@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldbook.plans.ads import CLICKED, DELIVERED, load_campaigns, load_impressions
 from fieldbook.session import stream_paths, use_utc
 from fieldbook.streaming.sources import FILES_PER_TRIGGER, drain, read_raw_stream
-from fieldbook.streaming.tables import append_changes, current_rows, read_sink
+from fieldbook.streaming.tables import append_changes, compact, current_rows, read_sink
 
 SUMMARY_JOB = "impression_summary_stream_v1"
 WINDOW_JOB = "impression_hourly_windows_v1"
@@ -82,6 +82,12 @@ def summary_table(spark: SparkSession, base_dir: str, table_path: str | None = N
     return current_rows(spark, path, ["campaign_id", "campaign_name"], SUMMARY_SCHEMA)
 
 
+def compact_summary(spark: SparkSession, base_dir: str, table_path: str | None = None) -> str | None:
+    """Snapshot the campaign summary table so later reads skip the batches it covers."""
+    path = table_path or stream_paths(spark, SUMMARY_JOB, base_dir)[0]
+    return compact(spark, path, ["campaign_id", "campaign_name"], SUMMARY_SCHEMA)
+
+
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Process every impression file present now and return the campaign summary table."""
     drain(start_summary(spark, base_dir))

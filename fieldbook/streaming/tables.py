@@ -5,10 +5,15 @@ that changed. ``append_changes`` stores those rows under their batch id (append
 a replayed batch never deletes anything), and ``current_rows`` reads the table back as one
 row per key: the row of the key's latest batch. A replayed batch writes identical rows
 under the same batch id, so either copy is the current one.
+
+``compact`` writes the current rows as a snapshot next to the table; readers then start
+from the newest snapshot and read only the batches after it, so reads stay proportional to
+the keys and recent changes rather than to the whole history.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,19 +38,79 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+SNAPSHOTS = "_snapshots"
+_UPTO = "upto-"
+
+
+def _snapshot_root(path: str) -> str:
+    return path.rstrip("/") + SNAPSHOTS
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[str, int] | None:
+    """(folder, last batch id it covers) of the newest committed snapshot, if any."""
+    root = _snapshot_root(path)
+    if not _exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_UPTO) and _exists(spark, f"{status.getPath()}/_SUCCESS"):
+            found.append((int(name[len(_UPTO):].split("-")[0]), status.getPath().toString()))
+    if not found:
+        return None
+    upto, folder = max(found)
+    return folder, upto
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    parts = []
+    snapshot = _latest_snapshot(spark, path)
+    after = -1
+    if snapshot is not None:
+        folder, after = snapshot
+        parts.append(spark.read.schema(schema).parquet(folder).withColumn(BATCH, F.lit(after).cast("long")))
+    if _exists(spark, path):
+        parts.append(spark.read.schema(with_batch).parquet(path).filter(F.col(BATCH) > after))
+    if not parts:
+        return spark.createDataFrame([], with_batch)
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
+
+
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """One row per key (NULL keys included): the row written by the key's latest batch."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])).parquet(path)
     latest = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
     return (
-        stored.withColumn("__pos", F.row_number().over(latest))
+        _stored(spark, path, schema)
+        .withColumn("__pos", F.row_number().over(latest))
         .filter(F.col("__pos") == 1)
         .select(*schema.fieldNames())
     )
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> str | None:
+    """Write the current rows, as of the newest stored batch, as a new snapshot folder and
+    return it (None when there is nothing to compact). Earlier files stay where they are."""
+    if not _exists(spark, path):
+        return None
+    upto = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return None
+    snapshot = _latest_snapshot(spark, path)
+    if snapshot is not None and snapshot[1] >= upto:
+        return snapshot[0]
+    rows = current_rows(spark, path, keys, schema)
+    folder = f"{_snapshot_root(path)}/{_UPTO}{upto:020d}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(folder)
+    return _latest_snapshot(spark, path)[0]
+
+
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows committed by a file sink (its metadata log hides uncommitted files)."""
     if not _exists(spark, path):

@@ -10,7 +10,7 @@ from fieldbook.plans.vitals import OBSERVATION_COLUMNS, classify, type_observati
 from fieldbook.session import stream_paths, use_utc
 from fieldbook.sources.schemas import OBSERVATIONS
 from fieldbook.streaming.sources import FILES_PER_TRIGGER, drain, read_raw_stream
-from fieldbook.streaming.tables import append_changes, current_rows
+from fieldbook.streaming.tables import append_changes, compact, current_rows
 
 JOB = "vitals_latest_stream_v1"
 COLUMNS = [*OBSERVATION_COLUMNS, "alert_level"]
@@ -56,9 +56,17 @@ def start_latest(
     return writer.start()
 
 
+def _schema(spark: SparkSession):
+    return classify(type_observations(spark.createDataFrame([], OBSERVATIONS))).select(*COLUMNS).schema
+
+
 def latest_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    schema = classify(type_observations(spark.createDataFrame([], OBSERVATIONS))).select(*COLUMNS).schema
-    return current_rows(spark, table_path or stream_paths(spark, JOB, base_dir)[0], ["patient_id"], schema)
+    return current_rows(spark, table_path or stream_paths(spark, JOB, base_dir)[0], ["patient_id"], _schema(spark))
+
+
+def compact_latest(spark: SparkSession, base_dir: str, table_path: str | None = None) -> str | None:
+    """Snapshot the latest-reading table so later reads skip the batches it covers."""
+    return compact(spark, table_path or stream_paths(spark, JOB, base_dir)[0], ["patient_id"], _schema(spark))
 
 
 def run_latest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -151,3 +151,25 @@ def test_latest_over_many_small_batches(spark, tmp_path):
     got = collect(vitals_streams.latest_table(spark, base, table))
     ok, msg = same_rows(got, collect(vitals.latest_per_patient(spark, base).drop("row_num")))
     assert ok, msg
+
+
+def test_compaction_keeps_current_rows(spark, tmp_path):
+    """After a snapshot, reads start from it and still see later changes."""
+    src = scale_dir("sf0.001")
+    base = str(tmp_path / "in")
+    staged = split_copy(src, base, "observations", 3)
+    write_files(split_copy(src, base, "patients", 1))
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "cp")
+    write_files(staged[:2])
+    vitals_streams.start_latest(spark, base, table, checkpoint).awaitTermination()
+    first = vitals_streams.compact_latest(spark, base, table)
+    assert first and vitals_streams.compact_latest(spark, base, table) == first
+    write_files(staged[2:])
+    vitals_streams.start_latest(spark, base, table, checkpoint).awaitTermination()
+    got = collect(vitals_streams.latest_table(spark, base, table))
+    ok, msg = same_rows(got, collect(vitals.latest_per_patient(spark, base).drop("row_num")))
+    assert ok, msg
+    second = vitals_streams.compact_latest(spark, base, table)
+    assert second != first
+    ok, msg = same_rows(collect(vitals_streams.latest_table(spark, base, table)), got)
+    assert ok, msg
