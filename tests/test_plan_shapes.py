@@ -76,3 +76,39 @@ def test_same_rank_after_repartition(spark):
     spread = [tuple(r) for r in rides.driver_rank(rides_df.repartition(7, F.rand(3))).collect()]
     ok, msg = same_rows(once, spread)
     assert ok, msg
+
+
+def test_hot_merchant_join_is_split_when_not_broadcast(spark):
+    """One merchant with a third of all settlements: with broadcasting off, adaptive
+    execution splits its join partition (thresholds lowered to fit the test's size)."""
+    from fieldbook.sources.schemas import MERCHANTS, SETTLEMENTS
+
+    # made-up merchants and settlements for the test; merchant M0 is the hot key
+    merchants = spark.createDataFrame(
+        [(f"M{i}", f"Shop {i}", None, "Oslo", 10, "APPROVED", None) for i in range(200)], MERCHANTS
+    )
+    ts = "2024-01-01 10:00:00"
+    rows = [(f"S{i}", "M0" if i % 3 == 0 else f"M{i % 200}", ts, 10.0, 1.0, "SUCCESS") for i in range(30000)]
+    typed = settlements.type_settlements(spark.createDataFrame(rows, SETTLEMENTS))
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        enriched = settlements.enrich(typed, merchants)
+        assert len(enriched.collect()) == 30000
+        plan = enriched._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan
