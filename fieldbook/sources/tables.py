@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fieldbook.sources.files import path_exists, subfolders
 from fieldbook.sources.schemas import RAW_SCHEMAS
 
 
@@ -42,29 +43,14 @@ def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet"
     return read_table(spark, raw_path(base_dir, name, fmt), RAW_SCHEMAS[name], fmt)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def _table_root(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
 def latest_version(spark: SparkSession, name: str) -> str | None:
     """Folder of the newest committed version of published table ``name``, if any."""
-    fs, root = _hadoop_fs(spark, _table_root(spark, name))
-    if not fs.exists(root):
-        return None
-    versions = sorted(
-        status.getPath().toString()
-        for status in fs.listStatus(root)
-        if status.isDirectory() and status.getPath().getName().startswith(_VERSION_PREFIX)
-    )
-    for path in reversed(versions):
-        marker_fs, marker = _hadoop_fs(spark, f"{path}/_SUCCESS")
-        if marker_fs.exists(marker):
+    for path in sorted(subfolders(spark, _table_root(spark, name), _VERSION_PREFIX), reverse=True):
+        if path_exists(spark, f"{path}/_SUCCESS"):
             return path
     return None
 

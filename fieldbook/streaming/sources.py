@@ -6,19 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldbook.sources import RAW_SCHEMAS, raw_path
+from fieldbook.sources.files import is_directory
 
 # Files taken per micro-batch: a backlog is worked off in bounded, checkpointed steps
 # rather than in one huge batch.
 FILES_PER_TRIGGER = 64
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
-
-
 def read_raw_stream(
     spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -31,7 +25,7 @@ def read_raw_stream(
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_directory(spark, path):
+    if is_directory(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).load(base_dir)
 

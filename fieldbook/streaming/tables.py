@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldbook.sources.files import path_exists, subfolders
+
 BATCH = "batch_id"
 
 
@@ -32,12 +34,6 @@ def append_changes(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 SNAPSHOTS = "_snapshots"
 _UPTO = "upto-"
 
@@ -48,17 +44,11 @@ def _snapshot_root(path: str) -> str:
 
 def _latest_snapshot(spark: SparkSession, path: str) -> tuple[str, int] | None:
     """(folder, last batch id it covers) of the newest committed snapshot, if any."""
-    root = _snapshot_root(path)
-    if not _exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_UPTO) and _exists(spark, f"{status.getPath()}/_SUCCESS"):
-            found.append((int(name[len(_UPTO):].split("-")[0]), status.getPath().toString()))
+    found = [
+        (int(folder.rsplit("/", 1)[-1][len(_UPTO):].split("-")[0]), folder)
+        for folder in subfolders(spark, _snapshot_root(path), _UPTO)
+        if path_exists(spark, f"{folder}/_SUCCESS")
+    ]
     if not found:
         return None
     upto, folder = max(found)
@@ -73,7 +63,7 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if snapshot is not None:
         folder, after = snapshot
         parts.append(spark.read.schema(schema).parquet(folder).withColumn(BATCH, F.lit(after).cast("long")))
-    if _exists(spark, path):
+    if path_exists(spark, path):
         parts.append(spark.read.schema(with_batch).parquet(path).filter(F.col(BATCH) > after))
     if not parts:
         return spark.createDataFrame([], with_batch)
@@ -97,7 +87,7 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], schema: T.
 def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType) -> str | None:
     """Write the current rows, as of the newest stored batch, as a new snapshot folder and
     return it (None when there is nothing to compact). Earlier files stay where they are."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     upto = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
     if upto is None:
@@ -113,6 +103,6 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: T.Struc
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Rows committed by a file sink (its metadata log hides uncommitted files)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
