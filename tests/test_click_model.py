@@ -26,7 +26,8 @@ def made_up_impressions(n=3000, seed=1):
         p = 0.85 if (pct or 0) >= 80 else 0.05
         clicked = rng.choice(["Y", "y", "1"]) if rng.random() < p else rng.choice(["N", None])
         status = "DELIVERED" if rng.random() > 0.1 else "FAILED"
-        rows.append((f"I{i}", f"C{i % 7}", ["web", "tv"][i % 2], watched, length, rng.uniform(0, 2), pct, clicked, status))
+        channel = ["web", "tv"][i % 2]
+        rows.append((f"I{i}", f"C{i % 7}", channel, watched, length, rng.uniform(0, 2), pct, clicked, status))
     return rows
 
 

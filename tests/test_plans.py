@@ -5,7 +5,19 @@ import math
 
 from pyspark.sql import types as T
 
-from fieldbook.plans import batches, deliveries, irrigation, kyc, loans, rides, settlements, swaps, tracks, triage, vitals
+from fieldbook.plans import (
+    batches,
+    deliveries,
+    irrigation,
+    kyc,
+    loans,
+    rides,
+    settlements,
+    swaps,
+    tracks,
+    triage,
+    vitals,
+)
 from fieldbook.sources.schemas import MERCHANTS, OBSERVATIONS, RIDES, SETTLEMENTS, SWAPS
 
 
@@ -135,7 +147,9 @@ def test_vitals_classification_and_latest(spark):
     typed = vitals.type_observations(spark.createDataFrame(data, OBSERVATIONS))
     classified = vitals.classify(typed)
     levels = {r["observation_id"]: r["alert_level"] for r in classified.collect()}
-    assert levels == {"O1": "Critical", "O2": "Normal", "O3": "Critical", "O4": "Warning", "O0": "Normal", "O5": "Normal"}
+    assert levels == {
+        "O1": "Critical", "O2": "Normal", "O3": "Critical", "O4": "Warning", "O0": "Normal", "O5": "Normal",
+    }
     latest = {r["patient_id"]: (r["observation_id"], r["row_num"]) for r in vitals.latest_reading(classified).collect()}
     assert latest == {"P1": ("O2", 1), "P2": ("O0", 1), None: ("O5", 1)}
 
@@ -149,7 +163,8 @@ def test_swaps_nan_wins_and_empty_default(spark):
         (4, 2, "2024-02-06", None, 9.0),
         (5, 2, "2024-02-06", "lfp-48v", -1.0),
     ]
-    typed = swaps.add_swap_month(swaps.valid_swaps(spark.createDataFrame(data, SWAPS).withColumn("swap_date", swaps.parse_date("swap_date"))))
+    raw = spark.createDataFrame(data, SWAPS).withColumn("swap_date", swaps.parse_date("swap_date"))
+    typed = swaps.add_swap_month(swaps.valid_swaps(raw))
     monthly = swaps.monthly_energy(typed)
     months = {(r[0], r[1]): r[2] for r in rows(monthly)}
     assert months[("LFP-48V", None)] == 1.0 and months[("LFP-48V", dt.datetime(2024, 1, 1))] == 5.0
@@ -205,7 +220,10 @@ def test_batches_tracks_irrigation(spark):
         ("B5", "", d(2024, 1, 1), d(2024, 3, 1), 99.0, "RELEASED"),
     ], b_schema)
     reviewed = batches.within_potency(batches.add_stability_dates(batches.drop_incomplete(b), d(2026, 1, 1)))
-    got = {r["batch_id"]: (r["shelf_life_days"], r["review_date"], r["days_since_manufacture"]) for r in reviewed.collect()}
+    got = {
+        r["batch_id"]: (r["shelf_life_days"], r["review_date"], r["days_since_manufacture"])
+        for r in reviewed.collect()
+    }
     assert got == {"B1": (60, d(2024, 1, 31), 731), "B2": (-31, d(2024, 1, 31), 731)}
     assert rows(batches.release_ready_count(b)) == [(4,)]
     assert rows(batches.release_ready_count(b.limit(0))) == [(0,)]
@@ -249,5 +267,6 @@ def test_settlement_upsert_is_idempotent_and_order_free(spark):
     table = "upsert_check"
     settlements.merge_into_current(spark, typed.filter("settlement_id = 'S2'"), table)
     settlements.merge_into_current(spark, typed, table)
-    once = sorted(rows(settlements.merge_into_current(spark, typed, table).select("settlement_id", "settlement_status")))
+    merged = settlements.merge_into_current(spark, typed, table)
+    once = sorted(rows(merged.select("settlement_id", "settlement_status")))
     assert once == [("S1", "SUCCESS"), ("S2", "FAILED"), ("S3", "SUCCESS")]

@@ -51,7 +51,8 @@ def test_case_batch_track_irrigation_csv(spark, scratch_dir):
     cases = write_csv(scratch_dir, "triage.csv", "case_id,department,arrival_time,doctor_start_time,priority,status",
                       ["C1,ER,2026-09-01 08:00:00,2026-09-01 08:25:00,High,ACTIVE"])
     assert [r["wait_minutes"] for r in triage.compute_wait_minutes(triage.load_cases(spark, cases)).collect()] == [25.0]
-    b = write_csv(scratch_dir, "batches.csv", "batch_id,product_name,manufacture_date,expiry_date,potency_pct,release_status",
+    batch_header = "batch_id,product_name,manufacture_date,expiry_date,potency_pct,release_status"
+    b = write_csv(scratch_dir, "batches.csv", batch_header,
                   ["B1,Vax,2024-01-01,2024-03-01,90.0,RELEASED", "B2,Vax,2024-13-01,2024-03-01,bad,HOLD"])
     loaded = {r["batch_id"]: r for r in batches.load_batches(spark, b).collect()}
     assert loaded["B1"]["expiry_date"] == dt.date(2024, 3, 1)
