@@ -100,3 +100,27 @@ def test_strict_loaders_fail_on_bad_text(spark, scratch_dir):
         swaps.load_swaps(spark, scratch_dir, fmt="csv", strict=True).collect()
     # an absent value is not bad text: strict mode keeps it as NULL
     assert loans.load_loans(spark, scratch_dir, fmt="csv", strict=True).first()["return_date"] is None
+
+
+def test_published_job_rerun_replaces_rows(spark):
+    from fieldbook.plans import loans
+    from fieldbook.sources import latest_version
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = loans.publish_circulation_report(spark, base).count()
+    first_path = latest_version(spark, "loan_category_borrows")
+    second = loans.publish_circulation_report(spark, base).count()
+    assert first == second == spark.table("loan_category_borrows").count()
+    assert latest_version(spark, "loan_category_borrows") != first_path
+
+
+def test_checkpoint_and_stream_folders_come_from_the_session(spark):
+    from fieldbook.session import checkpoint_root, cut_lineage, stream_paths
+
+    root = checkpoint_root(spark)
+    assert root == spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    table_a, cp_a = stream_paths(spark, "job", "/data/a")
+    table_b, cp_b = stream_paths(spark, "job", "/data/b")
+    assert cp_a.startswith(root) and cp_a != cp_b and table_a != table_b
+    cut = cut_lineage(spark.range(10).withColumn("sq", F.col("id") * F.col("id")))
+    assert cut.count() == 10 and "ExistingRDD" in cut._jdf.queryExecution().executedPlan().toString()
