@@ -24,13 +24,19 @@ def load_profiles(spark: SparkSession, base_dir: str, fmt: str = "parquet", stri
     return raw.withColumn("onboarding_date", parse_date("onboarding_date", strict=strict))
 
 
-def valid_emails(df: DataFrame, strict: bool = True) -> DataFrame:
+def valid_emails(df: DataFrame, strict: bool = True, pattern: str | None = None) -> DataFrame:
     """Profiles whose space-trimmed email is valid; ``email`` holds the trimmed value.
 
-    strict: the email matches ``.+@.+\\..+``; otherwise it need only contain '@'.
+    strict: the email matches ``.+@.+\\..+``; otherwise it need only contain '@'. A
+    ``pattern`` (Java regular expression) replaces both rules; the email must still be
+    non-empty.
     """
     trimmed = df.withColumn("email", trim_spaces("email"))
-    rule = strict_email("email") if strict else contains_at_sign("email")
+    email = F.col("email")
+    if pattern is not None:
+        rule = email.isNotNull() & (email != "") & email.rlike(pattern)
+    else:
+        rule = strict_email("email") if strict else contains_at_sign("email")
     return trimmed.filter(rule)
 
 

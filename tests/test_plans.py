@@ -106,6 +106,8 @@ def test_kyc_review_queue_is_exact_about_status_and_score(spark):
     assert sorted((r["merchant_id"], r["email"]) for r in queue.collect()) == [("M1", "x@y.io"), ("M1", "x@y.io")]
     loose = kyc.valid_emails(profiles, strict=False)
     assert loose.count() == 6
+    only_io = kyc.valid_emails(profiles, pattern=r"\.io$")
+    assert sorted(r["merchant_id"] for r in only_io.collect()) == ["M1", "M1", "M2", "M3", "M5"]
 
 
 def test_settlement_rank_ties_at_cents_and_duplicate_merchants(spark):
