@@ -39,9 +39,9 @@ WINDOW_SCHEMA = T.StructType(
 )
 
 
-def _writer(df: DataFrame, checkpoint: str, available_now: bool):
+def _writer(df: DataFrame, checkpoint: str, available_now: bool, interval: str):
     w = df.writeStream.option("checkpointLocation", checkpoint)
-    return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
 
 
 # ---------------------------------------------------------------- campaign summary
@@ -68,12 +68,13 @@ def summarize(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
 def start_summary(
     spark: SparkSession, base_dir: str, table_path: str | None = None, checkpoint: str | None = None,
     available_now: bool = True, max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     use_utc(spark)
     default_table, default_checkpoint = stream_paths(spark, SUMMARY_JOB, base_dir)
     stream = read_raw_stream(spark, base_dir, "impressions", max_files_per_trigger)
     summary = summarize(stream, load_campaigns(spark, base_dir))
-    writer = _writer(summary, checkpoint or default_checkpoint, available_now).outputMode("update")
+    writer = _writer(summary, checkpoint or default_checkpoint, available_now, interval).outputMode("update")
     return writer.foreachBatch(append_changes(table_path or default_table)).start()
 
 
@@ -121,12 +122,13 @@ def hourly_windows(impressions: DataFrame) -> DataFrame:
 def start_windows(
     spark: SparkSession, base_dir: str, table_path: str | None = None, checkpoint: str | None = None,
     available_now: bool = True, max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Emit each closed window once into an append-only Parquet table."""
     use_utc(spark)
     default_table, default_checkpoint = stream_paths(spark, WINDOW_JOB, base_dir)
     windows = hourly_windows(read_raw_stream(spark, base_dir, "impressions", max_files_per_trigger))
-    writer = _writer(windows, checkpoint or default_checkpoint, available_now).outputMode("append")
+    writer = _writer(windows, checkpoint or default_checkpoint, available_now, interval).outputMode("append")
     return writer.format("parquet").option("path", table_path or default_table).start()
 
 

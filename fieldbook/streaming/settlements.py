@@ -21,6 +21,7 @@ def start_ingest(
     checkpoint: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Stream settlement files into a typed Parquet table.
 
@@ -37,7 +38,7 @@ def start_ingest(
         .option("checkpointLocation", checkpoint or default_checkpoint)
         .option("path", table_path or default_table)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

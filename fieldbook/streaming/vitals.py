@@ -41,6 +41,7 @@ def start_latest(
     checkpoint: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Stream observations, classify them and upsert each patient's latest reading."""
     use_utc(spark)
@@ -52,7 +53,7 @@ def start_latest(
         .option("checkpointLocation", checkpoint or default_checkpoint)
         .foreachBatch(append_changes(table_path or default_table))
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

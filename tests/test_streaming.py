@@ -173,3 +173,22 @@ def test_compaction_keeps_current_rows(spark, tmp_path):
     assert second != first
     ok, msg = same_rows(collect(vitals_streams.latest_table(spark, base, table)), got)
     assert ok, msg
+
+
+def test_continuous_ingest_then_stop(spark, tmp_path):
+    """A long-running ingest (one micro-batch per second) catches up and can be stopped."""
+    src = scale_dir("sf0.001")
+    base = str(tmp_path / "in")
+    for name, parts in (("settlements", 3), ("merchants", 1)):
+        write_files(split_copy(src, base, name, parts))
+    table, checkpoint = str(tmp_path / "table"), str(tmp_path / "cp")
+    query = settlement_streams.start_ingest(
+        spark, base, table, checkpoint, available_now=False, max_files_per_trigger=1, interval="1 second"
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = collect(settlement_streams.ingested_table(spark, base, table))
+    ok, msg = same_rows(got, collect(settlements.settlement_load(spark, base)))
+    assert ok, msg
