@@ -7,7 +7,7 @@ promised time is the expected delivery and the actual time the delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions import elapsed_seconds, negative_to_zero, parse_timestamp
@@ -35,7 +35,7 @@ def load_orders(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> Dat
     return orders_from_trips(read_raw(spark, base_dir, "trips", fmt))
 
 
-def _hours_between(later: str, earlier: str) -> F.Column:
+def _hours_between(later: str, earlier: str) -> Column:
     return elapsed_seconds(parse_timestamp(later), parse_timestamp(earlier)) / 3600.0
 
 

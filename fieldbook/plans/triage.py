@@ -7,7 +7,7 @@ A case table has case_id, department, arrival_time, doctor_start_time (text
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ def load_cases(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     return read_table(spark, path, CASE_SCHEMA, fmt)
 
 
-def _time(df: DataFrame, name: str) -> F.Column:
+def _time(df: DataFrame, name: str) -> Column:
     if isinstance(df.schema[name].dataType, T.StringType):
         return parse_timestamp(name)
     return F.col(name).cast("timestamp")

@@ -3,7 +3,7 @@ care-team alert summaries, per-patient summaries and heart-rate quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions import parse_int_lenient, parse_timestamp, utc_day
@@ -38,7 +38,7 @@ def load_observations(
     return observations, read_raw(spark, base_dir, "patients", fmt)
 
 
-def alert_level(systolic: F.Column, heart_rate: F.Column) -> F.Column:
+def alert_level(systolic: Column, heart_rate: Column) -> Column:
     """Critical at systolic >= 180 or heart rate >= 130, Warning at >= 140 or >= 100, else
     Normal. A NULL vital fails its own test; two NULL vitals give Normal."""
     return (
@@ -52,7 +52,7 @@ def classify(df: DataFrame) -> DataFrame:
     return df.withColumn("alert_level", alert_level(F.col("systolic"), F.col("heart_rate")))
 
 
-def latest_order() -> list[F.Column]:
+def latest_order() -> list[Column]:
     """Latest reading first: greatest time (NULL last), then smallest observation id."""
     return [F.col("reading_ts").desc_nulls_last(), F.col("observation_id").asc_nulls_last()]
 
@@ -62,7 +62,7 @@ def latest_reading(df: DataFrame, helper: str = "row_num") -> DataFrame:
     return latest_per_key(df, ["patient_id"], latest_order(), helper)
 
 
-def _per_patient_counts(classified: DataFrame, extra_keys: list[F.Column], alerts_only: bool) -> DataFrame:
+def _per_patient_counts(classified: DataFrame, extra_keys: list[Column], alerts_only: bool) -> DataFrame:
     level = F.col("alert_level")
     rows = classified.filter(level.isin(*ALERT_LEVELS)) if alerts_only else classified
     return rows.groupBy("patient_id", *extra_keys).agg(
@@ -136,7 +136,7 @@ def team_heart_rate_quantiles(classified: DataFrame, patients: DataFrame) -> Dat
         F.sum("__n").over(team).alias("__total"),
     )
 
-    def quantile(q: float) -> F.Column:
+    def quantile(q: float) -> Column:
         reached = F.col("__cum") >= F.lit(q) * F.col("__total")
         return F.min(F.when(reached, F.col("heart_rate"))).cast("double")
 
