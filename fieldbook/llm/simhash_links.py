@@ -220,14 +220,15 @@ def index_links(leaves: DataFrame, max_bits: int) -> DataFrame:
 def simhash_components(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, leaf_entries: int = LEAF_ENTRIES
 ) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (long) and ``component_id`` of each row of ``docs``.
+    """The rows of ``docs`` with ``fingerprint`` (long) and ``component_id`` in place of ``text``.
 
     Two documents are linked if their fingerprints differ in at most ``max_bits`` bits, and
     ``component_id`` is the smallest ``doc_id`` reachable over links. Every row is kept,
     repeated ones too. Rows with a null ``doc_id`` join a component but never name it, unless
-    no other row is in it, which leaves it null. Other columns are ignored.
+    no other row is in it, which leaves it null. Other columns are kept.
     """
-    prints = cut_lineage(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    prints = docs.drop("component_id").withColumn("fingerprint", fingerprint(F.col("text"), shingle_words))
+    prints = cut_lineage(prints.drop("text"))
     entries = prints.where("doc_id IS NOT NULL").groupBy(F.col("fingerprint").alias("print"))
     entries = cut_lineage(entries.agg(F.min("doc_id").alias("id")))
     leaves = cut_lineage(build_leaves(entries, max(leaf_entries, entries.count() // MAX_LEAVES)))
@@ -235,10 +236,10 @@ def simhash_components(
     named = entries.join(components, entries["id"] == components["node"], "left").select(
         F.col("print").alias("fingerprint"), F.coalesce("component", "id").alias("component_id")
     )
-    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named, "fingerprint", "left").select(*prints.columns, "component_id")
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint (hex) and component of every document."""
-    found = simhash_components(read_corpus(spark, base_dir, "documents"))
+    found = simhash_components(read_corpus(spark, base_dir, "documents").select("doc_id", "text"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

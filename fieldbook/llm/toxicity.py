@@ -35,6 +35,7 @@ PREFIX_LENGTHS = (4, 5, 6)
 TOXIC_FROM = 0.7
 #: Voters whose evidence correlates more than this, given the label, count as one.
 MAX_CORRELATION = 0.5
+LABEL_ACCURACY = 0.98
 #: Evidence from which a voter is one level louder, and the most that counts.
 LEVELS = (1, 3, 6)
 MOST_EVIDENCE = 10
@@ -137,18 +138,19 @@ def group_voters(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def label_posteriors(evidence: np.ndarray, toxic: np.ndarray, rounds: int = 10) -> np.ndarray:
     """Chance that each row is toxic, from the evidence of independent groups of voters.
 
-    The given labels ``toxic`` start the estimate and are one more voter, which may err like
-    the others. How often each voter reaches each level in toxic and in clean rows is
-    estimated again from the posteriors in every round.
+    The given labels ``toxic`` start the estimate and are one more voter, right with chance
+    ``LABEL_ACCURACY``. How often each other voter reaches each level in toxic and in clean
+    rows is estimated again from the posteriors in every round.
     """
-    evidence = np.column_stack([evidence, toxic * MOST_EVIDENCE])
     levels = np.digitize(evidence, LEVELS)[:, :, None] == np.arange(len(LEVELS) + 1)
     share = np.clip(toxic.mean(), 0.01, 0.99)
+    given = np.log(share / (1 - share)) + (2 * toxic - 1) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
     chance = toxic.astype(float)
     for _ in range(rounds):
         rates = [(np.tensordot(w, levels, 1) + 0.1) / (w.sum() + 0.4) for w in (chance, 1 - chance)]
-        ratio = np.tensordot(levels, np.log(rates[0] / rates[1]), 2)
-        chance = 1 / (1 + np.exp(-np.clip(ratio + np.log(share / (1 - share)), -30, 30)))
+        # a silent voter abstains: it says nothing for either side
+        ratio = np.tensordot(levels[:, :, 1:], np.log(rates[0] / rates[1])[:, 1:], 2)
+        chance = 1 / (1 + np.exp(-np.clip(ratio + given, -30, 30)))
     return chance
 
 
