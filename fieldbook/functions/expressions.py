@@ -59,9 +59,12 @@ def parse_int_lenient(c: ColumnOrName, strict: bool = False) -> Column:
     """Text to int: surrounding spaces ignored, decimals cut toward zero, bad text NULL (or,
     with ``strict``, a job failure).
 
-    Goes through double so that '131.5' gives 131 rather than NULL.
+    Only plain decimal text counts, without exponents or type letters. Goes through double so
+    that '131.5' gives 131 rather than NULL.
     """
-    return _checked(_col(c), F.trim(_col(c)).try_cast("double").try_cast("int"), "integer", strict)
+    text = F.trim(_col(c))
+    plain = F.when(text.rlike(r"\A[+-]?(\d+\.?\d*|\.\d+)\z"), text)
+    return _checked(_col(c), plain.try_cast("double").try_cast("int"), "integer", strict)
 
 
 # ---------------------------------------------------------------- durations and ratios

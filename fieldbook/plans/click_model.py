@@ -37,7 +37,7 @@ def click_features(engaged: DataFrame) -> DataFrame:
     clicked = F.upper(F.trim("clicked")).isin(*CLICK_VALUES)
     cols = {
         "label": F.when(clicked, 1.0).otherwise(0.0),
-        "holdout": (F.abs(F.xxhash64("impression_id")) % HOLDOUT_BUCKETS) == 0,
+        "holdout": F.pmod(F.xxhash64("impression_id"), F.lit(HOLDOUT_BUCKETS)) == 0,
     }
     for c in NUMERIC:
         value = F.col(c).cast("double")

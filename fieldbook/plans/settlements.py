@@ -160,14 +160,14 @@ def repeat_audit(settlements: DataFrame) -> DataFrame:
         .groupBy("day", "settlement_id")
         .agg(
             F.count(F.lit(1)).alias("__rows"),
-            F.count_distinct("settlement_status").alias("__statuses"),
+            (F.min("settlement_status") != F.max("settlement_status")).alias("__conflict"),
         )
     )
     return per_id.groupBy("day").agg(
         F.sum("__rows").alias("row_count"),
         F.count(F.lit(1)).alias("settlement_ids"),
         F.count_if(F.col("__rows") > 1).alias("repeated_ids"),
-        F.count_if(F.col("__statuses") > 1).alias("conflicting_ids"),
+        F.count_if("__conflict").alias("conflicting_ids"),
     )
 
 
@@ -261,7 +261,7 @@ def publish_current_settlements(spark: SparkSession, base_dir: str) -> DataFrame
     ``settlements_current_<tag>``, where the tag names the input folder, so records of
     different sources are never merged into one table."""
     settlements, _merchants = load_settlements(spark, base_dir)
-    return merge_into_current(spark, settlements, f"settlements_current_{source_tag(base_dir)}")
+    return merge_into_current(spark, settlements, f"settlements_current_{source_tag(spark, base_dir)}")
 
 
 # ---------------------------------------------------------------- reference SQL

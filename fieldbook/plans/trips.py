@@ -96,14 +96,16 @@ def delay_quantiles(metrics: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def on_time_rank(metrics: DataFrame) -> DataFrame:
-    """Per partner over completed trips: trips, on-time trips (no delay) and the on-time
-    share, ranked by share descending (ties share a rank, gaps after)."""
+    """Per partner over completed trips: trips, on-time trips and the on-time share, ranked by
+    share descending (ties share a rank, gaps after). A trip is on time if its promised and
+    actual times are known and it has no delay."""
+    known = F.col("actual_ts").isNotNull() & F.col("promised_ts").isNotNull()
     per_partner = (
         completed(metrics)
         .groupBy("partner")
         .agg(
             F.count(F.lit(1)).alias("trip_count"),
-            F.count_if(F.col("delay_hours") == 0).alias("on_time_count"),
+            F.count_if(known & (F.col("delay_hours") == 0)).alias("on_time_count"),
         )
         .withColumn("on_time_share", F.col("on_time_count") / F.col("trip_count"))
     )
@@ -199,7 +201,8 @@ FROM ({TRIP_METRICS_SQL}) WHERE status = 'Completed' GROUP BY 1, 2
 """
 
 ON_TIME_RANK_SQL = f"""
-WITH p AS (SELECT partner, COUNT(*) AS trip_count, COUNT(*) FILTER (WHERE delay_hours = 0) AS on_time_count
+WITH p AS (SELECT partner, COUNT(*) AS trip_count, COUNT(*) FILTER (
+               WHERE delay_hours = 0 AND actual_ts IS NOT NULL AND promised_ts IS NOT NULL) AS on_time_count
            FROM ({TRIP_METRICS_SQL}) WHERE status = 'Completed' GROUP BY 1)
 SELECT *, on_time_count / trip_count AS on_time_share,
        CAST(RANK() OVER (ORDER BY on_time_count / trip_count DESC NULLS LAST) AS INT) AS on_time_rank

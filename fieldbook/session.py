@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
+from fieldbook.sources.files import qualified
+
 
 def build_session(
     master: str | None = None,
@@ -73,15 +74,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _join(warehouse_root(spark), "_checkpoints")
 
 
-def source_tag(path: str) -> str:
+def source_tag(spark: SparkSession, path: str) -> str:
     """A short stable tag for an input folder, so that state kept for one input is never
     mixed with state kept for another."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:10]
+    return hashlib.sha1(qualified(spark, path).encode("utf-8")).hexdigest()[:10]
 
 
 def stream_paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
     """(table folder, checkpoint folder) of a streaming job reading ``source_dir``."""
-    tag = source_tag(source_dir)
+    tag = source_tag(spark, source_dir)
     table = _join(warehouse_root(spark), f"{job}_{tag}")
     checkpoint = _join(checkpoint_root(spark), f"{job}_{tag}")
     return table, checkpoint

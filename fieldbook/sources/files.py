@@ -17,6 +17,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, the same from any working directory for any
+    path that isn't relative."""
+    fs, hpath = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create the empty file ``path``."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, False).close()
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.getFileStatus(hpath).isDirectory()

@@ -6,9 +6,10 @@ import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldbook.sources.files import path_exists, subfolders
+from fieldbook.sources.files import mark, path_exists, subfolders
 from fieldbook.sources.schemas import RAW_SCHEMAS
 
 
@@ -26,13 +27,22 @@ def read_table(
 ) -> DataFrame:
     """Read ``path`` with a declared schema, never by inference.
 
-    Parquet binds the schema by column name and prunes unread columns at the scan. CSV
-    binds it by position, expects a header row, and turns values that do not fit the
-    declared type into NULL instead of failing (PERMISSIVE mode).
+    Columns are bound by name: columns that the schema lacks are left out, and declared ones
+    that the file lacks are NULL. CSV needs a header row, the same in all files of a folder,
+    and turns values that do not fit the declared type into NULL instead of failing
+    (PERMISSIVE mode).
     """
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("mode", "PERMISSIVE")
+        header = spark.read.options(**options).option("header", "true").csv(path).columns
+        declared = {field.name: field for field in schema}
+        stored = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in header])
+        reader = spark.read.schema(stored).option("header", "true").option("mode", "PERMISSIVE")
+        rows = reader.options(**options).csv(path)
+        return rows.select([
+            F.col(f"`{field.name}`") if field.name in header else F.lit(None).cast(field.dataType).alias(field.name)
+            for field in schema
+        ])
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.format(fmt).load(path)
@@ -50,7 +60,7 @@ def _table_root(spark: SparkSession, name: str) -> str:
 def latest_version(spark: SparkSession, name: str) -> str | None:
     """Folder of the newest committed version of published table ``name``, if any."""
     for path in sorted(subfolders(spark, _table_root(spark, name), _VERSION_PREFIX), reverse=True):
-        if path_exists(spark, f"{path}/_SUCCESS"):
+        if any(path_exists(spark, f"{path}/{marker}") for marker in (_COMPLETE, "_SUCCESS")):
             return path
     return None
 
@@ -62,6 +72,8 @@ def read_published(spark: SparkSession, name: str, fmt: str = "parquet") -> Data
 
 
 _VERSION_PREFIX = "run-"
+#: Written last into each version; the writer's own success marker can be switched off.
+_COMPLETE = "_COMPLETE"
 
 
 def write_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
@@ -76,6 +88,7 @@ def write_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     path = f"{_table_root(spark, name)}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).save(path)
+    mark(spark, f"{path}/{_COMPLETE}")
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)

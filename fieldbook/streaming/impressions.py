@@ -121,10 +121,15 @@ def hourly_windows(impressions: DataFrame) -> DataFrame:
 
 def start_windows(
     spark: SparkSession, base_dir: str, table_path: str | None = None, checkpoint: str | None = None,
-    available_now: bool = True, max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Emit each closed window once into an append-only Parquet table."""
+    """Emit each closed window once into an append-only Parquet table.
+
+    The watermark moves between micro-batches, and rows behind it are dropped. Taking all
+    pending files in one micro-batch, which is the default, counts every row of a backlog
+    however many files it has.
+    """
     use_utc(spark)
     default_table, default_checkpoint = stream_paths(spark, WINDOW_JOB, base_dir)
     windows = hourly_windows(read_raw_stream(spark, base_dir, "impressions", max_files_per_trigger))

@@ -44,9 +44,9 @@ def test_parse_date_rejects_other_layouts(spark):
 
 
 def test_parse_int_lenient(spark):
-    df = one_col(spark, ["131", " 131 ", "131.5", "-7.9", "", "err", "--", None, "1e3"])
+    df = one_col(spark, ["131", " 131 ", "131.5", "-7.9", "", "err", "--", None, "1e3", "120d", "0x1p3", "\t7", "+8."])
     got = [r[0] for r in df.select(parse_int_lenient("x")).collect()]
-    assert got == [131, 131, 131, -7, None, None, None, None, 1000]
+    assert got == [131, 131, 131, -7, None, None, None, None, None, None, None, None, 8]
 
 
 def test_elapsed_seconds_cuts_each_end_to_whole_seconds(spark):

@@ -124,3 +124,33 @@ def test_checkpoint_and_stream_folders_come_from_the_session(spark):
     assert cp_a.startswith(root) and cp_a != cp_b and table_a != table_b
     cut = cut_lineage(spark.range(10).withColumn("sq", F.col("id") * F.col("id")))
     assert cut.count() == 10 and "ExistingRDD" in cut._jdf.queryExecution().executedPlan().toString()
+
+
+def test_csv_columns_are_bound_by_name(spark, scratch_dir):
+    from fieldbook.sources import read_table
+
+    path = write_csv(scratch_dir, "swapped.csv", "extra,email,merchant_id", ["x,a@b.c,M1"])
+    row = read_table(spark, path, MERCHANTS, "csv").first()
+    assert (row.merchant_id, row.email, row.merchant_name) == ("M1", "a@b.c", None)
+
+
+def test_versions_are_found_without_success_markers(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        for name in ("s1", "s2"):
+            rows = spark.createDataFrame([(name, "m", "2024-01-01 00:00:00", 1.0, 0.0, "SUCCESS")], SETTLEMENTS)
+            typed = rows.withColumn("settlement_ts", rows["settlement_ts"].cast("timestamp"))
+            merged = settlements.merge_into_current(spark, typed, "without_markers")
+        assert sorted(row.settlement_id for row in merged.collect()) == ["s1", "s2"]
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_source_tags_do_not_depend_on_the_working_directory(spark, scratch_dir, monkeypatch):
+    from fieldbook.session import source_tag
+
+    address = f"file://{scratch_dir}"
+    tag = source_tag(spark, address)
+    monkeypatch.chdir("/")
+    assert source_tag(spark, address) == tag == source_tag(spark, scratch_dir)
