@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.llm.bpe import rank_encoder, tokenizer_file
 from fieldbook.llm.corpus import read_corpus
+from fieldbook.session import cut_lineage
 
 BLOCK = 1024
 
@@ -40,7 +41,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     The sums run over blocks of ``BLOCK`` lengths: within each block in parallel, and over
     one total per block.
     """
-    per_length = (
+    # used twice below, and counting may mean encoding every text
+    per_length = cut_lineage(
         lengths.select(F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"))
         .groupBy("n_tokens")
         .agg(F.count("*").alias("docs"))
