@@ -3,10 +3,10 @@ scales past one task.
 
 ``Window.orderBy(...)`` with no partition puts every row in a single task, and
 ``Window.partitionBy(k)`` puts each group in one task, which fails for a few huge groups.
-``rank_by_value`` avoids both: it condenses rows to distinct values, cuts the value range
-into buckets at approximate quantiles, ranks the values inside each (group, bucket) in
-parallel, adds the count of rows or values in earlier buckets, and joins the ranks back to
-the rows. Equal values always share a bucket, so ties are exact.
+``rank_by_value`` avoids both: it condenses rows to distinct values, range-partitions those
+by group and value, ranks them inside each partition, adds the count of rows or values in
+earlier partitions, and joins the ranks back to the rows. Equal values always share a
+partition, so ties are exact.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from fieldbook.session import cut_lineage
 
 _VALUE = "__rank_value"
 _BUCKET = "__rank_bucket"
-_CUTS = "__rank_cuts"
 _COUNT = "__rank_count"
 _OFFSET = "__rank_offset"
 
@@ -59,50 +58,6 @@ def latest_per_key(
     return top_n_per_group(df, keys, order, 1, helper)
 
 
-MAX_GLOBAL_BUCKETS = 512
-
-
-def _default_buckets(df: DataFrame) -> int:
-    """One bucket per shuffle partition, between 2 and 512.
-
-    The bucket expression is a balanced CASE tree over the cut points; past a few hundred
-    cuts it outgrows generated code, while more buckets add no parallelism a single rank
-    needs. The count only spreads work; the ranks are exact for any count.
-    """
-    try:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        partitions = 200
-    return min(MAX_GLOBAL_BUCKETS, max(2, partitions))
-
-
-def _bisect_expr(v: Column, cuts: list[float], lo: int, hi: int, right: bool) -> Column:
-    """A balanced CASE tree computing bisect_right (or bisect_left) of v in sorted cuts."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    cond = (v >= F.lit(cuts[mid])) if right else (v > F.lit(cuts[mid]))
-    return F.when(cond, _bisect_expr(v, cuts, mid + 1, hi, right)).otherwise(
-        _bisect_expr(v, cuts, lo, mid, right)
-    )
-
-
-def _literal_bucket(v: Column, cuts: list[float], descending: bool) -> Column:
-    """Bucket of v: 0 holds the values ranked first. NaN counts as the largest number."""
-    m = len(cuts)
-    if descending:
-        # number of cuts strictly greater than v
-        return F.lit(m) - _bisect_expr(v, cuts, 0, m, right=True)
-    # number of cuts strictly smaller than v
-    return _bisect_expr(v, cuts, 0, m, right=False)
-
-
-def _array_bucket(v: Column, cuts: Column, descending: bool) -> Column:
-    """As ``_literal_bucket`` with a per-group array of cut points."""
-    before = F.filter(cuts, (lambda c: c > v) if descending else (lambda c: c < v))
-    return F.coalesce(F.size(before), F.lit(0))
-
-
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = right.select(
         *[F.col(k).alias(f"__r_{k}") for k in keys],
@@ -121,7 +76,6 @@ def rank_by_value(
     descending: bool = True,
     dense: bool = False,
     buckets: int | None = None,
-    relative_error: float = 0.001,
     materialize: bool = False,
 ) -> DataFrame:
     """Add int column ``output``: the rank (``dense=False``, gaps after ties) or dense rank of
@@ -134,58 +88,36 @@ def rank_by_value(
 
     1. rows are counted per distinct (group, value) - a partial aggregation, so a value
        held by a third of all rows is condensed on every map task;
-    2. cut points at ``buckets`` approximate quantiles of the distinct values - one small
-       collect of at most ``buckets`` numbers without groups, or a ``percentile_approx``
-       array per group; a value's bucket is the number of cut points ranked before it, and
-       NULL gets a bucket after all others;
-    3. per (group, bucket): rows (rank) or values (dense rank), turned into offsets by a
-       running sum over buckets - a table of at most groups x (buckets + 2) rows;
-    4. values are ranked inside each (group, bucket) in parallel, plus the offset;
+    2. these are range-partitioned by group and value into ``buckets`` partitions (default:
+       the session's shuffle partitions) and checkpointed with their partition number;
+    3. per (group, partition): rows (rank) or values (dense rank), turned into offsets by a
+       running sum over partitions. Ranges are contiguous, so this table has at most one row
+       per group and one more per partition;
+    4. values are ranked inside each (group, partition) in parallel, plus the offset;
     5. the value ranks are joined back to the rows on (group, value). In that join a hot
        value has one row on the rank side, the case adaptive execution splits.
 
     ``materialize`` checkpoints the input first; use it when ``df`` ends in a shuffle (an
-    aggregate), so that the cut points and the ranking read it instead of recomputing it.
+    aggregate), so that it isn't computed again for the join. For a plain scan reading the
+    needed columns twice costs less than writing all of them.
     """
     parts = list(partition_by)
     v = F.col(_VALUE)
+    order = v.desc_nulls_last() if descending else v.asc_nulls_last()
     base = df.withColumn(_VALUE, F.col(value) if isinstance(value, str) else value)
     if materialize:
         base = cut_lineage(base)
     values = base.groupBy(*parts, _VALUE).agg(F.count(F.lit(1)).alias(_COUNT))
-    finite = values.filter(v.isNotNull() & ~F.isnan(v))
-
-    if not parts:
-        k = buckets or _default_buckets(df)
-        probs = [i / k for i in range(1, k)]
-        cuts = sorted(set(finite.approxQuantile(_VALUE, probs, relative_error)))
-        null_bucket = len(cuts) + 1
-        bucketed = values.withColumn(
-            _BUCKET,
-            F.when(v.isNull(), F.lit(null_bucket)).otherwise(_literal_bucket(v, cuts, descending)),
-        )
-    else:
-        k = buckets or 16
-        probs = [i / k for i in range(1, k)]
-        accuracy = max(10000, int(1 / relative_error))
-        cut_table = finite.groupBy(*parts).agg(F.percentile_approx(_VALUE, probs, accuracy).alias(_CUTS))
-        null_bucket = k + 1
-        bucketed = _null_safe_join(values, cut_table, parts, "left")
-        bucketed = bucketed.withColumn(
-            _BUCKET,
-            F.when(v.isNull(), F.lit(null_bucket)).otherwise(_array_bucket(v, F.col(_CUTS), descending)),
-        ).drop(_CUTS)
+    ranges = [*(F.col(part).asc() for part in parts), order]
+    values = values.repartitionByRange(*([buckets] if buckets else []), *ranges)
+    bucketed = cut_lineage(values.withColumn(_BUCKET, F.spark_partition_id()))
 
     keys = [*parts, _BUCKET]
     sizes = bucketed.groupBy(*keys).agg((F.count(F.lit(1)) if dense else F.sum(_COUNT)).alias("__rank_size"))
     running = Window.partitionBy(*parts).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*keys, F.coalesce(F.sum("__rank_size").over(running), F.lit(0)).alias(_OFFSET))
-    if not parts:
-        # at most len(cuts) + 2 rows: a proven bound, so broadcasting it is safe
-        offsets = F.broadcast(offsets)
     with_offsets = _null_safe_join(bucketed, offsets, keys, "inner")
 
-    order = v.desc_nulls_last() if descending else v.asc_nulls_last()
     within = Window.partitionBy(*keys).orderBy(order)
     if dense:
         local = F.row_number().over(within)

@@ -133,3 +133,16 @@ def test_rank_with_one_value_holding_a_third_of_rows(spark, dense):
     got = {r["id"]: r["rk"] for r in rank_by_value(df, "v", "rk", dense=dense, buckets=6).collect()}
     want = dict(zip([r[0] for r in rows], brute_rank([r[2] for r in rows], dense)))
     assert got == want
+
+
+def test_grouped_rank_with_a_dominant_group_reads_its_input_once_more(spark, scratch_dir):
+    rng = random.Random(9)
+    groups = ["big"] * 30 + ["small", None]
+    rows = [(i, rng.choice(groups), float(rng.randint(0, 400))) for i in range(3000)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/rows")
+    df = spark.read.parquet(f"{scratch_dir}/rows")
+    ranked = rank_by_value(df, "v", "rk", partition_by=["g"], dense=True, buckets=16)
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1
+    want = df.withColumn("rk", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())))
+    assert sorted(map(tuple, ranked.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
