@@ -9,21 +9,21 @@ from pyspark.sql import functions as F
 from fieldbook.functions import band, guarded_ratio, utc_day
 from fieldbook.operators import attach_dimension, top_n
 from fieldbook.session import use_utc
-from fieldbook.sources import read_raw, write_table
+from fieldbook.sources import RawTables, read_raw, write_table
 
 DELIVERED = "DELIVERED"
 CLICKED = "Y"
 ENGAGEMENT_BANDS = ((80.0, "High"), (40.0, "Medium"))
 
 
-def load_impressions(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+def load_impressions(spark: SparkSession, tables: RawTables, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """Impressions read with their declared schema (UTC microsecond timestamps, doubles)."""
     use_utc(spark)
-    return read_raw(spark, base_dir, "impressions", fmt)
+    return read_raw(spark, tables, "impressions", fmt, strict)
 
 
-def load_campaigns(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
-    return read_raw(spark, base_dir, "campaigns", fmt)
+def load_campaigns(spark: SparkSession, tables: RawTables, fmt: str = "parquet", strict: bool = False) -> DataFrame:
+    return read_raw(spark, tables, "campaigns", fmt, strict)
 
 
 def engagement(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:

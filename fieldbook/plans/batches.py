@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldbook.functions import parse_date
-from fieldbook.sources import read_table, write_table
+from fieldbook.sources import csv_mode, read_table, write_table
 
 REQUIRED = ("batch_id", "product_name", "manufacture_date", "expiry_date", "potency_pct")
 RELEASED = "RELEASED"
@@ -31,10 +31,16 @@ BATCH_SCHEMA = T.StructType(
 )
 
 
-def load_batches(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Read a batch file with a declared schema; both dates parsed from yyyy-MM-dd."""
-    raw = read_table(spark, path, BATCH_SCHEMA, fmt)
-    return raw.withColumns({c: parse_date(c) for c in ("manufacture_date", "expiry_date")})
+def type_batches(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Parse both dates from yyyy-MM-dd; other text gives NULL."""
+    return raw.withColumns({c: parse_date(c, strict=strict) for c in ("manufacture_date", "expiry_date")})
+
+
+def load_batches(
+    spark: SparkSession, path: str, fmt: str = "csv", schema: T.StructType = BATCH_SCHEMA, strict: bool = False
+) -> DataFrame:
+    """Typed batches of a file."""
+    return type_batches(read_table(spark, path, schema, fmt, **csv_mode(fmt, strict)), strict)
 
 
 def drop_incomplete(batches: DataFrame) -> DataFrame:

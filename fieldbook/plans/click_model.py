@@ -8,6 +8,8 @@ cluster like any other aggregation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from fieldbook.plans.ads import DELIVERED, engagement, load_campaigns, load_impressions
+from fieldbook.session import cut_lineage, warehouse_root
+from fieldbook.sources import write_table
 
 NUMERIC = ["watch_pct", "watched_seconds", "ad_length_seconds", "spend_amount"]
 CATEGORICAL = ["campaign_id", "channel"]
@@ -44,7 +48,7 @@ def click_features(engaged: DataFrame) -> DataFrame:
         bad = value.isNull() | F.isnan(value)
         cols[f"{c}_missing"] = bad.cast("double")
         cols[f"{c}_value"] = F.when(bad, 0.0).otherwise(value)
-    return delivered.withColumns(cols)
+    return delivered.select("impression_id", *CATEGORICAL, *(column.alias(name) for name, column in cols.items()))
 
 
 def click_pipeline(reg_param: float = 0.01, max_iter: int = 20) -> Pipeline:
@@ -97,5 +101,15 @@ def click_probabilities(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
-    features = click_features(engagement(load_impressions(spark, base_dir), load_campaigns(spark, base_dir)))
-    return evaluate(train(features), features)
+    """Fit and save a model, publish the held-out impressions with their click probabilities as
+    ``click_probabilities``, and return the held-out quality with the model's path.
+
+    ``PipelineModel.load`` reads the model back.
+    """
+    engaged = engagement(load_impressions(spark, base_dir), load_campaigns(spark, base_dir))
+    features = cut_lineage(click_features(engaged))
+    model = train(features)
+    path = f"{warehouse_root(spark).rstrip('/')}/click_model/run-{uuid.uuid4().hex}"
+    model.save(path)
+    write_table(click_probabilities(model, features), "click_probabilities")
+    return evaluate(model, features).withColumn("model_path", F.lit(path))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fieldbook.functions import elapsed_seconds, negative_to_zero, parse_timestamp
 from fieldbook.operators import best_row
 from fieldbook.session import use_utc
-from fieldbook.sources import read_raw, write_table
+from fieldbook.sources import RawTables, read_raw, write_table
 
 DELAY_THRESHOLD_HOURS = 2.0
 ORDER_COLUMNS = ["order_id", "partner", "expected_delivery", "actual_delivery", "delay_reason"]
@@ -30,9 +30,9 @@ def orders_from_trips(trips_raw: DataFrame) -> DataFrame:
     )
 
 
-def load_orders(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+def load_orders(spark: SparkSession, tables: RawTables, fmt: str = "parquet") -> DataFrame:
     use_utc(spark)
-    return orders_from_trips(read_raw(spark, base_dir, "trips", fmt))
+    return orders_from_trips(read_raw(spark, tables, "trips", fmt))
 
 
 def _hours_between(later: str, earlier: str) -> Column:

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 from fieldbook.functions import contains_at_sign, parse_date, strict_email, trim_spaces
 from fieldbook.operators import best_row, latest_per_key, single_row
 from fieldbook.session import use_utc
-from fieldbook.sources import read_raw, write_table
+from fieldbook.sources import RawTables, read_raw, write_table
 
 REVIEW_STATUSES = ("PENDING", "REVIEW")
 REVIEW_MIN_SCORE = 40
 REVIEW_MAX_SCORE = 80
 
 
-def load_profiles(spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
+def load_profiles(spark: SparkSession, tables: RawTables, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """Merchant profiles read with their declared schema; ``onboarding_date`` parsed from
     yyyy-MM-dd text, with impossible dates and other layouts giving NULL (``strict``: failing)."""
     use_utc(spark)
-    raw = read_raw(spark, base_dir, "merchants", fmt)
+    raw = read_raw(spark, tables, "merchants", fmt, strict)
     return raw.withColumn("onboarding_date", parse_date("onboarding_date", strict=strict))
 
 

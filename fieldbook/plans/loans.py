@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from fieldbook.functions import parse_date
 from fieldbook.operators import best_row, top_n_per_group
 from fieldbook.session import use_utc
-from fieldbook.sources import read_raw, write_table
+from fieldbook.sources import RawTables, read_raw, write_table
 
 CIRCULATION_COLUMNS = ["book_id", "member_id", "borrow_date", "return_date", "category"]
 
 
-def load_loans(spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
+def load_loans(spark: SparkSession, tables: RawTables, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """The five circulation columns, both dates parsed from yyyy-MM-dd (other text NULL)."""
     use_utc(spark)
-    raw = read_raw(spark, base_dir, "loans", fmt)
+    raw = read_raw(spark, tables, "loans", fmt, strict)
     return raw.select(
         "book_id", "member_id",
         parse_date("borrow_date", strict=strict).alias("borrow_date"),

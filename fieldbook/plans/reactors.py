@@ -15,7 +15,7 @@ from fieldbook.functions import (
 )
 from fieldbook.operators import attach_dimension, rank_by_value
 from fieldbook.session import use_utc
-from fieldbook.sources import read_raw, write_table
+from fieldbook.sources import RawTables, read_raw, write_table
 
 COMPLETED = "COMPLETED"
 
@@ -28,11 +28,11 @@ def type_runs(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def load_runs(
-    spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False
+    spark: SparkSession, tables: RawTables, fmt: str = "parquet", strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(typed runs, reactors), both read with declared schemas."""
     use_utc(spark)
-    return type_runs(read_raw(spark, base_dir, "runs", fmt), strict), read_raw(spark, base_dir, "reactors", fmt)
+    return type_runs(read_raw(spark, tables, "runs", fmt, strict), strict), read_raw(spark, tables, "reactors", fmt, strict)
 
 
 def run_metrics(runs: DataFrame) -> DataFrame:
@@ -86,14 +86,10 @@ def monthly_output(metrics: DataFrame) -> DataFrame:
     )
 
 
-REPORT_COLUMNS = [
-    "run_id", "reactor_id", "process_type", "start_ts", "end_ts", "input_mass", "output_mass",
-    "run_status", "duration_minutes", "yield_pct", "reactor_name", "facility", "reactor_label",
-]
-
-
 def run_report(runs: DataFrame, reactors: DataFrame) -> DataFrame:
-    return attach_reactors(run_metrics(runs), reactors).select(*REPORT_COLUMNS)
+    """Runs with their metrics and reactor metadata; other columns of ``runs`` are kept."""
+    metrics = run_metrics(runs)
+    return attach_reactors(metrics, reactors).select(*metrics.columns, "reactor_name", "facility", "reactor_label")
 
 
 # ---------------------------------------------------------------- jobs

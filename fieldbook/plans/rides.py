@@ -8,20 +8,17 @@ from pyspark.sql import functions as F
 
 from fieldbook.operators import flag_members, rank_by_value, top_n
 from fieldbook.session import use_utc
-from fieldbook.sources import read_raw, write_table
+from fieldbook.sources import RawTables, read_raw, write_table
 
 LOYAL_MIN_RIDES = 12
 LOYAL_RATE = 0.10
 STANDARD_RATE = 0.07
-RIDE_COLUMNS = [
-    "ride_id", "customer_id", "driver_id", "requested_at", "source", "destination", "distance", "earnings",
-]
 
 
-def load_rides(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+def load_rides(spark: SparkSession, tables: RawTables, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """Rides as they are, read with the declared schema."""
     use_utc(spark)
-    return read_raw(spark, base_dir, "rides", fmt)
+    return read_raw(spark, tables, "rides", fmt, strict)
 
 
 def loyal_customers(rides: DataFrame, n: int = LOYAL_MIN_RIDES) -> DataFrame:
@@ -34,7 +31,7 @@ def apply_discounts(rides: DataFrame, loyal: DataFrame) -> DataFrame:
     """Flag rides of loyal customers (true, else NULL) and attach the discount rate."""
     flagged = flag_members(rides, loyal, "customer_id", "is_loyal")
     rate = F.when(F.col("is_loyal"), F.lit(LOYAL_RATE)).otherwise(F.lit(STANDARD_RATE))
-    return flagged.select(*RIDE_COLUMNS, "is_loyal", rate.alias("discount"))
+    return flagged.select(*rides.columns, "is_loyal", rate.alias("discount"))
 
 
 def longest_rides(rides: DataFrame, n: int = 3) -> DataFrame:

@@ -17,11 +17,8 @@ from fieldbook.functions import (
 from fieldbook.operators import attach_dimension, rank_by_value, unmatched_rows
 from fieldbook.plans import kyc
 from fieldbook.session import source_tag, use_utc
-from fieldbook.sources import read_published, read_raw, write_table
+from fieldbook.sources import RawTables, latest_version, read_raw, write_table
 
-SETTLEMENT_COLUMNS = [
-    "settlement_id", "merchant_id", "settlement_ts", "gross_amount", "fee_amount", "settlement_status",
-]
 SUCCESS = "SUCCESS"
 
 
@@ -34,12 +31,12 @@ def type_settlements(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def load_settlements(
-    spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False
+    spark: SparkSession, tables: RawTables, fmt: str = "parquet", strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(typed settlements, typed merchant profiles), both read with declared schemas."""
     use_utc(spark)
-    settlements = type_settlements(read_raw(spark, base_dir, "settlements", fmt), strict)
-    return settlements, kyc.load_profiles(spark, base_dir, fmt, strict)
+    settlements = type_settlements(read_raw(spark, tables, "settlements", fmt, strict), strict)
+    return settlements, kyc.load_profiles(spark, tables, fmt, strict)
 
 
 def enrich(settlements: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -50,7 +47,7 @@ def enrich(settlements: DataFrame, merchants: DataFrame) -> DataFrame:
         ["merchant_name", "city", "risk_score"], defaults={"city": "Unknown"},
     )
     return joined.select(
-        *SETTLEMENT_COLUMNS, "merchant_name", "city", "risk_score",
+        *settlements.columns, "merchant_name", "city", "risk_score",
         F.concat_ws(" - ", "merchant_name", "city").alias("merchant_label"),
         (F.col("gross_amount") - F.col("fee_amount")).alias("net_amount"),
     )
@@ -247,13 +244,13 @@ def merge_into_current(spark: SparkSession, incoming: DataFrame, table: str = "s
     one current row per settlement_id over the previous version's rows and the new records.
 
     Merging the same records again changes nothing. The previous version is read from its
-    own folder, so the merge never reads the files it writes.
+    own folder, so the merge never reads the files it writes. If another merge publishes
+    first, this one fails rather than lose its records.
     """
-    merged_input = incoming
-    previous = read_published(spark, table)
+    merged_input, previous = incoming, latest_version(spark, table)
     if previous is not None:
-        merged_input = previous.select(*incoming.columns).unionByName(incoming)
-    return write_table(current_settlements(merged_input), table)
+        merged_input = spark.read.parquet(previous).select(*incoming.columns).unionByName(incoming)
+    return write_table(current_settlements(merged_input), table, replaces=previous)
 
 
 def publish_current_settlements(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from fieldbook.functions import first_instant_of_month, parse_date
 from fieldbook.operators import best_row, single_row
 from fieldbook.session import use_utc
-from fieldbook.sources import read_raw, write_table
+from fieldbook.sources import RawTables, read_raw, write_table
 
 
-def load_swaps(spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
+def load_swaps(spark: SparkSession, tables: RawTables, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """Raw swaps with ``swap_date`` parsed from yyyy-MM-dd text (other text gives NULL)."""
     use_utc(spark)
-    return read_raw(spark, base_dir, "swaps", fmt).withColumn("swap_date", parse_date("swap_date", strict=strict))
+    return read_raw(spark, tables, "swaps", fmt, strict).withColumn("swap_date", parse_date("swap_date", strict=strict))
 
 
 def add_swap_month(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from fieldbook.functions import first_instant_of_month, parse_date
 from fieldbook.operators import top_n
-from fieldbook.sources import read_table, write_table
+from fieldbook.sources import csv_mode, read_table, write_table
 
 PUBLISHED = "Published"
 DEFAULT_GENRE = "Uncategorized"
@@ -29,9 +29,16 @@ TRACK_SCHEMA = T.StructType(
 )
 
 
-def load_tracks(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Read a track file with a declared schema; ``release_date`` parsed from yyyy-MM-dd."""
-    return read_table(spark, path, TRACK_SCHEMA, fmt).withColumn("release_date", parse_date("release_date"))
+def type_tracks(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Parse ``release_date`` from yyyy-MM-dd; other text gives NULL."""
+    return raw.withColumn("release_date", parse_date("release_date", strict=strict))
+
+
+def load_tracks(
+    spark: SparkSession, path: str, fmt: str = "csv", schema: T.StructType = TRACK_SCHEMA, strict: bool = False
+) -> DataFrame:
+    """Typed tracks of a file."""
+    return type_tracks(read_table(spark, path, schema, fmt, **csv_mode(fmt, strict)), strict)
 
 
 def fill_missing_genre(tracks: DataFrame) -> DataFrame:

@@ -22,9 +22,12 @@ CASE_SCHEMA = T.StructType(
 )
 
 
-def load_cases(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
-    """Read a case file with the declared all-text schema."""
-    return read_table(spark, path, CASE_SCHEMA, fmt)
+def load_cases(
+    spark: SparkSession, path: str, fmt: str = "csv", schema: T.StructType = CASE_SCHEMA, strict: bool = False
+) -> DataFrame:
+    """Cases of a file, both times parsed from 'yyyy-MM-dd HH:mm:ss'; other text gives NULL."""
+    times = {c: parse_timestamp(c, strict=strict) for c in ("arrival_time", "doctor_start_time")}
+    return read_table(spark, path, schema, fmt).withColumns(times)
 
 
 def _time(df: DataFrame, name: str) -> Column:

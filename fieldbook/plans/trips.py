@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldbook.functions import elapsed_seconds, first_day_of_month, parse_timestamp, positive_or_zero
 from fieldbook.operators import best_row, rank_by_value, single_row
 from fieldbook.session import use_utc
-from fieldbook.sources import read_raw, write_table
+from fieldbook.sources import RawTables, read_raw, write_table
 
 COMPLETED = "Completed"
 DELAY_THRESHOLD_HOURS = 1.0
@@ -21,9 +21,9 @@ def type_trips(raw: DataFrame, strict: bool = False) -> DataFrame:
     return raw.withColumns({c: parse_timestamp(c, strict=strict) for c in ("dispatch_ts", "promised_ts", "actual_ts")})
 
 
-def load_trips(spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
+def load_trips(spark: SparkSession, tables: RawTables, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     use_utc(spark)
-    return type_trips(read_raw(spark, base_dir, "trips", fmt), strict)
+    return type_trips(read_raw(spark, tables, "trips", fmt, strict), strict)
 
 
 def trip_metrics(trips: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldbook.functions import parse_int_lenient, parse_timestamp, utc_day
 from fieldbook.operators import latest_per_key
 from fieldbook.session import use_utc
-from fieldbook.sources import read_raw, write_table
+from fieldbook.sources import RawTables, read_raw, write_table
 
 OBSERVATION_COLUMNS = [
     "observation_id", "patient_id", "reading_ts", "systolic", "heart_rate", "device_status",
@@ -30,12 +30,12 @@ def type_observations(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def load_observations(
-    spark: SparkSession, base_dir: str, fmt: str = "parquet", strict: bool = False
+    spark: SparkSession, tables: RawTables, fmt: str = "parquet", strict: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """(typed observations, patients), both read with declared schemas."""
     use_utc(spark)
-    observations = type_observations(read_raw(spark, base_dir, "observations", fmt), strict)
-    return observations, read_raw(spark, base_dir, "patients", fmt)
+    observations = type_observations(read_raw(spark, tables, "observations", fmt, strict), strict)
+    return observations, read_raw(spark, tables, "patients", fmt, strict)
 
 
 def alert_level(systolic: Column, heart_rate: Column) -> Column:

@@ -1,6 +1,27 @@
 """Sources and sinks: declared raw schemas, typed readers and table writers."""
 
 from fieldbook.sources.schemas import RAW_SCHEMAS
-from fieldbook.sources.tables import latest_version, raw_path, read_published, read_raw, read_table, write_table
+from fieldbook.sources.tables import (
+    RawFile,
+    RawTables,
+    csv_mode,
+    latest_version,
+    raw_path,
+    read_published,
+    read_raw,
+    read_table,
+    write_table,
+)
 
-__all__ = ["RAW_SCHEMAS", "latest_version", "raw_path", "read_published", "read_raw", "read_table", "write_table"]
+__all__ = [
+    "RAW_SCHEMAS",
+    "RawFile",
+    "RawTables",
+    "csv_mode",
+    "latest_version",
+    "raw_path",
+    "read_published",
+    "read_raw",
+    "read_table",
+    "write_table",
+]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,18 @@ from fieldbook.sources.files import mark, path_exists, subfolders
 from fieldbook.sources.schemas import RAW_SCHEMAS
 
 
+@dataclass(frozen=True)
+class RawFile:
+    """A raw table at a path of its own, with its schema if that isn't the declared one."""
+
+    path: str
+    schema: T.StructType | None = None
+
+
+#: The folder that holds all raw tables, or the file of each table by name.
+RawTables = str | Mapping[str, RawFile]
+
+
 def raw_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     """Location of raw table ``name`` inside ``base_dir`` (one file or folder per table)."""
     return f"{base_dir.rstrip('/')}/{name}.{fmt}"
@@ -48,9 +62,20 @@ def read_table(
     return reader.format(fmt).load(path)
 
 
-def read_raw(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw table ``name`` from ``base_dir`` with its declared schema."""
-    return read_table(spark, raw_path(base_dir, name, fmt), RAW_SCHEMAS[name], fmt)
+def csv_mode(fmt: str, strict: bool) -> dict[str, str]:
+    """Read options under which CSV values that don't fit their type fail the job."""
+    return {"mode": "FAILFAST"} if strict and fmt == "csv" else {}
+
+
+def read_raw(
+    spark: SparkSession, tables: RawTables, name: str, fmt: str = "parquet", strict: bool = False
+) -> DataFrame:
+    """Read raw table ``name`` with its declared schema or that of its ``RawFile``.
+
+    With ``strict``, CSV text in a column of numbers that isn't one fails the job.
+    """
+    file = RawFile(raw_path(tables, name, fmt)) if isinstance(tables, str) else tables[name]
+    return read_table(spark, file.path, file.schema or RAW_SCHEMAS[name], fmt, **csv_mode(fmt, strict))
 
 
 def _table_root(spark: SparkSession, name: str) -> str:
@@ -60,7 +85,7 @@ def _table_root(spark: SparkSession, name: str) -> str:
 def latest_version(spark: SparkSession, name: str) -> str | None:
     """Folder of the newest committed version of published table ``name``, if any."""
     for path in sorted(subfolders(spark, _table_root(spark, name), _VERSION_PREFIX), reverse=True):
-        if any(path_exists(spark, f"{path}/{marker}") for marker in (_COMPLETE, "_SUCCESS")):
+        if path_exists(spark, f"{path}/{_COMPLETE}"):
             return path
     return None
 
@@ -76,18 +101,29 @@ _VERSION_PREFIX = "run-"
 _COMPLETE = "_COMPLETE"
 
 
-def write_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+#: For ``write_table``: replace whatever version is there.
+ANY_VERSION = "any"
+
+
+def write_table(
+    df: DataFrame, name: str, fmt: str = "parquet", replaces: str | None = ANY_VERSION
+) -> DataFrame:
     """Publish ``df`` as table ``name`` in the session's warehouse and return it.
 
     Every run writes a new version folder, ``<warehouse>/<name>/run-<time>-<id>``, and
     points the catalog name at it, so a rerun replaces what the table shows instead of
     appending to it, a failed run leaves the previous version in place, and no earlier
     file is ever deleted. ``read_published`` finds the newest version from any session.
+
+    A job that builds on the table's ``latest_version`` passes it as ``replaces`` (None if there
+    was none). If another run has published meanwhile, the write fails and changes nothing.
     """
     spark = df.sparkSession
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     path = f"{_table_root(spark, name)}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
     df.write.format(fmt).save(path)
+    if replaces != ANY_VERSION and latest_version(spark, name) != replaces:
+        raise RuntimeError(f"table {name} has changed since this run read it; run the job again")
     mark(spark, f"{path}/{_COMPLETE}")
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")

@@ -1,8 +1,10 @@
 """The click model on made-up impressions whose clicks follow watch percentage: it must find
 the signal on held-out rows, and the split keeps copies of an impression together."""
 
+import os
 import random
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,3 +47,19 @@ def test_model_finds_signal_on_held_out_rows(spark):
     scored = click_model.click_probabilities(model, features)
     assert scored.count() == metrics["test_rows"]
     assert scored.filter((F.col("click_probability") < 0) | (F.col("click_probability") > 1)).count() == 0
+
+
+def test_job_saves_a_model_that_scores_as_published(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    quality = click_model.train_and_evaluate(spark, base).first()
+    published = spark.table("click_probabilities")
+    assert published.count() == quality["test_rows"]
+    features = click_model.click_features(
+        click_model.engagement(click_model.load_impressions(spark, base), click_model.load_campaigns(spark, base))
+    )
+    again = click_model.click_probabilities(PipelineModel.load(quality["model_path"]), features)
+
+    def chances(rows):
+        return sorted((r["impression_id"], round(r["click_probability"], 9)) for r in rows.collect())
+
+    assert chances(again) == chances(published)

@@ -3,7 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldbook.plans import batches, irrigation, kyc, settlements, tracks, triage, vitals
 from fieldbook.sources import read_raw, write_table
@@ -86,8 +88,6 @@ def test_rerun_replaces_table_without_deleting_versions(spark):
 
 
 def test_strict_loaders_fail_on_bad_text(spark, scratch_dir):
-    import pytest
-
     from fieldbook.plans import loans, swaps
 
     # made-up raw files for the test, each with one malformed value
@@ -154,3 +154,38 @@ def test_source_tags_do_not_depend_on_the_working_directory(spark, scratch_dir,
     tag = source_tag(spark, address)
     monkeypatch.chdir("/")
     assert source_tag(spark, address) == tag == source_tag(spark, scratch_dir)
+
+
+def test_loaders_take_a_file_and_schema_per_table(spark, scratch_dir):
+    from fieldbook.sources import RawFile
+
+    # made-up settlements with the columns in another order and one column more
+    path = write_csv(scratch_dir, "today.csv", "channel,merchant_id,gross_amount,fee_amount,settlement_id,settlement_ts",
+                     ["pos,M1,10.0,1.0,S1,2024-05-01 10:00:00"])
+    profiles = write_csv(scratch_dir, "profiles.csv", "merchant_id,merchant_name", ["M1,Alpha"])
+    schema = T.StructType([*SETTLEMENTS.fields, T.StructField("channel", T.StringType())])
+    tables = {"settlements": RawFile(path, schema), "merchants": RawFile(profiles)}
+    row = settlements.enrich(*settlements.load_settlements(spark, tables, fmt="csv")).first()
+    assert (row.settlement_id, row.channel, row.net_amount) == ("S1", "pos", 9.0)
+    assert (row.settlement_status, row.merchant_label) == (None, "Alpha - Unknown")
+
+
+def test_strict_loaders_fail_on_bad_numbers(spark, scratch_dir):
+    # made-up settlement whose amount is malformed on purpose
+    write_csv(scratch_dir, "settlements.csv", ",".join(SETTLEMENTS.fieldNames()),
+              ["S1,M1,2024-05-01 10:00:00,oops,0.5,SUCCESS"])
+    write_csv(scratch_dir, "merchants.csv", ",".join(MERCHANTS.fieldNames()), [])
+    assert settlements.load_settlements(spark, scratch_dir, fmt="csv")[0].first()["gross_amount"] is None
+    with pytest.raises(Exception, match="(?i)malformed"):
+        settlements.load_settlements(spark, scratch_dir, fmt="csv", strict=True)[0].collect()
+
+
+def test_a_write_based_on_an_old_version_fails(spark):
+    from fieldbook.sources import latest_version, read_published
+
+    write_table(spark.range(2), "contested")
+    seen = latest_version(spark, "contested")
+    write_table(spark.range(3), "contested", replaces=seen)
+    with pytest.raises(RuntimeError, match="has changed"):
+        write_table(spark.range(9), "contested", replaces=seen)
+    assert read_published(spark, "contested").count() == 3 == spark.table("contested").count()
