@@ -1,6 +1,8 @@
 """Benchmark passages in documents, found by shared character q-grams.
 
-Benchmark items are cut into overlapping segments, so a leaked part of an item is found too.
+Benchmark items are cut into overlapping segments of two lengths. The short ones find leaked
+parts of an item: an exact excerpt holds a whole one from ``PART_CHARS + PART_STEP - 1`` letters
+and digits on, wherever it starts. The long ones find passages whose edits lie close together.
 A segment of m characters that occurs in a text with at most k edits shares at least
 m - q + 1 - k*q of its q-grams with it, and these lie on at most k + 1 neighbouring diagonals
 (position in the text minus position in the segment). So shared q-grams are counted in
@@ -23,10 +25,12 @@ from fieldbook.llm.letters import letter_codes
 
 GRAM = 8
 SEGMENT_CHARS = 120
+PART_CHARS = 60
+PART_STEP = 30
 MAX_EDIT_SHARE = 0.08
 #: Items with fewer letters and digits are too common to tell anything.
 MIN_CHARS = 32
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_000_000
 TABLE_BITS = 22
 LEAK_TYPE = "array<struct<item_id: long, start: int, end: int, edits: int>>"
 
@@ -72,10 +76,13 @@ def build_index(items: list[tuple[int, str]]) -> BenchmarkIndex:
         codes = letter_codes((text or "").strip(), "isalnum")[0]
         if len(codes) < MIN_CHARS:
             continue
-        last = max(len(codes) - SEGMENT_CHARS, 0)
-        for start in [*range(0, last, SEGMENT_CHARS // 2), last]:
+        cuts = set()
+        for size, step in ((SEGMENT_CHARS, SEGMENT_CHARS // 2), (PART_CHARS, PART_STEP)):
+            last = max(len(codes) - size, 0)
+            cuts |= {(start, min(start + size, len(codes))) for start in [*range(0, last, step), last]}
+        for start, end in sorted(cuts):
             ids.append(item_id)
-            parts.append(codes[start : start + SEGMENT_CHARS])
+            parts.append(codes[start:end])
     segments = np.zeros((len(parts), SEGMENT_CHARS), np.uint32)
     for row, part in zip(segments, parts):
         row[: len(part)] = part
@@ -152,7 +159,7 @@ def find_leaks(text: str | None, index: BenchmarkIndex) -> list[tuple[int, int,
     """(item_id, start, end, edits) of each benchmark item with a segment in ``text``.
 
     ``start`` and ``end`` are positions in ``text`` around all segments of the item that were
-    found, ``edits`` the fewest edits among them.
+    found, ``edits`` the fewest edits among the longest of them.
     """
     codes, places = letter_codes(text or "", "isalnum")
     if len(codes) < MIN_CHARS or not len(index.sizes):
@@ -162,13 +169,14 @@ def find_leaks(text: str | None, index: BenchmarkIndex) -> list[tuple[int, int,
         return []
     edits, ends = align(codes, index, segment, diagonal)
     found: dict[int, tuple[int, int, int]] = {}
-    for i in np.flatnonzero(edits <= index.budgets[segment]):
+    order = np.lexsort((edits, -index.sizes[segment]))
+    for i in order[(edits <= index.budgets[segment])[order]]:
         item_id = index.item_ids[segment[i]]
         end = min(max(int(ends[i]), 1), len(codes))
         start = max(end - int(index.sizes[segment[i]]), 0)
         span = int(places[start]), int(places[end - 1]) + 1, int(edits[i])
         old = found.get(item_id, span)
-        found[item_id] = min(old[0], span[0]), max(old[1], span[1]), min(old[2], span[2])
+        found[item_id] = min(old[0], span[0]), max(old[1], span[1]), old[2]
     return [(item_id, *span) for item_id, span in found.items()]
 
 

@@ -161,6 +161,20 @@ def test_benchmark_passages_with_edits_are_found(spark):
     assert len(blocks) > 3 and len({i for block in blocks for i in block.item_ids}) == 20
 
 
+def test_excerpts_of_long_benchmark_items_are_found():
+    rng = random.Random(11)
+    words = [f"{a}{b}" for a in ENGLISH for b in GERMAN]
+    items = [(i, "".join(rng.choices(words, k=40))) for i in range(30)]
+    index = decontamination.build_index(items)
+    for item_id, passage in items * 5:
+        at = rng.randrange(len(passage) - 90)
+        before, after = (" ".join(rng.choices(words, k=60)) for _ in range(2))
+        assert decontamination.find_leaks(f"{before} {after}", index) == []
+        (found,) = decontamination.find_leaks(f"{before} {passage[at : at + 90]} {after}", index)
+        assert found[0] == item_id and found[3] == 0
+        assert len(before) - 10 <= found[1] <= len(before) + 31 and len(before) + 60 <= found[2] <= len(before) + 101
+
+
 def test_tokenizer_folder_is_a_setting(monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", "/somewhere")
     assert bpe.tokenizer_file("x") == os.path.join("/somewhere", "x")
