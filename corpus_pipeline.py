@@ -37,16 +37,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id.
 
-    Rows without an id come last in their group. Of rows that repeat an id and a fingerprint,
-    one stays; different texts under one id are different documents.
+    Rows without an id come last in their group. Different texts under one id are different
+    documents, and of those in one group one stays.
     """
     text_hash = F.xxhash64("text")
     late_id = text_hash.bitwiseAND(2**62 - 1) + 2**62
-    keyed = docs.withColumns({"__id": F.coalesce("doc_id", late_id), "__hash": text_hash})
-    groups = simhash_links.simhash_components(keyed.select(F.col("__id").alias("doc_id"), "__hash", "text"))
-    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("__id"), "fingerprint")
-    first = first.agg(F.min("__hash").alias("__hash")).select("__id", "__hash")
-    kept = keyed.join(first, ["__id", "__hash"], "left_semi").dropDuplicates(["__id", "__hash"])
+    keyed = docs.withColumn("__key", F.struct(F.coalesce("doc_id", late_id).alias("id"), text_hash.alias("hash")))
+    groups = simhash_links.simhash_components(keyed.select(F.col("__key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__key"))
+    kept = keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"])
     return kept.select(docs.columns)
 
 

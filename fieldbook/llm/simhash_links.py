@@ -224,18 +224,23 @@ def simhash_components(
 
     Two documents are linked if their fingerprints differ in at most ``max_bits`` bits, and
     ``component_id`` is the smallest ``doc_id`` reachable over links. Every row is kept,
-    repeated ones too. Rows with a null ``doc_id`` join a component but never name it, unless
-    no other row is in it, which leaves it null. Other columns are kept.
+    repeated ones too; rows that share only their ``doc_id`` are not linked. ``doc_id`` can have
+    any type with an order. Rows with a null ``doc_id`` join a component but never name it,
+    unless no other row is in it, which leaves it null. Other columns are kept.
     """
     prints = docs.drop("component_id").withColumn("fingerprint", fingerprint(F.col("text"), shingle_words))
     prints = cut_lineage(prints.drop("text"))
-    entries = prints.where("doc_id IS NOT NULL").groupBy(F.col("fingerprint").alias("print"))
-    entries = cut_lineage(entries.agg(F.min("doc_id").alias("id")))
-    leaves = cut_lineage(build_leaves(entries, max(leaf_entries, entries.count() // MAX_LEAVES)))
+    entries = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    # fingerprints are the nodes, as different ones can share a doc_id
+    nodes = entries.select(F.col("fingerprint").alias("print"), F.col("fingerprint").alias("id"))
+    leaves = cut_lineage(build_leaves(nodes, max(leaf_entries, entries.count() // MAX_LEAVES)))
     components = connected_components(index_links(leaves, max_bits))
-    named = entries.join(components, entries["id"] == components["node"], "left").select(
-        F.col("print").alias("fingerprint"), F.coalesce("component", "id").alias("component_id")
+    grouped = entries.join(components, entries["fingerprint"] == components["node"], "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("group")
     )
+    grouped = cut_lineage(grouped)
+    names = cut_lineage(grouped.groupBy("group").agg(F.min("least").alias("component_id")))
+    named = grouped.join(names, "group").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint", "left").select(*prints.columns, "component_id")
 
 

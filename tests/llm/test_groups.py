@@ -80,6 +80,26 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_links.embedding_links(vectors.limit(0)).count() == 0
 
 
+def test_a_repeated_id_links_no_other_texts(spark, scratch_dir):
+    words = [f"word{i}" for i in range(400)]
+    text, other = " ".join(words), "nothing like the long text"
+    prints = {text: simhash_links.text_fingerprint(text)}
+    for at in range(400):
+        near = " ".join([*words[:at], "changed", *words[at + 1 :]])
+        prints[near] = simhash_links.text_fingerprint(near)
+        if 0 < (prints[near] ^ prints[text]).bit_count() <= 2:
+            break
+    assert 0 < (prints[near] ^ prints[text]).bit_count() <= 2
+    docs = spark.createDataFrame([(2, text), (3, text), (3, near), (3, other)], "doc_id long, text string")
+    found = simhash_links.simhash_components(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(2, 2), (3, 2), (3, 2), (3, 3)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(2, text), (3, other)]
+    # both texts of the group have its smallest id
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.where("doc_id = 3"), scratch_dir).collect()
+    assert len(kept) == 2 and other in {r.text for r in kept}
+
+
 def test_archives_round_trip(spark, scratch_dir):
     page = "<html><body>" + "text " * 40 + "</body></html>"
     rows = [(i, f"http://x/{i}", f"{page}{i % 7}" * (1 + i % 3)) for i in range(200)]
@@ -140,7 +160,7 @@ def test_formatted_turns_are_restored(spark):
 
 def test_one_document_of_each_group_stays(spark, scratch_dir):
     text = " ".join(f"word{i}" for i in range(80))
-    rows = [(4, text, "en"), (2, text, "en"), (2, text, "en"), (None, text, "en"), (3, "other text altogether", "en"), (3, "a second text under one id", "en")]
+    rows = [(4, text, "en"), (2, text, "en"), (2, text, "en"), (None, text, "en"), (3, text, "en"), (3, "other text altogether", "en"), (3, "a second text under one id", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch_dir)
     assert kept.columns == docs.columns
