@@ -175,32 +175,15 @@ def tile_links(tiles: DataFrame, axes: np.ndarray, min_cosine: float) -> DataFra
     return tiles.mapInArrow(compare_own, schema).union(across)
 
 
-def embedding_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """``vec_id``, ``n_links`` and ``component_id`` of each row of ``vectors``.
-
-    Two vectors are linked if their cosine is at least ``min_cosine``; ``n_links`` counts the
-    other rows linked directly, ``component_id`` is the smallest ``vec_id`` reachable. Vectors
-    that are null, empty or zero, that hold null or non-finite components, or whose length is
-    not the most common one link with nothing, and neither do rows without a ``vec_id``. Equal
-    vectors are compared once. Other columns are ignored.
-    """
-    x = F.col("embedding")
-    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
-    rows = vectors.select("vec_id", x.cast("array<float>").alias("embedding"))
-    valid = rows.where(usable & F.col("vec_id").isNotNull())
-    sizes = valid.groupBy(F.size("embedding").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    dims = sizes.dims if sizes else 1
-    # zero has one sign, so that equal vectors are equal keys
-    key = F.when(usable & F.col("vec_id").isNotNull() & (F.size("embedding") == dims), F.transform(x, lambda v: v + F.lit(0.0).cast("float")))
-    rows = cut_lineage(rows.select("vec_id", key.alias("embedding")))
-    unique = rows.where("embedding IS NOT NULL").groupBy("embedding")
-    unique = cut_lineage(unique.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).select("id", "copies", "embedding"))
+def _links_of_length(unique: DataFrame, dims: int, min_cosine: float, tile_rows: int) -> DataFrame:
+    """``embedding``, ``n_links`` and ``component_id`` of different vectors (``id``, ``copies``,
+    ``embedding``) that all have ``dims`` components."""
     axes = principal_axes(unique, dims)
-    tiles = cut_lineage(build_tiles(unique, axes, max(tile_rows, unique.count() // MAX_TILES)))
+    tiles = cut_lineage(build_tiles(unique, axes, tile_rows))
     found = cut_lineage(tile_links(tiles, axes, min_cosine))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
-    named = (
+    return (
         unique.join(links, "id", "left")
         .join(components.withColumnRenamed("node", "id"), "id", "left")
         .select(
@@ -209,6 +192,32 @@ def embedding_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, tile_row
             F.coalesce("component", "id").alias("component_id"),
         )
     )
+
+
+def embedding_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of each row of ``vectors``.
+
+    Two vectors of one length are linked if their cosine is at least ``min_cosine``; ``n_links``
+    counts the other rows linked directly, ``component_id`` is the smallest ``vec_id`` reachable.
+    Vectors that are null, empty or zero or that hold null or non-finite components link with
+    nothing, and neither do rows without a ``vec_id``. Equal vectors are compared once. Each
+    length takes a comparison of its own. Other columns are ignored.
+    """
+    x = F.col("embedding")
+    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
+    rows = vectors.select("vec_id", x.cast("array<float>").alias("embedding"))
+    # zero has one sign, so that equal vectors are equal keys
+    key = F.when(usable & F.col("vec_id").isNotNull(), F.transform(x, lambda v: v + F.lit(0.0).cast("float")))
+    rows = cut_lineage(rows.select("vec_id", key.alias("embedding")))
+    unique = rows.where("embedding IS NOT NULL").groupBy("embedding")
+    unique = cut_lineage(unique.agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).select("id", "copies", "embedding"))
+    size = F.size("embedding")
+    lengths = unique.groupBy(size.alias("dims")).agg(F.count("*")).orderBy("dims").collect()
+    named = unique.select("embedding", F.col("copies").alias("n_links"), F.col("id").alias("component_id")).limit(0)
+    for number, (dims, count) in enumerate(lengths):
+        part = unique.where(size == dims) if len(lengths) > 1 else unique
+        links = _links_of_length(part, dims, min_cosine, max(tile_rows, count // MAX_TILES))
+        named = named.union(links) if number else links
     return rows.join(named, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )

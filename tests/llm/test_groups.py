@@ -80,6 +80,14 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_links.embedding_links(vectors.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(i, [1.0, 0.0, i / 100]) for i in range(5)]
+    rows += [(10, [1.0, 0.0]), (11, [1.0, 0.0]), (12, [2.0, 0.1]), (13, [0.0, 1.0]), (20, [1.0] * 5), (21, [1.0] * 5), (30, [3.0])]
+    found = embedding_links.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    want = {i: (4, 0) for i in range(5)} | {i: (2, 10) for i in (10, 11, 12)} | {13: (0, 13), 20: (1, 20), 21: (1, 20), 30: (0, 30)}
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == want
+
+
 def test_a_repeated_id_links_no_other_texts(spark, scratch_dir):
     words = [f"word{i}" for i in range(400)]
     text, other = " ".join(words), "nothing like the long text"
