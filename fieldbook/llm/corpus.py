@@ -8,7 +8,7 @@ from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fieldbook.session import warehouse_root
+from fieldbook.session import checkpoint_root, warehouse_root
 from fieldbook.sources.tables import raw_path, read_table
 
 SCHEMAS = {
@@ -22,8 +22,17 @@ SCHEMAS = {
 
 
 def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Corpus table ``name`` of ``base_dir``, with its declared columns."""
-    return read_table(spark, raw_path(base_dir, name), T._parse_datatype_string(SCHEMAS[name]))
+    """Corpus table ``name`` of ``base_dir``, with its declared columns. A file that Spark can't
+    split is dealt out, so that work on its rows takes all cores."""
+    rows, cores = read_table(spark, raw_path(base_dir, name), T._parse_datatype_string(SCHEMAS[name])), spark.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared checkpoint folder, so that nothing after it computes it again."""
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
