@@ -162,7 +162,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _spans_of_contexts(texts: DataFrame, contexts: DataFrame) -> DataFrame:
     """Spans, relative to the anchor, that the first document with some surroundings repeats from
     earlier ones with the same anchor."""
-    crowd = contexts.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1")
+    crowd = stored(contexts.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1"), "passage-crowds")
     several = contexts.join(crowd, "anchor").select("first.*", F.struct("first.place", "anchor", "context", "texts").alias("row"))
     asked = several.groupBy(*KEY).agg(F.collect_list("row").alias("asked"))
     asked = texts.join(asked, [*KEY]).dropDuplicates([*KEY])
@@ -174,7 +174,8 @@ def _spans_of_contexts(texts: DataFrame, contexts: DataFrame) -> DataFrame:
         _windows, "doc_id long, anchor long, context long, start int, window binary"
     )
     first = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    again = windows.join(first.where("first_doc < last_doc"), "window").where("doc_id > first_doc")
+    first = stored(first.where("first_doc < last_doc"), "passage-windows")
+    again = windows.join(first, "window").where("doc_id > first_doc")
     return parsed.union(again.select("anchor", "context", "start", (F.col("start") + WINDOW).alias("end")))
 
 
@@ -183,19 +184,24 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeats windows from documents with a smaller ``doc_id``.
 
     ``spans`` lists the words covered by such windows as ``start`` and ``end`` word numbers, in any
-    order and possibly overlapping; ends may lie beyond the text."""
+    order and possibly overlapping; ends may lie beyond the text.
+
+    Counts per key are stored before they are joined to rows: adaptive execution splits a hot key
+    only in joins of plain tables."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     texts = texts.where("doc_id IS NOT NULL AND text IS NOT NULL")
     anchors = stored(
         texts.mapInArrow(_anchor_rows, "doc_id long, text_key long, place long, anchor long, context long"), "passage-anchors"
     )
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = stored(shared.select("anchor"), "passage-shared")
     anchors = stored(anchors.join(shared, "anchor", "left_semi"), "passage-shared-anchors")
     contexts = anchors.groupBy("anchor", "context").agg(F.min(F.struct(*KEY, "place")).alias("first"))
     contexts = stored(contexts, "passage-contexts")
     parsed = _spans_of_contexts(texts, contexts).groupBy("anchor", "context")
     parsed = parsed.agg(F.collect_set(F.struct("start", "end")).alias("parsed"))
     known = contexts.select("anchor", "context", F.col("first.doc_id").alias("first_doc")).join(parsed, ["anchor", "context"], "left")
+    known = stored(known, "passage-spans")
     # later documents repeat all of it
     everything = F.array(F.struct(F.lit(-BEFORE).alias("start"), F.lit(WINDOW).alias("end")))
     spans = F.when(F.col("doc_id") > F.col("first_doc"), everything).otherwise(F.col("parsed"))
