@@ -11,24 +11,17 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from fieldbook.functions import parse_date
-from fieldbook.sources import csv_mode, read_table, write_table
+from fieldbook.session import use_utc
+from fieldbook.sources import RawTables, csv_mode, read_raw, read_table, write_table
+from fieldbook.sources.schemas import VACCINE_BATCHES as BATCH_SCHEMA
 
 REQUIRED = ("batch_id", "product_name", "manufacture_date", "expiry_date", "potency_pct")
 RELEASED = "RELEASED"
 POTENCY_LOW, POTENCY_HIGH = 85.0, 95.0
-BATCH_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.StringType(), True),
-        T.StructField("product_name", T.StringType(), True),
-        T.StructField("manufacture_date", T.StringType(), True),
-        T.StructField("expiry_date", T.StringType(), True),
-        T.StructField("potency_pct", T.DoubleType(), True),
-        T.StructField("release_status", T.StringType(), True),
-    ]
-)
+AS_OF = dt.date(2026, 1, 1)
 
 
 def type_batches(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -37,7 +30,7 @@ def type_batches(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def load_batches(
-    spark: SparkSession, path: str, fmt: str = "csv", schema: T.StructType = BATCH_SCHEMA, strict: bool = False
+    spark: SparkSession, path: str, fmt: str = "csv", schema: StructType = BATCH_SCHEMA, strict: bool = False
 ) -> DataFrame:
     """Typed batches of a file."""
     return type_batches(read_table(spark, path, schema, fmt, **csv_mode(fmt, strict)), strict)
@@ -80,3 +73,44 @@ def publish_stability_review(batches: DataFrame, as_of: dt.date) -> DataFrame:
     """Clean, date and range-check batches; publish them as ``batch_stability_review``."""
     reviewed = within_potency(add_stability_dates(drop_incomplete(batches), as_of))
     return write_table(reviewed, "batch_stability_review")
+
+
+def potency_outlook(batches: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Released batches that expire after ``as_of``, with the potency to expect on that day.
+
+    ``daily_loss`` is what a product loses per day of age: minus the slope of the least-squares
+    line through all of its complete batches, null if these have the same age. Exact copies count
+    once.
+    """
+    complete = batches.distinct().dropna(subset=[name for name in REQUIRED if name != "batch_id"])
+    age = F.datediff(F.lit(as_of), "manufacture_date")
+    losses = complete.groupBy("product_name").agg((-F.regr_slope("potency_pct", age)).alias("daily_loss"))
+    left = F.datediff("expiry_date", F.lit(as_of))
+    released = complete.filter((F.col("release_status") == RELEASED) & (left > 0)).withColumn("days_left", left)
+    return released.join(losses, "product_name").select(
+        "batch_id", "product_name", "expiry_date", "potency_pct", "daily_loss", "days_left",
+        (F.col("potency_pct") - F.col("daily_loss") * F.col("days_left")).alias("expected_potency"),
+    )
+
+
+def batch_outlook(spark: SparkSession, tables: RawTables) -> DataFrame:
+    """Potency outlook of the raw batches as of the start of 2026."""
+    use_utc(spark)
+    return potency_outlook(type_batches(read_raw(spark, tables, "vaccine_batches")))
+
+
+POTENCY_OUTLOOK_SQL = """
+WITH b AS (SELECT DISTINCT * REPLACE (CAST(try_strptime(manufacture_date, '%Y-%m-%d') AS DATE) AS manufacture_date,
+                                      CAST(try_strptime(expiry_date, '%Y-%m-%d') AS DATE) AS expiry_date)
+           FROM vaccine_batches),
+k AS (SELECT *, DATE '2026-01-01' - manufacture_date AS age FROM b
+      WHERE product_name IS NOT NULL AND manufacture_date IS NOT NULL AND expiry_date IS NOT NULL
+        AND potency_pct IS NOT NULL AND NOT isnan(potency_pct)),
+m AS (SELECT product_name, avg(age) AS x, avg(potency_pct) AS y FROM k GROUP BY 1),
+l AS (SELECT product_name, -sum((age - x) * (potency_pct - y)) / nullif(sum((age - x) * (age - x)), 0) AS daily_loss
+      FROM k JOIN m USING (product_name) GROUP BY 1)
+SELECT batch_id, product_name, expiry_date, potency_pct, daily_loss,
+       CAST(expiry_date - DATE '2026-01-01' AS INT) AS days_left,
+       potency_pct - daily_loss * (expiry_date - DATE '2026-01-01') AS expected_potency
+FROM k JOIN l USING (product_name) WHERE release_status = 'RELEASED' AND expiry_date > DATE '2026-01-01'
+"""

@@ -3,7 +3,7 @@ process type, and yield per facility."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldbook.functions import (
@@ -86,6 +86,38 @@ def monthly_output(metrics: DataFrame) -> DataFrame:
     )
 
 
+def occupancy(runs: DataFrame) -> DataFrame:
+    """Hours and greatest number of simultaneous runs per reactor and calendar month.
+
+    Each run adds one at its start and takes one away at its end, within every month it reaches
+    into; exact copies count once and runs that don't end after their start are left out. The
+    changes are summed per second before they are followed through time, so a reactor's month
+    never has more rows than seconds, however many runs there are.
+    """
+    kept = runs.filter(F.col("reactor_id").isNotNull() & (F.col("end_ts") > F.col("start_ts"))).distinct()
+    last = F.col("end_ts") - F.expr("INTERVAL 1 SECOND")
+    months = F.sequence(first_day_of_month("start_ts"), first_day_of_month(last), F.expr("INTERVAL 1 MONTH"))
+    begin = F.greatest("start_ts", F.col("month").cast("timestamp"))
+    end = F.least("end_ts", F.add_months("month", 1).cast("timestamp"))
+    change = F.inline(F.array(
+        F.struct(F.unix_seconds(begin).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.unix_seconds(end).alias("at"), F.lit(-1).alias("change")),
+    ))
+    parts = kept.select("reactor_id", "start_ts", "end_ts", F.explode(months).alias("month"))
+    changes = parts.select("reactor_id", "month", change).groupBy("reactor_id", "month", "at").agg(F.sum("change").alias("change"))
+    time = Window.partitionBy("reactor_id", "month").orderBy("at")
+    steps = changes.select(
+        "reactor_id", "month",
+        F.sum("change").over(time.rowsBetween(Window.unboundedPreceding, 0)).alias("running"),
+        (F.lead("at").over(time) - F.col("at")).alias("seconds"),
+    )
+    return steps.groupBy("reactor_id", "month").agg(
+        (F.sum(F.col("running") * F.col("seconds")) / 3600).alias("run_hours"),
+        (F.sum(F.when(F.col("running") > 0, F.col("seconds"))) / 3600).alias("busy_hours"),
+        F.max("running").alias("peak_runs"),
+    )
+
+
 def run_report(runs: DataFrame, reactors: DataFrame) -> DataFrame:
     """Runs with their metrics and reactor metadata; other columns of ``runs`` are kept."""
     metrics = run_metrics(runs)
@@ -130,6 +162,11 @@ def reactor_month_output(spark: SparkSession, base_dir: str) -> DataFrame:
     return monthly_output(run_metrics(runs))
 
 
+def reactor_month_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs, _reactors = load_runs(spark, base_dir)
+    return occupancy(runs)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 TYPED_RUNS_SQL = """
@@ -175,3 +212,20 @@ SELECT reactor_id, CAST(date_trunc('month', start_ts) AS DATE) AS month, COUNT(*
        SUM(output_mass) AS total_output_mass, AVG(duration_minutes) AS avg_duration_minutes
 FROM ({RUN_METRICS_SQL}) WHERE run_status = 'COMPLETED' GROUP BY 1, 2
 """
+
+# every instant at which a run starts is checked against all runs of its reactor
+OCCUPANCY_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM ({TYPED_RUNS_SQL}) WHERE reactor_id IS NOT NULL AND end_ts > start_ts),
+p AS (SELECT reactor_id, run_id, m::DATE AS month, greatest(start_ts, m) AS a, least(end_ts, m + INTERVAL 1 MONTH) AS b
+      FROM (SELECT *, unnest(generate_series(date_trunc('month', start_ts), end_ts - INTERVAL 1 SECOND,
+                                             INTERVAL 1 MONTH)) AS m FROM r)),
+k AS (SELECT p.reactor_id, p.month, p.a, count(*) AS n
+      FROM (SELECT DISTINCT reactor_id, month, a FROM p) p
+      JOIN p q ON p.reactor_id = q.reactor_id AND p.month = q.month AND q.a <= p.a AND p.a < q.b GROUP BY 1, 2, 3),
+u AS (SELECT *, max(b) OVER (PARTITION BY reactor_id, month ORDER BY a, b
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered FROM p)
+SELECT u.reactor_id, u.month, sum(epoch(b) - epoch(a)) / 3600 AS run_hours,
+       sum(greatest(epoch(b) - greatest(epoch(a), coalesce(epoch(covered), 0)), 0)) / 3600 AS busy_hours,
+       any_value(peak) AS peak_runs
+FROM u JOIN (SELECT reactor_id, month, max(n) AS peak FROM k GROUP BY 1, 2) USING (reactor_id, month) GROUP BY 1, 2
+"""

@@ -147,6 +147,37 @@ def team_heart_rate_quantiles(classified: DataFrame, patients: DataFrame) -> Dat
     )
 
 
+def alert_episodes(classified: DataFrame) -> DataFrame:
+    """Runs of consecutive Critical and Warning readings per patient, in order of time and then
+    observation id; re-sent copies count once, and readings without a patient or time not at all.
+
+    All readings of a run have the same number of Normal readings before them, so one running
+    count finds the runs. A run is resolved if the patient has a Normal reading after it.
+    """
+    known = classified.filter(F.col("patient_id").isNotNull() & F.col("reading_ts").isNotNull())
+    readings = known.select("patient_id", "reading_ts", "observation_id", "alert_level").distinct()
+    normal = (F.col("alert_level") == "Normal").cast("int")
+    patient = Window.partitionBy("patient_id")
+    so_far = patient.orderBy("reading_ts", "observation_id").rowsBetween(Window.unboundedPreceding, 0)
+    runs = (
+        readings.withColumns({"__before": F.sum(normal).over(so_far), "__normal": F.sum(normal).over(patient)})
+        .filter(F.col("alert_level").isin(*ALERT_LEVELS))
+        .groupBy("patient_id", "__before")
+        .agg(
+            F.min("reading_ts").alias("start_ts"),
+            F.max("reading_ts").alias("end_ts"),
+            F.count(F.lit(1)).alias("reading_count"),
+            # Critical comes first in the alphabet
+            F.min("alert_level").alias("peak_level"),
+            (F.max("__normal") > F.col("__before")).alias("resolved"),
+        )
+    )
+    number = F.row_number().over(patient.orderBy("__before"))
+    return runs.select(
+        "patient_id", number.alias("episode_no"), "start_ts", "end_ts", "reading_count", "peak_level", "resolved"
+    )
+
+
 def _classified(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     observations, patients = load_observations(spark, base_dir)
     return classify(observations), patients
@@ -194,6 +225,11 @@ def care_team_heart_rate_quantiles(spark: SparkSession, base_dir: str) -> DataFr
     return team_heart_rate_quantiles(*_classified(spark, base_dir))
 
 
+def patient_alert_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    classified, _patients = _classified(spark, base_dir)
+    return alert_episodes(classified)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 TYPED_OBSERVATIONS_SQL = """
@@ -247,6 +283,22 @@ SELECT patient_id, COUNT(*) AS reading_count,
 FROM c GROUP BY 1
 """
 
+ALERT_EPISODES_SQL = f"""
+WITH c AS (SELECT DISTINCT patient_id, reading_ts, observation_id, alert_level FROM ({CLASSIFIED_SQL})
+           WHERE patient_id IS NOT NULL AND reading_ts IS NOT NULL),
+n AS (SELECT *, row_number() OVER w AS place, row_number() OVER l AS in_kind,
+             max(CASE WHEN alert_level = 'Normal' THEN reading_ts::VARCHAR || observation_id END)
+               OVER (PARTITION BY patient_id) AS last_normal
+      FROM (SELECT *, alert_level = 'Normal' AS fine FROM c)
+      WINDOW w AS (PARTITION BY patient_id ORDER BY reading_ts, observation_id),
+             l AS (PARTITION BY patient_id, fine ORDER BY reading_ts, observation_id))
+SELECT patient_id, CAST(row_number() OVER (PARTITION BY patient_id ORDER BY min(place)) AS INT) AS episode_no,
+       min(reading_ts) AS start_ts, max(reading_ts) AS end_ts, count(*) AS reading_count,
+       CASE WHEN bool_or(alert_level = 'Critical') THEN 'Critical' ELSE 'Warning' END AS peak_level,
+       coalesce(max(last_normal) > max(reading_ts::VARCHAR || observation_id), false) AS resolved
+FROM n WHERE NOT fine GROUP BY patient_id, place - in_kind
+"""
+
 LATEST_STREAM_SQL = f"SELECT * EXCLUDE (row_num) FROM ({LATEST_SQL})"
 
 TEAM_HEART_RATE_QUANTILES_SQL = f"""

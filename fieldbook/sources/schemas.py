@@ -54,6 +54,19 @@ RIDES = _schema(
     ("ride_id", L), ("customer_id", L), ("driver_id", L), ("requested_at", TS),
     ("source", S), ("destination", S), ("distance", D), ("earnings", D),
 )
+TRIAGE_CASES = _schema(
+    ("case_id", S), ("department", S), ("arrival_time", S), ("doctor_start_time", S), ("priority", S), ("status", S),
+)
+VACCINE_BATCHES = _schema(
+    ("batch_id", S), ("product_name", S), ("manufacture_date", S), ("expiry_date", S),
+    ("potency_pct", D), ("release_status", S),
+)
+MUSIC_TRACKS = _schema(
+    ("track_id", S), ("artist_name", S), ("genre", S), ("release_date", S), ("status", S), ("stream_count", L),
+)
+IRRIGATION_RECORDS = _schema(
+    ("record_id", L), ("field_id", L), ("irrigation_date", S), ("crop_type", S), ("liters_used", D),
+)
 
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "merchants": MERCHANTS,
@@ -68,4 +81,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "swaps": SWAPS,
     "loans": LOANS,
     "rides": RIDES,
+    "triage_cases": TRIAGE_CASES,
+    "vaccine_batches": VACCINE_BATCHES,
+    "music_tracks": MUSIC_TRACKS,
+    "irrigation_records": IRRIGATION_RECORDS,
 }
