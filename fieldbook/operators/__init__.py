@@ -1,5 +1,6 @@
 """Reusable DataFrame operators shared by the jobs in ``fieldbook.plans``."""
 
+from fieldbook.operators.components import connected_components
 from fieldbook.operators.joins import attach_dimension, flag_members, unmatched_rows
 from fieldbook.operators.ranking import (
     best_row,
@@ -13,6 +14,7 @@ from fieldbook.operators.summaries import single_row
 __all__ = [
     "attach_dimension",
     "best_row",
+    "connected_components",
     "flag_members",
     "latest_per_key",
     "rank_by_value",

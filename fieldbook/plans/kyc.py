@@ -3,12 +3,12 @@ statistics and the riskiest city."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.functions import contains_at_sign, parse_date, strict_email, trim_spaces
-from fieldbook.operators import best_row, latest_per_key, single_row
-from fieldbook.session import use_utc
+from fieldbook.operators import best_row, connected_components, latest_per_key, single_row
+from fieldbook.session import cut_lineage, use_utc
 from fieldbook.sources import RawTables, read_raw, write_table
 
 REVIEW_STATUSES = ("PENDING", "REVIEW")
@@ -82,6 +82,42 @@ def current_profiles(df: DataFrame) -> DataFrame:
     return latest_per_key(df, ["merchant_id"], order, "__pos").drop("__pos")
 
 
+def linked_merchants(profiles: DataFrame) -> DataFrame:
+    """Merchants that are connected to others, one row each: ``group_id`` (the smallest merchant
+    id of the group), ``group_size``, and the merchant's own shared ``emails`` and ``premises``.
+
+    Profiles hold no phones, payout accounts or addresses. Two merchants are linked if any of
+    their profiles, older ones included, have the same email (case and outer blanks aside) or the
+    same name in the same city, and connected if a chain of links leads from one to the other.
+    Each shared value links its merchants to the first of them, so a value that very many share
+    costs one row per merchant.
+    """
+
+    def plain(name: str) -> Column:
+        return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
+
+    email, name, city = plain("email"), plain("merchant_name"), plain("city")
+    shared = profiles.select(
+        "merchant_id",
+        F.inline(F.array(
+            F.struct(F.lit("email").alias("kind"), F.when(email.contains("@"), email).alias("value")),
+            F.struct(F.lit("premises").alias("kind"), F.when((name != "") & (city != ""), F.concat_ws("\t", name, city)).alias("value")),
+        )),
+    ).filter(F.col("merchant_id").isNotNull() & F.col("value").isNotNull()).distinct()
+    first = shared.groupBy("kind", "value").agg(F.min("merchant_id").alias("first"), F.max("merchant_id").alias("last"))
+    links = cut_lineage(shared.join(cut_lineage(first.filter("first < last")), ["kind", "value"]))
+    groups = connected_components(links.select(F.col("merchant_id").alias("a"), F.col("first").alias("b")))
+    values = links.groupBy("merchant_id").agg(
+        *(F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("value")))).alias(column)
+          for kind, column in (("email", "emails"), ("premises", "premises")))
+    )
+    members = values.join(groups.withColumnRenamed("node", "merchant_id"), "merchant_id", "left").select(
+        "merchant_id", F.coalesce("component", "merchant_id").alias("group_id"), "emails", "premises"
+    )
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return members.join(sizes, "group_id").select("merchant_id", "group_id", "group_size", "emails", "premises")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -117,6 +153,10 @@ def current_profile_per_merchant(spark: SparkSession, base_dir: str) -> DataFram
     return current_profiles(load_profiles(spark, base_dir))
 
 
+def linked_merchant_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return linked_merchants(load_profiles(spark, base_dir))
+
+
 def risk_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk_statistics(load_profiles(spark, base_dir))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldbook.functions import parse_date
 from fieldbook.operators import best_row, top_n_per_group
-from fieldbook.session import use_utc
+from fieldbook.session import cut_lineage, use_utc
 from fieldbook.sources import RawTables, read_raw, write_table
 
 CIRCULATION_COLUMNS = ["book_id", "member_id", "borrow_date", "return_date", "category"]
@@ -74,6 +74,43 @@ def top_books_per_category(valid: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("category", "book_rank", "book_id", "loans")
 
 
+def also_borrowed(valid: DataFrame, n: int = 5, min_shared: int = 2, part_books: int = 500) -> DataFrame:
+    """The ``n`` books whose borrowers overlap most with each book's own (shared borrowers as a
+    share of all borrowers of the two), among those with at least ``min_shared`` in common.
+
+    Books are paired through the members who borrowed both. A member's books are dealt into parts
+    of about ``part_books``, and two parts at a time meet under a key of their own, so the pairs
+    of a member with very many books are formed by many tasks.
+    """
+    borrowers = cut_lineage(valid.select("book_id", "member_id").dropna().distinct())
+    readers = borrowers.groupBy("book_id").agg(F.count(F.lit(1)).alias("readers"))
+    parts = borrowers.groupBy("member_id").agg(F.ceil(F.count(F.lit(1)) / part_books).alias("parts")).filter("parts > 0")
+    own = F.pmod(F.hash("book_id"), F.col("parts"))
+    dealt = borrowers.join(cut_lineage(parts), "member_id").select(
+        "member_id", "book_id", own.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
+    ).select("member_id", "book_id", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    second = dealt.select("member_id", "low", "high", F.col("book_id").alias("other_book_id"), F.col("part").alias("other_part"))
+    # within a part's own key all of its pairs count, elsewhere only those of different parts
+    pairs = dealt.join(second, ["member_id", "low", "high"]).filter(
+        (F.col("book_id") < F.col("other_book_id")) & ((F.col("low") == F.col("high")) | (F.col("part") != F.col("other_part")))
+    ).groupBy("book_id", "other_book_id").agg(F.count(F.lit(1)).alias("shared_members")).filter(F.col("shared_members") >= min_shared)
+    either = F.col("readers") + F.col("other_readers") - F.col("shared_members")
+    compared = (
+        pairs.join(readers, "book_id")
+        .join(readers.select(F.col("book_id").alias("other_book_id"), F.col("readers").alias("other_readers")), "other_book_id")
+        .withColumn("similarity", F.col("shared_members") / either)
+    )
+    both_ways = compared.select(
+        F.inline(F.array(
+            F.struct(F.col("book_id"), F.col("other_book_id")),
+            F.struct(F.col("other_book_id").alias("book_id"), F.col("book_id").alias("other_book_id")),
+        )), "shared_members", "similarity",
+    )
+    order = [F.desc("similarity"), F.desc("shared_members"), F.asc("other_book_id")]
+    ranked = top_n_per_group(both_ways, ["book_id"], order, n, "book_rank")
+    return ranked.select("book_id", "book_rank", "other_book_id", "shared_members", "similarity")
+
+
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
     return valid_loans(load_loans(spark, base_dir))
 
@@ -119,6 +156,11 @@ def category_top_books(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_books_per_category(_valid(spark, base_dir))
 
 
+def publish_also_borrowed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the recommendations of every book as ``loan_also_borrowed``."""
+    return write_table(also_borrowed(_valid(spark, base_dir)), "loan_also_borrowed")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 TYPED_LOANS_SQL = """
@@ -156,3 +198,15 @@ SELECT category, book_rank, book_id, loans FROM r WHERE book_rank <= 3
 LOAN_DAYS_SQL = f"""
 SELECT *, CAST(date_diff('day', borrow_date, return_date) AS INT) AS days FROM ({TYPED_LOANS_SQL})
 """
+
+ALSO_BORROWED_SQL = f"""
+WITH b AS (SELECT DISTINCT book_id, member_id FROM ({VALID_LOANS_SQL})),
+n AS (SELECT book_id, count(*) AS readers FROM b GROUP BY 1),
+p AS (SELECT x.book_id, y.book_id AS other_book_id, count(*) AS shared_members
+      FROM b x JOIN b y ON x.member_id = y.member_id AND x.book_id <> y.book_id GROUP BY 1, 2 HAVING count(*) >= 2),
+s AS (SELECT p.*, shared_members / (n.readers + o.readers - shared_members) AS similarity
+      FROM p JOIN n ON n.book_id = p.book_id JOIN n o ON o.book_id = p.other_book_id)
+SELECT book_id, CAST(row_number() OVER w AS INT) AS book_rank, other_book_id, shared_members, similarity
+FROM s WINDOW w AS (PARTITION BY book_id ORDER BY similarity DESC, shared_members DESC, other_book_id)
+QUALIFY book_rank <= 5
+"""

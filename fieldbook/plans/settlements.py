@@ -4,6 +4,8 @@ the current row per settlement id."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from fieldbook.functions import (
 )
 from fieldbook.operators import attach_dimension, rank_by_value, unmatched_rows
 from fieldbook.plans import kyc
-from fieldbook.session import source_tag, use_utc
+from fieldbook.session import cut_lineage, source_tag, use_utc
 from fieldbook.sources import RawTables, latest_version, read_raw, write_table
 
 SUCCESS = "SUCCESS"
+AS_OF = dt.date(2026, 1, 1)
 
 
 def type_settlements(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -192,6 +195,83 @@ def current_settlements(settlements: DataFrame) -> DataFrame:
     return settlements.withColumn("__pos", F.row_number().over(w)).filter("__pos = 1").drop("__pos")
 
 
+def _settled(current: DataFrame) -> DataFrame:
+    """Successful settlements of known merchants, times and amounts, with their ``net``."""
+    kept = current.filter(F.col("settlement_status") == SUCCESS)
+    kept = kept.dropna(subset=["merchant_id", "settlement_ts", "gross_amount", "fee_amount"])
+    return kept.withColumn("net", F.col("gross_amount") - F.col("fee_amount"))
+
+
+def merchant_statements(current: DataFrame) -> DataFrame:
+    """Monthly account statement per merchant over its current settlements: opening balance,
+    settlements, reversals (negative amounts), their net and the closing balance, to the cent.
+
+    Months without settlements are filled in between a merchant's first and last one. Settlements
+    are summed per month before balances are carried forward, so a merchant has one row a month.
+    """
+    monthly = (
+        _settled(current).groupBy("merchant_id", first_day_of_month("settlement_ts").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("settlement_count"),
+            F.count_if(F.col("gross_amount") < 0).alias("reversal_count"),
+            F.round(F.sum("net"), 2).alias("net_total"),
+        )
+    )
+    merchant = Window.partitionBy("merchant_id").orderBy("month")
+    # each month also stands for the empty ones up to the next
+    next_month = F.coalesce(F.lead("month").over(merchant), F.add_months("month", 1))
+    balance = F.round(F.sum("net_total").over(merchant.rowsBetween(Window.unboundedPreceding, 0)), 2)
+    filled = monthly.withColumns({"closing_balance": balance, "__next": next_month}).select(
+        "*", F.posexplode(F.sequence("month", F.add_months("__next", -1), F.expr("INTERVAL 1 MONTH"))).alias("__place", "__month")
+    )
+    own = F.col("__place") == 0
+    opening = F.when(own, F.round(F.col("closing_balance") - F.col("net_total"), 2)).otherwise(F.col("closing_balance"))
+    return filled.select(
+        "merchant_id", F.col("__month").alias("month"), opening.alias("opening_balance"),
+        *(F.when(own, F.col(name)).otherwise(F.lit(0)).alias(name) for name in ("settlement_count", "reversal_count")),
+        F.when(own, F.col("net_total")).otherwise(F.lit(0.0)).alias("net_total"),
+        "closing_balance",
+    )
+
+
+def merchant_segments(current: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Recency, frequency and amount of each merchant's current settlements up to ``as_of``, each
+    with a score from 1 to 5: one more than the fifth that the share of worse merchants reaches."""
+    merchants = cut_lineage(
+        _settled(current).filter(~F.isnan("gross_amount") & ~F.isnan("fee_amount")).groupBy("merchant_id").agg(
+            F.datediff(F.lit(as_of), F.max(utc_day("settlement_ts"))).alias("recency_days"),
+            F.count(F.lit(1)).alias("settlement_count"),
+            F.round(F.sum("net"), 2).alias("net_total"),
+        )
+    )
+    number, scored = merchants.count(), merchants
+    for measure, score, descending in (
+        ("recency_days", "recency_score", True), ("settlement_count", "frequency_score", False), ("net_total", "amount_score", False),
+    ):
+        # the rank from the worst on, less one, is the number of merchants that are worse
+        scored = rank_by_value(scored, measure, score, descending=descending)
+        scored = scored.withColumn(score, (1 + F.floor(5 * (F.col(score) - 1) / F.lit(max(number, 1)))).cast("int"))
+    return scored
+
+
+def unusual_amounts(current: DataFrame, factor: float = 20.0, min_count: int = 10) -> DataFrame:
+    """Successful settlements of more than ``factor`` times their merchant's median amount, for
+    merchants with at least ``min_count``. The exact median is taken over counts per amount, so a
+    merchant costs as much memory as it has different amounts."""
+    kept = current.filter(
+        (F.col("settlement_status") == SUCCESS) & F.col("merchant_id").isNotNull() & (F.col("gross_amount") > 0) & ~F.isnan("gross_amount")
+    )
+    usual = kept.groupBy("merchant_id", "gross_amount").agg(F.count(F.lit(1)).alias("__n")).groupBy("merchant_id").agg(
+        F.percentile("gross_amount", F.lit(0.5), F.col("__n")).alias("usual_amount"), F.sum("__n").alias("__count")
+    )
+    usual = cut_lineage(usual.filter(F.col("__count") >= min_count))
+    compared = kept.join(usual, "merchant_id").filter(F.col("gross_amount") > factor * F.col("usual_amount"))
+    return compared.select(
+        "settlement_id", "merchant_id", "settlement_ts", "gross_amount", "usual_amount",
+        (F.col("gross_amount") / F.col("usual_amount")).alias("times_usual"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -261,6 +341,24 @@ def publish_current_settlements(spark: SparkSession, base_dir: str) -> DataFrame
     return merge_into_current(spark, settlements, f"settlements_current_{source_tag(spark, base_dir)}")
 
 
+def _current(spark: SparkSession, base_dir: str) -> DataFrame:
+    settlements, _merchants = load_settlements(spark, base_dir)
+    return current_settlements(settlements)
+
+
+def publish_merchant_statements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish all statements as ``merchant_statements``; a rerun replaces them."""
+    return write_table(merchant_statements(_current(spark, base_dir)), "merchant_statements")
+
+
+def segmented_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return merchant_segments(_current(spark, base_dir))
+
+
+def flagged_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return unusual_amounts(_current(spark, base_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 TYPED_SETTLEMENTS_SQL = """
@@ -344,3 +442,38 @@ SELECT * EXCLUDE (pos) FROM (
          settlement_status ASC) AS pos
   FROM ({TYPED_SETTLEMENTS_SQL})) WHERE pos = 1
 """
+
+STATEMENTS_SQL = f"""
+WITH k AS (SELECT merchant_id, CAST(date_trunc('month', settlement_ts) AS DATE) AS month, gross_amount,
+                  CAST(gross_amount AS DECIMAL(18, 2)) - CAST(fee_amount AS DECIMAL(18, 2)) AS net
+           FROM ({CURRENT_SETTLEMENTS_SQL}) WHERE settlement_status = 'SUCCESS' AND merchant_id IS NOT NULL
+             AND settlement_ts IS NOT NULL AND gross_amount IS NOT NULL AND fee_amount IS NOT NULL),
+m AS (SELECT merchant_id, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+      FROM k GROUP BY 1),
+s AS (SELECT m.merchant_id, m.month, count(k.net) AS settlement_count, count(*) FILTER (k.gross_amount < 0) AS reversal_count,
+             coalesce(sum(k.net), 0) AS net_total
+      FROM m LEFT JOIN k ON k.merchant_id = m.merchant_id AND k.month = m.month GROUP BY 1, 2),
+c AS (SELECT *, sum(net_total) OVER (PARTITION BY merchant_id ORDER BY month) AS closing FROM s)
+SELECT merchant_id, month, CAST(closing - net_total AS DOUBLE) AS opening_balance, settlement_count, reversal_count,
+       CAST(net_total AS DOUBLE) AS net_total, CAST(closing AS DOUBLE) AS closing_balance
+FROM c
+"""
+
+SEGMENTS_SQL = f"""
+WITH m AS (SELECT merchant_id, CAST(DATE '2026-01-01' - max(CAST(settlement_ts AS DATE)) AS INT) AS recency_days,
+                  count(*) AS settlement_count, round(sum(gross_amount - fee_amount), 2) AS net_total
+           FROM ({CURRENT_SETTLEMENTS_SQL}) WHERE settlement_status = 'SUCCESS' AND merchant_id IS NOT NULL
+             AND settlement_ts IS NOT NULL AND NOT isnan(gross_amount) AND NOT isnan(fee_amount) GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY settlement_count) - 1) // count(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY net_total) - 1) // count(*) OVER () AS INT) AS amount_score
+FROM m
+"""
+
+UNUSUAL_AMOUNTS_SQL = f"""
+WITH k AS (SELECT * FROM ({CURRENT_SETTLEMENTS_SQL})
+           WHERE settlement_status = 'SUCCESS' AND merchant_id IS NOT NULL AND gross_amount > 0 AND NOT isnan(gross_amount)),
+u AS (SELECT merchant_id, median(gross_amount) AS usual_amount FROM k GROUP BY 1 HAVING count(*) >= 10)
+SELECT settlement_id, merchant_id, settlement_ts, gross_amount, usual_amount, gross_amount / usual_amount AS times_usual
+FROM k JOIN u USING (merchant_id) WHERE gross_amount > 20 * usual_amount
+"""
