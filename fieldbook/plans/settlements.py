@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldbook.functions import (
     TIMESTAMP_TEXT,
@@ -19,10 +20,13 @@ from fieldbook.functions import (
 from fieldbook.operators import attach_dimension, rank_by_value, unmatched_rows
 from fieldbook.plans import kyc
 from fieldbook.session import cut_lineage, source_tag, use_utc
-from fieldbook.sources import RawTables, latest_version, read_raw, write_table
+from fieldbook.sources import RawTables, latest_version, read_csv, read_raw, write_table
+from fieldbook.sources.schemas import SETTLEMENTS
 
 SUCCESS = "SUCCESS"
 AS_OF = dt.date(2026, 1, 1)
+#: Text that is an amount: a decimal number, with or without exponent, NaN or an infinity.
+AMOUNT_PATTERN = r"(?i)\A\s*([+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?)\s*\z"
 
 
 def type_settlements(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -42,6 +46,26 @@ def load_settlements(
     return settlements, kyc.load_profiles(spark, tables, fmt, strict)
 
 
+def import_deliveries(
+    spark: SparkSession, path: str, schema: T.StructType = SETTLEMENTS, quarantine: str = "settlements_quarantine"
+) -> DataFrame:
+    """Settlements from the CSV files of ``path``, whose columns may differ in order and number.
+
+    Columns are matched by header name; those that ``schema`` lacks are kept as text. Rows whose
+    ``gross_amount`` is not a number go, with all of their text as delivered, to the table
+    ``quarantine``, which shows the rows of the latest import. Texts keep outer blanks, and empty
+    ones become NULL.
+    """
+    use_utc(spark)
+    as_text = T.StructType([T.StructField(field.name, T.StringType()) for field in schema])
+    delivered = read_csv(spark, path, as_text, multiLine="true", escape='"')
+    delivered = delivered.select(*(F.nullif(F.col(f"`{name}`"), F.lit("")).alias(name) for name in delivered.columns))
+    amount = F.coalesce(F.regexp_like("gross_amount", F.lit(AMOUNT_PATTERN)), F.lit(False))
+    write_table(delivered.filter(~amount), quarantine)
+    numbers = {field.name: F.col(field.name).try_cast(field.dataType) for field in schema if field.dataType != T.StringType()}
+    return type_settlements(delivered.filter(amount).withColumns(numbers))
+
+
 def enrich(settlements: DataFrame, merchants: DataFrame) -> DataFrame:
     """Settlements joined to profiles on merchant_id, with ``merchant_label`` (name - city,
     NULL city as 'Unknown') and ``net_amount`` = gross - fee."""

@@ -7,6 +7,7 @@ from fieldbook.sources.tables import (
     csv_mode,
     latest_version,
     raw_path,
+    read_csv,
     read_published,
     read_raw,
     read_table,
@@ -20,6 +21,7 @@ __all__ = [
     "csv_mode",
     "latest_version",
     "raw_path",
+    "read_csv",
     "read_published",
     "read_raw",
     "read_table",

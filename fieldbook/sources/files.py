@@ -30,6 +30,19 @@ def mark(spark: SparkSession, path: str) -> None:
     fs.create(hpath, False).close()
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """First line of a text file, unpacked if its name says that it is compressed; None if empty."""
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration())
+    codec, stream = codecs.getCodec(hpath), fs.open(hpath)
+    try:
+        reader = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return jvm.java.io.BufferedReader(reader).readLine()
+    finally:
+        stream.close()
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.getFileStatus(hpath).isDirectory()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldbook.sources.files import mark, path_exists, subfolders
+from fieldbook.sources.files import first_line, mark, path_exists, subfolders
 from fieldbook.sources.schemas import RAW_SCHEMAS
 
 
@@ -42,26 +42,44 @@ def read_table(
     """Read ``path`` with a declared schema, never by inference.
 
     Columns are bound by name: columns that the schema lacks are left out, and declared ones
-    that the file lacks are NULL. CSV needs a header row, the same in all files of a folder,
-    and turns values that do not fit the declared type into NULL instead of failing
-    (PERMISSIVE mode).
+    that the file lacks are NULL. CSV needs a header row in every file, and turns values that do
+    not fit the declared type into NULL instead of failing (PERMISSIVE mode).
     """
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        header = spark.read.options(**options).option("header", "true").csv(path).columns
-        declared = {field.name: field for field in schema}
-        stored = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in header])
-        reader = spark.read.schema(stored).option("header", "true").option("mode", "PERMISSIVE")
-        rows = reader.options(**options).csv(path)
-        return rows.select([
-            F.col(f"`{field.name}`") if field.name in header else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in schema
-        ])
+        return read_csv(spark, path, schema, **options).select(*(f"`{name}`" for name in schema.fieldNames()))
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.format(fmt).load(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """Read the CSV files of ``path``, each by its own header row, whatever the order and number
+    of its columns.
+
+    The result has the columns of ``schema``, NULL where a file lacks one, and then all others
+    that any file has, as text. Files with the same header are read together; to find them, the
+    first line of each file is read when the job is planned.
+    """
+    by_header: dict[str, list[str]] = {}
+    for file in sorted(spark.read.text(path).inputFiles()):
+        line = first_line(spark, file)
+        if line:
+            by_header.setdefault(line, []).append(file)
+    rows = spark.createDataFrame([], schema)
+    declared = {field.name: field for field in schema}
+    for number, files in enumerate(by_header.values()):
+        header = spark.read.options(**options).option("header", "true").csv(files[0]).columns
+        stored = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in header])
+        reader = spark.read.schema(stored).option("header", "true").option("mode", "PERMISSIVE")
+        part = reader.options(**options).csv(files)
+        missing = {name: F.lit(None).cast(field.dataType) for name, field in declared.items() if name not in header}
+        extra = [name for name in header if name not in declared]
+        part = part.withColumns(missing).select(*(f"`{name}`" for name in [*declared, *extra]))
+        rows = rows.unionByName(part, allowMissingColumns=True) if number else part
+    return rows
+
+
 def csv_mode(fmt: str, strict: bool) -> dict[str, str]:
     """Read options under which CSV values that don't fit their type fail the job."""
     return {"mode": "FAILFAST"} if strict and fmt == "csv" else {}

@@ -1,6 +1,22 @@
 """The jobs that have reference SQL, with that SQL."""
 
-from fieldbook.plans import ads, deliveries, kyc, loans, reactors, rides, settlements, swaps, trips, vitals
+from fieldbook.plans import (
+    ads,
+    batches,
+    deliveries,
+    irrigation,
+    kyc,
+    loans,
+    quality,
+    reactors,
+    rides,
+    settlements,
+    swaps,
+    tracks,
+    triage,
+    trips,
+    vitals,
+)
 
 CASES = [
     (kyc.kyc_load, kyc.TYPED_PROFILES_SQL),
@@ -80,5 +96,18 @@ CASES = [
     (kyc.current_profile_per_merchant, kyc.CURRENT_PROFILES_SQL),
     (settlements.settlement_repeats, settlements.REPEAT_AUDIT_SQL),
     (settlements.publish_current_settlements, settlements.CURRENT_SETTLEMENTS_SQL),
+    (vitals.patient_alert_episodes, vitals.ALERT_EPISODES_SQL),
+    (reactors.reactor_month_occupancy, reactors.OCCUPANCY_SQL),
+    (triage.passed_over_cases, triage.OVERTAKEN_SQL),
+    (irrigation.publish_leak_alerts, irrigation.LEAK_ALERTS_SQL),
+    (batches.batch_outlook, batches.POTENCY_OUTLOOK_SQL),
+    (tracks.ranked_artists, tracks.ARTIST_LEADERBOARD_SQL),
+    (loans.publish_also_borrowed, loans.ALSO_BORROWED_SQL),
+    (settlements.publish_merchant_statements, settlements.STATEMENTS_SQL),
+    (settlements.segmented_merchants, settlements.SEGMENTS_SQL),
+    (settlements.flagged_amounts, settlements.UNUSUAL_AMOUNTS_SQL),
+    (quality.raw_data_quality, quality.DATA_QUALITY_SQL),
+    (rides.monthly_retention, rides.RETENTION_SQL),
+    (rides.pooling_plan, rides.POOLING_SQL),
     (vitals.care_team_heart_rate_quantiles, vitals.TEAM_HEART_RATE_QUANTILES_SQL),
 ]

@@ -12,6 +12,7 @@ import duckdb
 RAW_TABLES = [
     "merchants", "settlements", "patients", "observations", "reactors", "runs", "campaigns",
     "impressions", "trips", "swaps", "loans", "rides", "events", "part", "lineitem",
+    "triage_cases", "vaccine_batches", "music_tracks", "irrigation_records",
 ]
 
 
