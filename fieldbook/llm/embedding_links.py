@@ -19,8 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.components import connected_components, spanning_labels
+from fieldbook.llm.components import spanning_labels
 from fieldbook.llm.corpus import read_corpus
+from fieldbook.operators import connected_components
 from fieldbook.session import cut_lineage
 
 MIN_COSINE = 0.9

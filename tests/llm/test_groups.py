@@ -7,7 +7,8 @@ import numpy as np
 import xxhash
 
 import corpus_pipeline
-from fieldbook.llm import chat_trees, components, embedding_links, simhash_links, warc_archive
+from fieldbook.llm import chat_trees, embedding_links, simhash_links, warc_archive
+from fieldbook.operators import connected_components
 
 
 def brute_components(ids, linked):
@@ -23,9 +24,9 @@ def brute_components(ids, linked):
 
 def test_components_of_chains_stars_and_repeats(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, 501 + i) for i in range(80)] + [(7, 7), (9, 8), (8, 9), (None, 3)]
-    found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(101, 161)} | {501 + i: 500 for i in range(80)} | {9: 8}
-    assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
 def test_slice_hashes_equal_the_library():
