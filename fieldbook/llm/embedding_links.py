@@ -1,12 +1,13 @@
 """Near-duplicate embeddings by tiled comparison in PCA order.
 
 Vectors are scaled to length 1 and turned so that their leading dimensions hold most of the
-variance. Sorted by the first of them they are cut into tiles. Two tiles are compared only if
+variance. Sorted by their place along several of these they are cut into tiles. Two tiles are compared only if
 their bounding boxes in the leading dimensions allow a cosine at the threshold, and only those
 vectors of one tile are sent to the other that its box allows. Within a pair of tiles products
 are summed over leading dimensions first; what the remaining ones can add is bounded by the
 norms of the remaining parts, and comparison stops once no pair can reach the threshold.
-Pairs that remain are decided in double precision on the vectors as given.
+Pairs that remain are decided in double precision on the vectors as given. Tiles are compared in
+strips, and links are kept as a matrix of truth values, so many similar vectors take no more memory.
 """
 
 from __future__ import annotations
@@ -19,14 +20,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.components import spanning_labels
 from fieldbook.llm.corpus import read_corpus
+from fieldbook.llm.whitening import matrix, summed
 from fieldbook.operators import connected_components
 from fieldbook.session import cut_lineage
 
 MIN_COSINE = 0.9
 TILE_ROWS = 2048
-MAX_TILES = 1 << 14
+STRIP_ROWS = 256
+#: Boxes that the driver holds at most; more than that many full tiles of vectors get larger tiles.
+MAX_TILES = 1 << 16
+AXES_SAMPLE = 100_000
 BOX_DIMS = 8
 SLAB_DIMS = 16
 #: Room for rounding in the bounds, which only rule pairs out.
@@ -34,62 +38,97 @@ SLACK = 1e-5
 VECTOR_FIELDS = ("ids", "copies", "vectors")
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    """Rows of a list column of one length, as doubles of length 1."""
-    rows = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+def unit_rows(rows: np.ndarray) -> np.ndarray:
+    """Rows as doubles of length 1."""
+    rows = rows.astype(np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
-    """Axes of most variance first, as columns, from the second moments of all rows."""
+def principal_axes(vectors: DataFrame, dims: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Axes of most variance first, as columns, and the spread along them.
+
+    They come from about ``AXES_SAMPLE`` of the ``count`` vectors, chosen by hash; any axes give
+    the same links."""
+
+    def products(rows: np.ndarray) -> np.ndarray:
+        rows = unit_rows(rows)
+        return rows.T @ rows
+
+    sample = vectors.where(F.pmod(F.xxhash64("embedding"), F.lit(count // AXES_SAMPLE + 1)) == 0)
+    total = summed(sample.select(F.col("embedding").alias("vector")), dims * dims, products).reshape(dims, dims)
+    values, axes = np.linalg.eigh(total / max(np.trace(total), 1))
+    return axes[:, ::-1].copy(), np.sqrt(np.maximum(values[::-1], 1e-12))
 
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((dims, dims))
-        for batch in batches:
-            rows = _matrix(batch.column("embedding"))
-            total += rows.T @ rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(dims * dims)), pa.array(total.ravel())], ["cell", "x"])
 
-    summed = vectors.select("embedding").mapInArrow(moments, "cell long, x double").groupBy("cell").agg(F.sum("x"))
-    total = np.zeros(dims * dims)
-    for cell, x in summed.collect():
-        total[cell] = x
-    return np.linalg.eigh(total.reshape(dims, dims))[1][:, ::-1].copy()
+def places(turned: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Sort keys that put vectors next to each other that are close along the leading axes: the
+    first bit of their place on each axis, then the second ones and so on."""
+    shares = 1 / (1 + np.exp(np.clip(-1.7 * turned[:, :BOX_DIMS] / spread[:BOX_DIMS], -50, 50)))
+    steps, keys = (shares * 16).astype(np.int64).clip(0, 15), np.zeros(len(turned), np.int64)
+    for bit in (3, 2, 1, 0):
+        for axis in range(steps.shape[1]):
+            keys = keys << 1 | steps[:, axis] >> bit & 1
+    return keys
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of rows of ``a`` and ``b`` with at least ``min_cosine``."""
+def linked(a: np.ndarray, b: np.ndarray, axes: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Which rows of ``a`` and ``b`` have at least ``min_cosine``, as a matrix, in strips of rows."""
+    found = np.zeros((len(a), len(b)), bool)
     turned_a, turned_b = (a @ axes).astype(np.float32), (b @ axes).astype(np.float32)
-    products = np.zeros((len(a), len(b)), np.float32)
-    for start in range(0, axes.shape[1], SLAB_DIMS):
-        stop = start + SLAB_DIMS
-        products += turned_a[:, start:stop] @ turned_b[:, start:stop].T
-        rest_a, rest_b = (np.linalg.norm(x[:, stop:], axis=1) for x in (turned_a, turned_b))
-        open_pairs = products + rest_a[:, None] * rest_b[None, :] >= min_cosine - SLACK
-        if not open_pairs.any():
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-    rows, columns = (np.flatnonzero(open_pairs.any(axis=axis)) for axis in (1, 0))
-    i, j = np.nonzero((a[rows] @ b[columns].T >= min_cosine) & open_pairs[np.ix_(rows, columns)])
-    return rows[i], columns[j]
-
-
-def build_tiles(vectors: DataFrame, axes: np.ndarray, tile_rows: int) -> DataFrame:
+    cuts = range(SLAB_DIMS, axes.shape[1] + SLAB_DIMS, SLAB_DIMS)
+    rest_a, rest_b = ([np.linalg.norm(x[:, cut:], axis=1) for cut in cuts] for x in (turned_a, turned_b))
+    for start in range(0, len(a), STRIP_ROWS):
+        strip = slice(start, start + STRIP_ROWS)
+        products = np.zeros((len(a[strip]), len(b)), np.float32)
+        for slab, cut in enumerate(cuts):
+            products += turned_a[strip, cut - SLAB_DIMS : cut] @ turned_b[:, cut - SLAB_DIMS : cut].T
+            near = products + rest_a[slab][strip, None] * rest_b[slab] >= min_cosine - SLACK
+            if not near.any():
+                break
+        else:
+            rows, columns = (np.flatnonzero(near.any(axis=axis)) for axis in (1, 0))
+            exact = a[strip][rows] @ b[columns].T >= min_cosine
+            found[start + rows[:, None], columns] = exact & near[np.ix_(rows, columns)]
+    return found
+
+
+def groups(found: np.ndarray, shift: int) -> np.ndarray:
+    """First node reachable from each node. Rows are the nodes from 0 on, columns those from
+    ``shift`` on, which may be the same."""
+    n_rows, n_columns = found.shape
+    labels = np.arange(max(n_rows, shift + n_columns), dtype=np.int32)
+    columns, none = slice(shift, shift + n_columns), np.int32(len(labels))
+    while True:
+        after = labels.copy()
+        for start in range(0, n_rows, STRIP_ROWS):
+            strip = slice(start, min(start + STRIP_ROWS, n_rows))
+            after[strip] = np.minimum(after[strip], np.where(found[strip], labels[columns], none).min(axis=1))
+            after[columns] = np.minimum(after[columns], np.where(found[strip], labels[strip, None], none).min(axis=0))
+        # the first node of a group follows its members, then all follow it
+        np.minimum.at(after, labels, after.copy())
+        after = after[after]
+        if np.array_equal(after, labels):
+            return labels
+        labels = after
+
+
+def build_tiles(vectors: DataFrame, axes: np.ndarray, spread: np.ndarray, tile_rows: int) -> DataFrame:
     """Cut vectors (``id``, ``copies``, ``embedding``) into tiles with their boxes."""
-    dims = len(axes)
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = _matrix(batch.column("embedding")) @ axes[:, 0]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first)], [*batch.schema.names, "place"])
+            if batch.num_rows:
+                keys = places(unit_rows(matrix(batch.column("embedding"))) @ axes, spread)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys)], [*batch.schema.names, "place"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, held = TaskContext.get().partitionId() << 32, None
 
         def pack(part: pa.Table) -> pa.RecordBatch:
-            rows = _matrix(part["embedding"].combine_chunks())
-            leading = (rows @ axes)[:, :BOX_DIMS]
+            rows = matrix(part["embedding"].combine_chunks())
+            leading = (unit_rows(rows) @ axes)[:, :BOX_DIMS]
             box = np.stack([leading.min(axis=0), leading.max(axis=0)])
-            packed = [part["id"].to_numpy(), part["copies"].to_numpy(), rows]
+            packed = [part["id"].to_numpy(), part["copies"].to_numpy(), rows.astype(np.float32)]
             return pa.RecordBatch.from_arrays(
                 [pa.array([tile], pa.int64()), *(pa.array([x.tobytes()], pa.binary()) for x in (box, *packed))],
                 ["tile", "box", *VECTOR_FIELDS],
@@ -104,14 +143,14 @@ def build_tiles(vectors: DataFrame, axes: np.ndarray, tile_rows: int) -> DataFra
         if held is not None and held.num_rows:
             yield pack(held)
 
-    placed = vectors.mapInArrow(turn, "id long, copies long, embedding array<float>, place double")
-    placed = cut_lineage(placed).repartitionByRange("place").sortWithinPartitions("place")
+    placed = vectors.mapInArrow(turn, "id long, copies long, embedding array<float>, place long")
+    placed = cut_lineage(placed).repartitionByRange("place", "id").sortWithinPartitions("place", "id")
     return placed.mapInArrow(cut, "tile long, box binary, ids binary, copies binary, vectors binary")
 
 
 def tile_links(tiles: DataFrame, axes: np.ndarray, min_cosine: float) -> DataFrame:
     """Per pair of compared tiles and vector: ``id``, ``links`` (vectors found there, with
-    copies) and ``other`` (the smallest id connected there). The driver holds the boxes, at
+    copies) and ``other`` (one id for all that are connected there). The driver holds the boxes, at
     most about ``MAX_TILES``."""
     dims, reach = len(axes), 2 - 2 * min_cosine + SLACK
     kept = min(BOX_DIMS, dims)
@@ -121,7 +160,7 @@ def tile_links(tiles: DataFrame, axes: np.ndarray, min_cosine: float) -> DataFra
 
     def unpack(row: dict, prefix: str = "") -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         ids, copies = (np.frombuffer(row[prefix + name], np.int64) for name in VECTOR_FIELDS[:2])
-        return ids, copies, np.frombuffer(row[prefix + "vectors"]).reshape(-1, dims)
+        return ids, copies, np.frombuffer(row[prefix + "vectors"], np.float32).reshape(-1, dims)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +168,7 @@ def tile_links(tiles: DataFrame, axes: np.ndarray, min_cosine: float) -> DataFra
                 ids, copies, vectors = unpack(row)
                 low, high = np.frombuffer(row["box"]).reshape(2, kept)
                 gaps = np.maximum(np.maximum(boxes[:, 0] - high, low - boxes[:, 1]), 0)
-                leading = vectors @ axes[:, :kept]
+                leading = unit_rows(vectors) @ axes[:, :kept]
                 for tile in np.flatnonzero(((gaps**2).sum(axis=1) <= reach) & (numbers > row["tile"])):
                     away = np.maximum(np.maximum(boxes[tile, 0] - leading, leading - boxes[tile, 1]), 0)
                     some = (away**2).sum(axis=1) <= reach
@@ -140,33 +179,37 @@ def tile_links(tiles: DataFrame, axes: np.ndarray, min_cosine: float) -> DataFra
                             ["tile", *(f"visiting_{name}" for name in VECTOR_FIELDS)],
                         )
 
-    def count(ids: np.ndarray, i: np.ndarray, j: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-        links = np.bincount(i, weights[j], len(ids)).astype(np.int64)
-        order = np.argsort(ids, kind="stable")
-        rank = np.empty(len(ids), np.int64)
-        rank[order] = np.arange(len(ids))
-        other = ids[order][spanning_labels(len(ids), rank[i], rank[j])[rank]]
-        found = links > 0
+    def count(ids: np.ndarray, copies: np.ndarray, found: np.ndarray, shift: int) -> pa.RecordBatch:
+        n_rows, n_columns = found.shape
+        links = np.zeros(len(ids), np.int64)
+        for start in range(0, n_rows, STRIP_ROWS):
+            strip = slice(start, min(start + STRIP_ROWS, n_rows))
+            weights = found[strip].astype(np.float64)
+            links[strip] += (weights @ copies[shift : shift + n_columns]).astype(np.int64)
+            if shift:
+                links[shift:] += (copies[strip] @ weights).astype(np.int64)
+        some = links > 0
+        other = ids[groups(found, shift)] if some.any() else ids
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[found]), pa.array(links[found]), pa.array(other[found])], ["id", "links", "other"]
+            [pa.array(ids[some]), pa.array(links[some]), pa.array(other[some])], ["id", "links", "other"]
         )
 
     def compare_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 ids, copies, vectors = unpack(row)
-                i, j = linked_pairs(vectors, vectors, axes, min_cosine)
-                apart = i != j
-                yield count(ids, i[apart], j[apart], copies)
+                vectors = unit_rows(vectors)
+                found = linked(vectors, vectors, axes, min_cosine)
+                np.fill_diagonal(found, False)
+                yield count(ids, copies, found, 0)
 
     def compare_visiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 ids, copies, vectors = unpack(row)
                 more_ids, more_copies, more_vectors = unpack(row, "visiting_")
-                i, j = linked_pairs(vectors, more_vectors, axes, min_cosine)
-                i, j = np.append(i, j + len(ids)), np.append(j + len(ids), i)
-                yield count(np.append(ids, more_ids), i, j, np.append(copies, more_copies))
+                found = linked(unit_rows(vectors), unit_rows(more_vectors), axes, min_cosine)
+                yield count(np.append(ids, more_ids), np.append(copies, more_copies), found, len(ids))
 
     schema = "id long, links long, other long"
     visits = tiles.mapInArrow(
@@ -176,11 +219,11 @@ def tile_links(tiles: DataFrame, axes: np.ndarray, min_cosine: float) -> DataFra
     return tiles.mapInArrow(compare_own, schema).union(across)
 
 
-def _links_of_length(unique: DataFrame, dims: int, min_cosine: float, tile_rows: int) -> DataFrame:
+def _links_of_length(unique: DataFrame, dims: int, count: int, min_cosine: float, tile_rows: int) -> DataFrame:
     """``embedding``, ``n_links`` and ``component_id`` of different vectors (``id``, ``copies``,
     ``embedding``) that all have ``dims`` components."""
-    axes = principal_axes(unique, dims)
-    tiles = cut_lineage(build_tiles(unique, axes, tile_rows))
+    axes, spread = principal_axes(unique, dims, count)
+    tiles = cut_lineage(build_tiles(unique, axes, spread, max(tile_rows, count // MAX_TILES)))
     found = cut_lineage(tile_links(tiles, axes, min_cosine))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -217,7 +260,7 @@ def embedding_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, tile_row
     named = unique.select("embedding", F.col("copies").alias("n_links"), F.col("id").alias("component_id")).limit(0)
     for number, (dims, count) in enumerate(lengths):
         part = unique.where(size == dims) if len(lengths) > 1 else unique
-        links = _links_of_length(part, dims, min_cosine, max(tile_rows, count // MAX_TILES))
+        links = _links_of_length(part, dims, count, min_cosine, tile_rows)
         named = named.union(links) if number else links
     return rows.join(named, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")

@@ -81,6 +81,18 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_links.embedding_links(vectors.limit(0)).count() == 0
 
 
+def test_large_groups_of_similar_vectors(spark):
+    """Near-equal vectors over several tiles, and a chain in which only neighbours are linked."""
+    rng = np.random.default_rng(7)
+    rows = (np.ones((5000, 16)) + 0.001 * rng.normal(size=(5000, 16))).astype(np.float32).tolist()
+    angles = np.arange(12) * 0.4
+    rows += [[float(np.cos(angle)), float(np.sin(angle)), *[0.0] * 14] for angle in angles]
+    table = spark.createDataFrame([(i, row) for i, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_links.embedding_links(table).collect()}
+    assert all(found[i] == (4999, 0) for i in range(5000))
+    assert [found[5000 + i] for i in range(12)] == [(1 if i in (0, 11) else 2, 5000) for i in range(12)]
+
+
 def test_vectors_of_every_length_are_compared(spark):
     rows = [(i, [1.0, 0.0, i / 100]) for i in range(5)]
     rows += [(10, [1.0, 0.0]), (11, [1.0, 0.0]), (12, [2.0, 0.1]), (13, [0.0, 1.0]), (20, [1.0] * 5), (21, [1.0] * 5), (30, [3.0])]
