@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldbook.plans.ads import CLICKED, DELIVERED, load_campaigns, load_impressions
+from fieldbook.plans.ads import CLICKED, DELIVERED, load_campaigns
 from fieldbook.session import stream_paths, use_utc
 from fieldbook.streaming.sources import FILES_PER_TRIGGER, drain, read_raw_stream
-from fieldbook.streaming.tables import append_changes, compact, current_rows, read_sink
+from fieldbook.streaming.tables import add_batches, all_batches, append_changes, compact, current_rows, summarize_batches
 
 SUMMARY_JOB = "impression_summary_stream_v1"
-WINDOW_JOB = "impression_hourly_windows_v1"
+WINDOW_JOB = "impression_hourly_windows_v2"
 LATENESS = "4 days"
 WINDOW = "1 hour"
 
@@ -28,13 +26,14 @@ SUMMARY_SCHEMA = T.StructType(
         T.StructField("click_count", T.LongType()),
     ]
 )
-WINDOW_SCHEMA = T.StructType(
+PART_SCHEMA = T.StructType(
     [
         T.StructField("campaign_id", T.StringType()),
         T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()),
         T.StructField("impression_count", T.LongType()),
         T.StructField("total_spend", T.DoubleType()),
+        T.StructField("newest", T.TimestampType()),
     ]
 )
 
@@ -98,93 +97,72 @@ def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- hourly windows
 
 
-def hourly_windows(impressions: DataFrame) -> DataFrame:
-    """Delivered impressions and spend per campaign and one-hour event-time window.
+def _window_parts(impressions: DataFrame) -> DataFrame:
+    """What some impressions add to each campaign's hourly windows, and the newest time seen."""
+    hour = F.window("impression_ts", WINDOW)
+    delivered = F.col("delivery_status") == DELIVERED
+    return impressions.groupBy("campaign_id", hour.alias("w")).agg(
+        F.count_if(delivered).alias("impression_count"),
+        F.sum(F.when(delivered, F.col("spend_amount"))).alias("total_spend"),
+        F.max("impression_ts").alias("newest"),
+    ).select("campaign_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+             "impression_count", "total_spend", "newest")
 
-    With the watermark, a window is final once the stream has seen an impression 4 days
-    past the window's end; rows arriving later than that are dropped.
-    """
-    delivered = impressions.filter(F.col("delivery_status") == DELIVERED)
-    if impressions.isStreaming:
-        delivered = delivered.withWatermark("impression_ts", LATENESS)
-    grouped = delivered.groupBy(F.window("impression_ts", WINDOW).alias("w"), "campaign_id").agg(
-        F.count(F.lit(1)).alias("impression_count"), F.sum("spend_amount").alias("total_spend")
-    )
-    return grouped.select(
-        "campaign_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "impression_count",
-        "total_spend",
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("campaign_id", "window_start", "window_end").agg(
+        F.sum("impression_count").alias("impression_count"), F.sum("total_spend").alias("total_spend"), F.max("newest").alias("newest")
     )
 
 
+def hourly_windows(impressions: DataFrame) -> DataFrame:
+    """Delivered impressions and spend per campaign and one-hour event-time window."""
+    return _window_parts(impressions).filter(F.col("impression_count") > 0).drop("newest")
+
+
 def start_windows(
     spark: SparkSession, base_dir: str, table_path: str | None = None, checkpoint: str | None = None,
-    available_now: bool = True, max_files_per_trigger: int | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = FILES_PER_TRIGGER,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Emit each closed window once into an append-only Parquet table.
+    """Store what each micro-batch adds to the hourly windows.
 
-    The watermark moves between micro-batches, and rows behind it are dropped. Taking all
-    pending files in one micro-batch, which is the default, counts every row of a backlog
-    however many files it has.
+    The sums are added up on reading, so a row counts in its window however late it arrives, and
+    the result depends neither on the order of the files nor on how they fall into batches. The
+    stream itself keeps no state.
     """
     use_utc(spark)
     default_table, default_checkpoint = stream_paths(spark, WINDOW_JOB, base_dir)
-    windows = hourly_windows(read_raw_stream(spark, base_dir, "impressions", max_files_per_trigger))
-    writer = _writer(windows, checkpoint or default_checkpoint, available_now, interval).outputMode("append")
-    return writer.format("parquet").option("path", table_path or default_table).start()
+    add = add_batches(table_path or default_table)
+    stream = read_raw_stream(spark, base_dir, "impressions", max_files_per_trigger)
+    writer = _writer(stream, checkpoint or default_checkpoint, available_now, interval)
+    return writer.foreachBatch(lambda batch, batch_id: add(_window_parts(batch), batch_id)).start()
 
 
-def closed_windows(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Windows the stream has emitted so far."""
-    return read_sink(spark, table_path or stream_paths(spark, WINDOW_JOB, base_dir)[0], WINDOW_SCHEMA)
+def _stored_windows(spark: SparkSession, base_dir: str, table_path: str | None) -> DataFrame:
+    path = table_path or stream_paths(spark, WINDOW_JOB, base_dir)[0]
+    return _add_up(all_batches(spark, path, PART_SCHEMA))
 
 
-def final_windows(
-    spark: SparkSession, base_dir: str, table_path: str | None = None, watermark: dt.datetime | None = None
-) -> DataFrame:
-    """Every window once the stream is drained and all windows are closed.
+def final_windows(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every window over all impressions read so far; right once the input has ended."""
+    return _stored_windows(spark, base_dir, table_path).filter(F.col("impression_count") > 0).drop("newest")
 
-    Windows whose lateness allowance has not passed are still open in the stream's state:
-    they end after the final watermark and are missing from the emitted table, so the
-    drained result adds them from a batch pass over the input's last hours before the
-    watermark (a range the Parquet scan prunes by time). Rows the stream dropped as too
-    late stay dropped. ``watermark`` is the stream's final watermark; without it, it is the
-    newest delivered time minus the allowance.
-    """
-    emitted = closed_windows(spark, base_dir, table_path)
-    delivered = load_impressions(spark, base_dir).filter(F.col("delivery_status") == DELIVERED)
-    if watermark is None:
-        newest = delivered.agg(F.max("impression_ts")).first()[0]
-        if newest is None:
-            return emitted
-        mark = F.lit(newest) - F.expr(f"INTERVAL {LATENESS}")
-    else:
-        mark = F.lit(watermark)
-    recent = delivered.filter(F.col("impression_ts") >= mark - F.expr(f"INTERVAL {WINDOW}"))
-    still_open = hourly_windows(recent).filter(F.col("window_end") > mark)
-    keys = ["campaign_id", "window_start"]
-    pending = still_open.join(
-        emitted.select(*[F.col(k).alias(f"__e_{k}") for k in keys]),
-        on=[still_open[k].eqNullSafe(F.col(f"__e_{k}")) for k in keys],
-        how="left_anti",
-    )
-    return emitted.unionByName(pending)
+
+def closed_windows(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """The published windows of a running stream: those that ended more than the lateness
+    allowance before the newest impression. Rows that arrive later still correct them."""
+    newest = _stored_windows(spark, base_dir, table_path).agg(F.max("newest")).first()[0]
+    passed = F.col("window_end") < F.lit(newest) - F.expr(f"INTERVAL {LATENESS}")
+    return final_windows(spark, base_dir, table_path).filter(passed)
 
 
-def _final_watermark(query: StreamingQuery) -> dt.datetime | None:
-    """The watermark the stream reported last, if it reported one during this run."""
-    for progress in reversed(query.recentProgress or []):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            return dt.datetime.fromisoformat(mark.replace("Z", "+00:00"))
-    return None
+def compact_windows(spark: SparkSession, base_dir: str, table_path: str | None = None) -> None:
+    """Add up the batches stored so far, so that later reads skip them."""
+    summarize_batches(spark, table_path or stream_paths(spark, WINDOW_JOB, base_dir)[0], _add_up, PART_SCHEMA)
 
 
 def run_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Process every impression file present now and return the drained window table."""
-    query = start_windows(spark, base_dir)
-    drain(query)
-    return final_windows(spark, base_dir, watermark=_final_watermark(query))
+    drain(start_windows(spark, base_dir))
+    return final_windows(spark, base_dir)

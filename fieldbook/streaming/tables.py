@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldbook.sources.files import path_exists, subfolders
+from fieldbook.sources.files import mark, path_exists, qualified, subfolders
 
 BATCH = "batch_id"
+#: Written last into a folder that is complete.
+_COMPLETE = "_COMPLETE"
 
 
 def append_changes(path: str) -> Callable[[DataFrame, int], None]:
@@ -34,6 +36,50 @@ def append_changes(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _write_folder(df: DataFrame, root: str, prefix: str, number: int) -> str:
+    folder = f"{root}/{prefix}{number:020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(folder)
+    mark(df.sparkSession, f"{folder}/{_COMPLETE}")
+    return qualified(df.sparkSession, folder)
+
+
+def _complete_folders(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """One complete folder per number."""
+    return {
+        int(folder.rsplit("/", 1)[-1][len(prefix):].split("-")[0]): folder
+        for folder in subfolders(spark, root, prefix)
+        if path_exists(spark, f"{folder}/{_COMPLETE}")
+    }
+
+
+def add_batches(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for rows that are added up on reading, so each batch has to
+    count once. Every attempt at a batch has a folder of its own, of which :func:`all_batches`
+    reads one."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_folder(batch, path.rstrip("/"), "batch-", batch_id)
+
+    return write
+
+
+def all_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of every batch stored by :func:`add_batches`: those of the latest summary, which
+    stands for all batches up to its own number, and those of later batches."""
+    summaries = _complete_folders(spark, path, _UPTO)
+    last = max(summaries, default=-1)
+    folders = [folder for number, folder in _complete_folders(spark, path, "batch-").items() if number > last]
+    folders += [summaries[last]] if summaries else []
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def summarize_batches(spark: SparkSession, path: str, add_up: Callable[[DataFrame], DataFrame], schema: T.StructType) -> None:
+    """Store the rows of all batches so far as one summary, added up by ``add_up``."""
+    batches = _complete_folders(spark, path, "batch-")
+    if max(batches, default=-1) > max(_complete_folders(spark, path, _UPTO), default=-1):
+        _write_folder(add_up(all_batches(spark, path, schema)), path.rstrip("/"), _UPTO, max(batches))
+
+
 SNAPSHOTS = "_snapshots"
 _UPTO = "upto-"
 
@@ -44,15 +90,8 @@ def _snapshot_root(path: str) -> str:
 
 def _latest_snapshot(spark: SparkSession, path: str) -> tuple[str, int] | None:
     """(folder, last batch id it covers) of the newest committed snapshot, if any."""
-    found = [
-        (int(folder.rsplit("/", 1)[-1][len(_UPTO):].split("-")[0]), folder)
-        for folder in subfolders(spark, _snapshot_root(path), _UPTO)
-        if path_exists(spark, f"{folder}/_SUCCESS")
-    ]
-    if not found:
-        return None
-    upto, folder = max(found)
-    return folder, upto
+    found = _complete_folders(spark, _snapshot_root(path), _UPTO)
+    return (found[max(found)], max(found)) if found else None
 
 
 def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -96,9 +135,7 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], schema: T.Struc
     if snapshot is not None and snapshot[1] >= upto:
         return snapshot[0]
     rows = current_rows(spark, path, keys, schema)
-    folder = f"{_snapshot_root(path)}/{_UPTO}{upto:020d}-{uuid.uuid4().hex[:8]}"
-    rows.write.parquet(folder)
-    return _latest_snapshot(spark, path)[0]
+    return _write_folder(rows, _snapshot_root(path), _UPTO, upto)
 
 
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

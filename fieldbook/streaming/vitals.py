@@ -12,7 +12,7 @@ from fieldbook.sources.schemas import OBSERVATIONS
 from fieldbook.streaming.sources import FILES_PER_TRIGGER, drain, read_raw_stream
 from fieldbook.streaming.tables import append_changes, compact, current_rows
 
-JOB = "vitals_latest_stream_v1"
+JOB = "vitals_latest_stream_v2"
 COLUMNS = [*OBSERVATION_COLUMNS, "alert_level"]
 
 
@@ -24,14 +24,13 @@ def latest_per_patient(classified: DataFrame) -> DataFrame:
     stored one only when it wins by that order, whatever the arrival order or batch
     boundaries; the state is partially aggregated on each task before the shuffle.
     """
-    order_key = F.struct(
+    reading = F.struct(
         F.col("reading_ts").isNull().alias("no_time"),
         (-F.unix_micros("reading_ts")).alias("newest"),
-        F.col("observation_id").alias("observation_id"),
-        F.struct(*COLUMNS).alias("row"),
+        "observation_id", "systolic", "heart_rate", "device_status", "alert_level",
     )
-    best = classified.groupBy("patient_id").agg(F.min(order_key).alias("__best"))
-    return best.select(*[F.col("__best.row")[c].alias(c) for c in COLUMNS])
+    best = classified.groupBy("patient_id").agg(F.min(reading).alias("__best")).select("patient_id", "__best.*")
+    return best.withColumn("reading_ts", F.timestamp_micros(-F.col("newest"))).select(*COLUMNS)
 
 
 def start_latest(

@@ -1,6 +1,7 @@
 """Streaming jobs over a folder of files that grows between runs: results equal the batch
 jobs over all rows, and a stop and restart neither loses nor repeats a row."""
 
+import datetime as dt
 import os
 import time
 
@@ -8,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldbook.plans import ads, settlements, vitals
+from fieldbook.sources.schemas import IMPRESSIONS
 from fieldbook.streaming import impressions as impression_streams
 from fieldbook.streaming import settlements as settlement_streams
+from fieldbook.streaming import tables
 from fieldbook.streaming import vitals as vitals_streams
 from tests.support import same_rows, scale_dir
 
@@ -83,59 +86,50 @@ def test_streams_resume_without_loss_or_repeats(spark, growing_dir):
     assert again.count() == ingested.count()
 
 
-def test_windows_resume_and_emit_each_window_once(spark, tmp_path):
-    """In-order input: the drained windows equal the batch windows after a restart."""
-    src = scale_dir("sf0.001")
+@pytest.mark.parametrize("parts,runs,newest_first", [(1, 1, False), (8, 3, True), (40, 2, False)])
+def test_windows_count_every_row_in_any_order_of_files(spark, tmp_path, parts, runs, newest_first):
+    """Rows far later than the allowance count too, over one or several runs and file orders."""
     base = str(tmp_path)
-    staged = split_copy(src, base, "impressions", 4, sort_by=[("impression_ts", "ascending")])
-    write_files(staged[:2])
-    impression_streams.run_windows(spark, base)
-    write_files(staged[2:])
-    windows = impression_streams.run_windows(spark, base)
-    ok, msg = same_rows(collect(windows), collect(impression_streams.hourly_windows(ads.load_impressions(spark, base))))
+    files = split_copy(scale_dir("sf0.001"), base, "impressions", parts)
+    files = files[::-1] if newest_first else files
+    step = -(-len(files) // runs)
+    for start in range(0, len(files), step):
+        write_files(files[start : start + step])
+        drain = impression_streams.start_windows(spark, base, max_files_per_trigger=7)
+        drain.awaitTermination()
+        if start == 0 and runs > 1:
+            impression_streams.compact_windows(spark, base)
+    windows = collect(impression_streams.run_windows(spark, base))
+    impressions = ads.load_impressions(spark, base)
+    ok, msg = same_rows(windows, collect(impression_streams.hourly_windows(impressions)))
     assert ok, msg
-    emitted = collect(impression_streams.closed_windows(spark, base))
-    keys = [(r[0], r[1]) for r in emitted]
-    assert emitted and len(keys) == len(set(keys)), "a window was emitted twice"
-
-
-def test_row_later_than_allowance_is_dropped(spark, tmp_path):
-    """A row arriving more than 4 days behind the newest time, after its window closed,
-    is left out; rows within the allowance count."""
-    import datetime as dt
-
-    import pyarrow as pa
-
-    base = str(tmp_path)
-    folder = os.path.join(base, "impressions.parquet")
-    os.makedirs(folder)
-    schema = pq.read_schema(os.path.join(scale_dir("sf0.001"), "impressions.parquet"))
-    utc = dt.timezone.utc
+    assert sum(row[3] for row in windows) == impressions.filter("delivery_status = 'DELIVERED'").count()
 
-    def batch(rows):
-        cols = list(zip(*rows))
-        return pa.table([pa.array(c, type=f.type) for c, f in zip(cols, schema)], schema=schema)
 
+def test_late_rows_correct_published_windows(spark, tmp_path):
+    """A window is published 4 days after its end; rows that come later still change it. A batch
+    that is written twice counts once."""
     # made-up impressions for the test
-    day = dt.datetime(2025, 3, 1, 10, 30, tzinfo=utc)
-    first = [("I1", "CMP-0001", day, 5.0, 10.0, 1.0, "N", "DELIVERED"),
-             ("I2", "CMP-0001", day + dt.timedelta(days=6), 5.0, 10.0, 2.0, "Y", "DELIVERED")]
-    second = [("I3", "CMP-0001", day + dt.timedelta(minutes=5), 5.0, 10.0, 4.0, "N", "DELIVERED"),
-              ("I4", "CMP-0001", day + dt.timedelta(days=3), 5.0, 10.0, 8.0, "N", "DELIVERED")]
-    pq.write_table(batch(first), os.path.join(folder, "part-0000.parquet"))
-    impression_streams.run_windows(spark, base)
-    # a final batch without data advances the watermark and closes the day-1 window
-    assert [(r[1].day, r[1].hour) for r in impression_streams.closed_windows(spark, base).collect()] == [(1, 10)]
-    time.sleep(0.05)
-    pq.write_table(batch(second), os.path.join(folder, "part-0001.parquet"))
-    drained = {(r[1].day, r[1].hour): (r[3], r[4]) for r in impression_streams.run_windows(spark, base).collect()}
-    emitted = {(r[1].day, r[1].hour): (r[3], r[4]) for r in impression_streams.closed_windows(spark, base).collect()}
-    # the 10:00 window of day 1 closed after the first file; I3 came too late for it
-    assert emitted == {(1, 10): (1, 1.0)}
-    assert drained[(1, 10)] == (1, 1.0)
-    # I4 is within the allowance of the newest time seen, so its (still open) window counts it
-    assert drained[(4, 10)] == (1, 8.0)
-    assert drained[(7, 10)] == (1, 2.0)
+    day = dt.datetime(2025, 3, 1, 10, 30)
+    table = str(tmp_path / "table")
+
+    def store(batch_id, *impressions):
+        rows = [(str(i), "C", time, 5.0, 10.0, spend, "N", status) for i, (time, spend, status) in enumerate(impressions)]
+        tables.add_batches(table)(impression_streams._window_parts(spark.createDataFrame(rows, IMPRESSIONS)), batch_id)
+
+    def published():
+        return sorted((row.window_start.day, row.impression_count, row.total_spend) for row in impression_streams.closed_windows(spark, "", table).collect())
+
+    store(0, (day, 1.0, "DELIVERED"), (day + dt.timedelta(days=4), 2.0, "DELIVERED"))
+    assert published() == []
+    for _ in range(2):
+        store(1, (day + dt.timedelta(days=4, minutes=31), None, "FAILED"))
+    assert published() == [(1, 1, 1.0)]
+    late = (day + dt.timedelta(minutes=5), 4.0, "DELIVERED"), (day - dt.timedelta(hours=2), None, "DELIVERED")
+    for _ in range(2):
+        store(2, *late)
+    counts = {(row.window_start.hour, row.impression_count, row.total_spend) for row in impression_streams.closed_windows(spark, "", table).collect()}
+    assert counts == {(10, 2, 5.0), (8, 1, None)}
 
 
 def test_latest_over_many_small_batches(spark, tmp_path):
