@@ -31,6 +31,8 @@ MAX_EDIT_SHARE = 0.08
 #: Items with fewer letters and digits are too common to tell anything.
 MIN_CHARS = 32
 BLOCK_CHARS = 2_000_000
+#: Letters and digits of a text that are searched at once, and how many of them two pieces share.
+PIECE_CHARS, PIECE_OVERLAP = 4096, 2 * SEGMENT_CHARS
 TABLE_BITS = 22
 LEAK_TYPE = "array<struct<item_id: long, start: int, end: int, edits: int>>"
 
@@ -80,7 +82,9 @@ def build_index(items: list[tuple[int, str]]) -> BenchmarkIndex:
         for size, step in ((SEGMENT_CHARS, SEGMENT_CHARS // 2), (PART_CHARS, PART_STEP)):
             last = max(len(codes) - size, 0)
             cuts |= {(start, min(start + size, len(codes))) for start in [*range(0, last, step), last]}
-        for start, end in sorted(cuts):
+        # an item that repeats itself has few different segments
+        different = {codes[start:end].tobytes(): (start, end) for start, end in sorted(cuts)}
+        for start, end in different.values():
             ids.append(item_id)
             parts.append(codes[start:end])
     segments = np.zeros((len(parts), SEGMENT_CHARS), np.uint32)
@@ -155,29 +159,41 @@ def align(codes: np.ndarray, index: BenchmarkIndex, segment: np.ndarray, diagona
     return final, ends
 
 
+def matches(codes: np.ndarray, index: BenchmarkIndex) -> list[tuple[int, int, int]]:
+    """(segment, end, edits) of each segment within its budget in a piece of a text."""
+    segment, diagonal = dense_bands(gram_hashes(codes), index)
+    if not len(segment):
+        return []
+    edits, ends = align(codes, index, segment, diagonal)
+    good = edits <= index.budgets[segment]
+    return list(zip(segment[good].tolist(), ends[good].tolist(), edits[good].tolist()))
+
+
 def find_leaks(text: str | None, index: BenchmarkIndex) -> list[tuple[int, int, int, int]]:
     """(item_id, start, end, edits) of each benchmark item with a segment in ``text``.
 
     ``start`` and ``end`` are positions in ``text`` around all segments of the item that were
-    found, ``edits`` the fewest edits among the longest of them.
+    found, ``edits`` the fewest edits among the longest of them. Texts are searched in overlapping
+    pieces, any segment lying whole in one of them. Equal pieces are searched once, which is soon
+    the case in a text that repeats itself.
     """
     codes, places = letter_codes(text or "", "isalnum")
     if len(codes) < MIN_CHARS or not len(index.sizes):
         return []
-    segment, diagonal = dense_bands(gram_hashes(codes), index)
-    if not len(segment):
-        return []
-    edits, ends = align(codes, index, segment, diagonal)
-    found: dict[int, tuple[int, int, int]] = {}
-    order = np.lexsort((edits, -index.sizes[segment]))
-    for i in order[(edits <= index.budgets[segment])[order]]:
-        item_id = index.item_ids[segment[i]]
-        end = min(max(int(ends[i]), 1), len(codes))
-        start = max(end - int(index.sizes[segment[i]]), 0)
-        span = int(places[start]), int(places[end - 1]) + 1, int(edits[i])
-        old = found.get(item_id, span)
-        found[item_id] = min(old[0], span[0]), max(old[1], span[1]), old[2]
-    return [(item_id, *span) for item_id, span in found.items()]
+    known: dict[bytes, list[tuple[int, int, int]]] = {}
+    found: dict[int, tuple[int, int, int, int]] = {}
+    for first in range(0, max(len(codes) - PIECE_OVERLAP, 1), PIECE_CHARS - PIECE_OVERLAP):
+        piece = codes[first : first + PIECE_CHARS]
+        content = piece.tobytes()
+        if content not in known:
+            known[content] = matches(piece, index)
+        for segment, end, edits in known[content]:
+            item_id, size = index.item_ids[segment], int(index.sizes[segment])
+            end = first + min(max(end, 1), len(piece))
+            span = int(places[max(end - size, 0)]), int(places[end - 1]) + 1
+            start, stop, *best = found.get(item_id, (*span, -size, edits))
+            found[item_id] = min(start, span[0]), max(stop, span[1]), *min(tuple(best), (-size, edits))
+    return [(item_id, start, end, edits) for item_id, (start, end, _, edits) in found.items()]
 
 
 def leaks(text: Column, index: BenchmarkIndex) -> Column:
