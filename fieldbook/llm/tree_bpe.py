@@ -3,14 +3,18 @@
 Encodings of neighbouring text parts can be joined: only the tokens around the join can
 differ from those of the whole. A long text is therefore halved until its parts are short,
 the parts are encoded, and neighbours are joined up the tree. Joining takes a window around
-the join and lets it grow until both its edges lie between other text and white space that
-follows it. The tokenizer never merges over such an edge, and what it does on one side does
-not depend on the other, so tokens outside the window are final. Decoding concatenates the
+the join and lets it grow until both its edges lie where a word, a number or other text ends:
+before white space, or between a letter or digit and a character of another kind. The tokenizer
+never merges over such an edge, and what it does on one side does not depend on the other, so
+tokens outside the window are final. Decoding concatenates the
 bytes of the halves up the same tree.
 """
 
 from __future__ import annotations
 
+import functools
+from unicodedata import ucd_3_2_0
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +23,22 @@ from pyspark.sql import functions as F
 from fieldbook.llm.bpe import WHITE_SPACE, PartEncoder, rank_encoder, token_bytes, tokenizer_file
 from fieldbook.llm.corpus import read_corpus
 
-LEAF_CHARS = 1 << 15
+LEAF_CHARS = 1400
 LEAF_TOKENS = 1 << 14
 
 
+@functools.lru_cache(1 << 16)
+def _kind(letter: str) -> str:
+    """L, N or another letter for the kind of a character; C if tokenizers may disagree on it, as
+    on those that Unicode got later."""
+    return ucd_3_2_0.category(letter)[0]
+
+
 def _is_edge(text: str, at: int) -> bool:
-    return text[at] in WHITE_SPACE and text[at - 1] not in WHITE_SPACE
+    before, after = text[at - 1], text[at]
+    if after in WHITE_SPACE:
+        return before not in WHITE_SPACE
+    return _kind(before) in "LN" and _kind(after) not in ("C", _kind(before))
 
 
 def _tokens_in(ids: np.ndarray, n_bytes: int, lengths: np.ndarray) -> int:
