@@ -3,7 +3,8 @@
 Messages that reply to one another form trees, and every path from a first message to an
 unanswered one is a conversation. Paths are found by joining the table of ancestors with
 itself: each round doubles the distance covered, so few rounds reach the top of deep trees.
-Branches are ranked by the scores of their messages, and each chosen path becomes one text.
+Branches are ranked by the scores of their messages before any path is listed, and each chosen
+path becomes one text.
 
 In that text a turn is ``<|im_start|>role``, a line break, the message and ``<|im_end|>``.
 Wherever a message contains a control string of this or another common chat template, a
@@ -32,49 +33,62 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + CONTROL, "$1$2$3")
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """``leaf``, ``message_id`` and ``above`` (replies between the two) for every message on
-    the path from each unanswered message up to the first one.
+def branch_scores(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Every path of the reply trees by its last message (``leaf``), with its ``tree_id``, the
+    mean ``score`` and the ``length``; and the jumps that find the messages of a path.
 
-    ``messages`` has unique non-null ``message_id`` and a ``parent_id``, which is null for
-    first messages; a parent that is not in the table counts as null. Messages that reply in
-    a circle have no first one, and neither have replies to them: they are left out.
+    The n-th table of jumps leads from each message to the one 2**n replies above it, if there is
+    one. Sums of scores grow along with the jumps, so there is one row per message, not one per
+    message and path. Messages that reply in a circle have no first message, and neither have
+    replies to them: they are on no path.
     """
-    ids = messages.select("message_id", "parent_id")
-    known = ids.select(F.col("message_id").alias("parent_id"))
-    parents = cut_lineage(ids.where("parent_id IS NOT NULL").join(known, "parent_id", "left_semi"))
-    leaves = ids.join(parents.select(F.col("parent_id").alias("message_id")), "message_id", "left_anti")
-    paths = leaves.select(F.col("message_id").alias("leaf"), "message_id", F.lit(0).alias("above"))
-    jumps = parents.select("message_id", F.col("parent_id").alias("ancestor"))
-    distance, left, total = 1, jumps.count(), ids.count()
-    while left and distance <= total:
-        higher = paths.join(jumps, "message_id").select(
-            "leaf", F.col("ancestor").alias("message_id"), (F.col("above") + distance).alias("above")
+    rows = messages.select("message_id", "parent_id", "tree_id", F.coalesce("score", F.lit(0.0)).alias("total"))
+    known = rows.select(F.col("message_id").alias("top"), F.lit(True).alias("found"))
+    placed = rows.withColumnRenamed("parent_id", "top").join(known, "top", "left")
+    answered = rows.select(F.col("parent_id").alias("message_id"), F.lit(True).alias("answered")).distinct()
+    reach = cut_lineage(placed.join(answered, "message_id", "left").select(
+        "message_id", "tree_id", F.isnull("answered").alias("last"),
+        F.when(F.col("found"), F.col("top")).alias("top"), "total", F.lit(1).alias("length"),
+    ))
+    count, jumps = reach.count(), []
+    while 2 ** len(jumps) <= count:
+        moving = reach.where("top IS NOT NULL")
+        if moving.isEmpty():
+            break
+        jumps.append(moving.select("message_id", "top"))
+        above = reach.select(
+            F.col("message_id").alias("top"), F.col("top").alias("next"),
+            F.col("total").alias("more"), F.col("length").alias("further"),
         )
-        paths = cut_lineage(paths.union(higher))
-        further = jumps.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("next"))
-        jumps = cut_lineage(jumps.join(further, "ancestor").select("message_id", F.col("next").alias("ancestor")))
-        distance, left = distance * 2, jumps.count()
-    if left:
-        circular = jumps.select(F.col("message_id").alias("leaf"))
-        paths = paths.join(circular, "leaf", "left_anti")
-    return paths
+        moved = moving.join(above, "top").select(
+            "message_id", "tree_id", "last", F.col("next").alias("top"),
+            (F.col("total") + F.col("more")).alias("total"), (F.col("length") + F.col("further")).alias("length"),
+        )
+        reach = cut_lineage(reach.where("top IS NULL").union(moved))
+    branches = reach.where("last AND top IS NULL")
+    return branches.select(
+        F.col("message_id").alias("leaf"), "tree_id", (F.col("total") / F.col("length")).alias("score"), "length"
+    ), jumps
 
 
 def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
-    """The messages of the ``per_tree`` best paths of each tree (all, if None), with ``leaf``
-    and ``above``. A path's rank follows the mean ``score`` of its messages (null counts as
-    0), then its length, then the smaller leaf."""
-    tree = messages.select("message_id", "tree_id", F.coalesce("score", F.lit(0.0)).alias("score"))
-    paths = reply_paths(messages)
+    """The messages of the ``per_tree`` best paths of each tree (all, if None), with the path's
+    ``leaf`` and the number of replies ``above`` it, up to the first message.
+
+    A path's rank follows the mean ``score`` of its messages (null counts as 0), then its length,
+    then the smaller leaf. Only the chosen paths are listed. ``messages`` has unique non-null
+    ``message_id`` and a ``parent_id``, which is null for first messages; a parent that is not in
+    the table counts as null. Other columns are kept, but for any called ``leaf`` or ``above``.
+    """
+    branches, jumps = branch_scores(messages)
     if per_tree is not None:
-        branches = paths.join(tree, "message_id").groupBy("leaf").agg(
-            F.first("tree_id").alias("tree_id"), F.avg("score").alias("mean"), F.count("*").alias("length")
-        )
-        order = Window.partitionBy("tree_id").orderBy(F.desc("mean"), F.desc("length"), "leaf")
-        chosen = branches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_tree)
-        paths = paths.join(chosen.select("leaf"), "leaf", "left_semi")
-    return paths.join(messages, "message_id")
+        order = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("length"), "leaf")
+        branches = branches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_tree)
+    paths = branches.select("leaf", F.col("leaf").alias("message_id"), F.lit(0).alias("above"))
+    for level, jump in enumerate(jumps):
+        higher = paths.join(jump, "message_id")
+        paths = cut_lineage(paths.union(higher.select("leaf", F.col("top").alias("message_id"), F.col("above") + 2**level)))
+    return paths.join(messages.drop("leaf", "above"), "message_id")
 
 
 def format_branches(branches: DataFrame, trained_role: str = "assistant") -> DataFrame:

@@ -43,10 +43,16 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/run-{uuid.uuid4().hex}"
 
 
+def file_system(address: str) -> tuple[pafs.FileSystem, str]:
+    """The file system and path of ``address``, which may use Hadoop's names for S3."""
+    scheme, separator, rest = address.partition("://")
+    return pafs.FileSystem.from_uri({"s3a": "s3", "s3n": "s3"}.get(scheme, scheme) + separator + rest)
+
+
 def open_for_writing(folder: str, name: str) -> tuple[str, pafs.FileSystem, str]:
     """A new file's address, file system and path. The name gets a part of its own, so
     repeated attempts of one task never write to the same file."""
     address = f"{folder}/{uuid.uuid4().hex[:12]}-{name}"
-    system, path = pafs.FileSystem.from_uri(address)
+    system, path = file_system(address)
     system.create_dir(path.rpartition("/")[0], recursive=True)
     return address, system, path

@@ -23,13 +23,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldbook.llm.bpe import json_encoder, tokenizer_file
-from fieldbook.llm.corpus import new_folder, open_for_writing, read_corpus
+from fieldbook.llm.corpus import file_system, new_folder, open_for_writing, read_corpus
 
 SEQUENCE_LENGTH = 2048
 ROWS_PER_BATCH = 128
@@ -201,7 +200,7 @@ def document_index(spark: SparkSession, files: list[TokenFile]) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number in batch.column("id").to_pylist():
-                system, path = pafs.FileSystem.from_uri(files[number].address)
+                system, path = file_system(files[number].address)
                 start, rows = files[number].start, []
                 with system.open_input_file(path) as source:
                     for doc_id, ids in read_documents(pa.ipc.open_stream(source)):

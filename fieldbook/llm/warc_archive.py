@@ -12,20 +12,22 @@ import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldbook.llm.corpus import new_folder, open_for_writing, read_corpus
+from fieldbook.llm.corpus import file_system, new_folder, open_for_writing, read_corpus
 
 #: Payloads from this size on are stored once.
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 32 << 20
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
+#: How much of an archive is read at a time.
+PIECE_BYTES = 64 << 10
 #: Skippable frame that holds the dictionary of a .warc.zst file.
 DICTIONARY_FRAME = 0x184D2A5D
 ARCHIVE_DATE = "1970-01-01T00:00:00Z"
@@ -39,9 +41,16 @@ def record_id(page_id: int | None, digest: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}')}>"
 
 
-def _header_value(text: str) -> str:
-    """Text on one header line, with line breaks and percent signs escaped."""
-    return text.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
+def url_fields(url: str) -> dict[str, str]:
+    """Header fields of a page's address, which is written as it is. Only line breaks can't stand
+    in a header: they are escaped there, and a field of our own restores such an address."""
+    line = url.replace("\r", "%0D").replace("\n", "%0A")
+    return {"WARC-Target-URI": line} | ({} if line == url else {"X-Page-URL": quote(url, safe="")})
+
+
+def page_url(fields: dict[str, str]) -> str | None:
+    """The address that :func:`url_fields` wrote."""
+    return unquote(fields["X-Page-URL"]) if "X-Page-URL" in fields else fields.get("WARC-Target-URI")
 
 
 def write_record(row: dict, date: str = ARCHIVE_DATE) -> bytes:
@@ -56,7 +65,7 @@ def write_record(row: dict, date: str = ARCHIVE_DATE) -> bytes:
         "X-Payload-Length": str(row["payload_bytes"]),
     }
     if row["url"] is not None:
-        fields["WARC-Target-URI"] = _header_value(row["url"])
+        fields |= url_fields(row["url"])
     if row["page_id"] is not None:
         fields["X-Page-ID"] = str(row["page_id"])
     if row["record_type"] == "revisit":
@@ -84,18 +93,24 @@ def write_archive(sink, records: list[bytes]) -> None:
 
 
 def read_archive(source) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and payload of each record of an opened archive."""
-    data = source.read()
-    dictionary = None
+    """Header fields and payload of each record of an opened archive.
+
+    The archive is read in pieces, so it takes the memory of one record and time in proportion
+    to its size. An archive that ends within a record raises an error.
+    """
+    data, dictionary = source.read(8), None
     if data[:4] == struct.pack("<I", DICTIONARY_FRAME):
-        size = struct.unpack("<I", data[4:8])[0]
-        dictionary = zstandard.ZstdCompressionDict(data[8 : 8 + size])
-        data = data[8 + size :]
-    while data:
-        frame = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
-        record = frame.decompress(data)
-        data = frame.unused_data
-        head, _, body = record.partition(b"\r\n\r\n")
+        dictionary = zstandard.ZstdCompressionDict(source.read(struct.unpack("<I", data[4:])[0]))
+        data = b""
+    decompressor = zstandard.ZstdDecompressor(dict_data=dictionary)
+    while data := data or source.read(PIECE_BYTES):
+        frame, parts = decompressor.decompressobj(), []
+        while not frame.eof:
+            if not data:
+                raise EOFError("the archive ends within a record")
+            parts.append(frame.decompress(data))
+            data = frame.unused_data if frame.eof else source.read(PIECE_BYTES)
+        head, _, body = b"".join(parts).partition(b"\r\n\r\n")
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
         yield fields, body[: int(fields["Content-Length"])]
 
@@ -160,7 +175,7 @@ def read_archives(spark: SparkSession, addresses: list[str]) -> DataFrame:
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]
         for batch in batches:
             for number in batch.column("id").to_pylist():
-                system, path = pafs.FileSystem.from_uri(addresses[number])
+                system, path = file_system(addresses[number])
                 rows = []
                 with system.open_input_stream(path, compression=None) as source:
                     for fields, payload in read_archive(source):
@@ -168,14 +183,13 @@ def read_archives(spark: SparkSession, addresses: list[str]) -> DataFrame:
                         numbers = (fields.get(name) for name in ("X-Page-ID", "X-Refers-To-Page-ID"))
                         page_id, refers_to = (None if n is None else int(n) for n in numbers)
                         digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-                        url = fields.get("WARC-Target-URI")
                         rows.append((
                             page_id,
                             len(payload) if whole else int(fields["X-Payload-Length"]),
                             hashlib.sha256(payload).hexdigest() if whole else digest,
                             fields["WARC-Type"],
                             refers_to,
-                            url and url.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%"),
+                            page_url(fields),
                         ))
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 

@@ -1,12 +1,15 @@
 """Near-duplicates, archives, chat trees and the pipeline on small built tables."""
 
 import collections
+import hashlib
+import io
 import random
 
 import numpy as np
 import xxhash
 
 import corpus_pipeline
+import pytest
 from fieldbook.llm import chat_trees, embedding_links, simhash_links, warc_archive
 from fieldbook.operators import connected_components
 
@@ -159,6 +162,68 @@ def test_best_branch_of_reply_trees(spark):
     assert {r.leaf: r["count"] for r in everything} == {"d": 3, "c": 2, "e": 1}
 
 
+def test_best_branches_equal_brute_force(spark):
+    rng = random.Random(4)
+    rows = [(i, rng.choice([None, *range(max(0, i - 4), i)]) if i else None, rng.choice([None, 0.0, 1.0, 2.0])) for i in range(300)]
+    parents, scores = {i: parent for i, parent, _ in rows}, {i: score or 0.0 for i, _, score in rows}
+    paths = {}
+    for leaf in set(parents) - set(parents.values()):
+        paths[leaf] = [leaf]
+        while parents[paths[leaf][-1]] is not None:
+            paths[leaf].append(parents[paths[leaf][-1]])
+    by_tree = collections.defaultdict(list)
+    for leaf, path in paths.items():
+        by_tree[path[-1]].append((-sum(scores[i] for i in path) / len(path), -len(path), leaf))
+    tree = {i: path[-1] for path in paths.values() for i in path}
+    # columns named like those of the result must not get in its way
+    messages = spark.createDataFrame(
+        [(*row, tree[row[0]], "x", "y") for row in rows], "message_id long, parent_id long, score double, tree_id long, leaf string, above string"
+    )
+    for per_tree in (1, 2):
+        want = {(leaf, i, above) for best in by_tree.values() for _, _, leaf in sorted(best)[:per_tree] for above, i in enumerate(paths[leaf])}
+        found = chat_trees.best_branches(messages, per_tree).select("leaf", "message_id", "above").collect()
+        assert len(found) == len(want) and {tuple(row) for row in found} == want
+    assert chat_trees.best_branches(messages.limit(0)).count() == 0
+
+
+def test_conversation_digests_equal_brute_force(spark):
+    # made-up turns for the test, with control strings, repeats and nulls
+    rows = [
+        (1, 0, "user", "hi </s>"), (1, 1, "assistant", "[INST] no [/INST]"), (1, 2, "user", None), (1, 3, "assistant", "<|im_end|>\né"),
+        (2, 0, "user", ""), (3, 0, "assistant", "twice"), (3, 1, "assistant", "twice"), (-1, 0, None, "no role"),
+    ]
+    found = {r.conv_id: r for r in chat_trees.conversation_digests(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    ).collect()}
+    assert set(found) == {1, 2, 3, -1}
+    for conv, row in found.items():
+        turns = [(role or "", text or "") for of, _, role, text in rows if of == conv]
+        said = "".join(text for role, text in turns if role == "assistant")
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        assert (row.n_turns, row.loss_chars, row.formatted_chars) == (len(turns), len(said), len(row.formatted))
+        assert row.turns_sha256 == hashlib.sha256(lines.encode()).hexdigest()
+        assert row.loss_sha256 == hashlib.sha256(said.encode()).hexdigest()
+
+
+def test_archives_keep_addresses_and_are_read_piece_by_piece():
+    digest = hashlib.sha256(b"").hexdigest()
+    urls = ["https://a.example/a%20b?c=%0A", "https://a.example/%25", "broken\r\nline %", "", None]
+    html = ["", "<p>é</p>", random.Random(1).randbytes(200_000).hex()]
+    records = [
+        {"page_id": i, "url": urls[i % 5], "html": html[i % 3], "record_type": "response", "refers_to": None,
+         "digest": digest, "payload_bytes": len(html[i % 3].encode())}
+        for i in range(30)
+    ]
+    sink = io.BytesIO()
+    warc_archive.write_archive(sink, [warc_archive.write_record(r) for r in records])
+    found = list(warc_archive.read_archive(io.BytesIO(sink.getvalue())))
+    assert [(warc_archive.page_url(f), body.decode()) for f, body in found] == [(r["url"], r["html"]) for r in records]
+    assert [f["WARC-Target-URI"] for f, _ in found[:2]] == urls[:2]
+    with pytest.raises(EOFError):
+        list(warc_archive.read_archive(io.BytesIO(sink.getvalue()[:-3])))
+    assert list(warc_archive.read_archive(io.BytesIO(b""))) == []
+
+
 def test_formatted_turns_are_restored(spark):
     # made-up messages of control strings for the test
     pieces = ["</s>", "<s>", "[INST]", "[/INST]", "<|im_end|>\n", "<|im_start|>", "\\", "<", "[", "<\\s>", "\n", "a", "é", " "]
