@@ -20,7 +20,7 @@ from fieldbook.functions import (
 from fieldbook.operators import attach_dimension, rank_by_value, unmatched_rows
 from fieldbook.plans import kyc
 from fieldbook.session import cut_lineage, source_tag, use_utc
-from fieldbook.sources import RawTables, latest_version, read_csv, read_raw, write_table
+from fieldbook.sources import RawTables, merge_table, read_csv, read_raw, write_table
 from fieldbook.sources.schemas import SETTLEMENTS
 
 SUCCESS = "SUCCESS"
@@ -344,17 +344,13 @@ def review_queue_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_into_current(spark: SparkSession, incoming: DataFrame, table: str = "settlements_current") -> DataFrame:
-    """Upsert ``incoming`` settlement records into table ``table``: its new version holds
-    one current row per settlement_id over the previous version's rows and the new records.
+    """Upsert ``incoming`` settlement records into table ``table``, which then holds one current
+    row per settlement_id over all records merged so far.
 
-    Merging the same records again changes nothing. The previous version is read from its
-    own folder, so the merge never reads the files it writes. If another merge publishes
-    first, this one fails rather than lose its records.
+    Merging the same records again changes nothing. Only the parts of the table that hold an
+    incoming settlement_id are rewritten.
     """
-    merged_input, previous = incoming, latest_version(spark, table)
-    if previous is not None:
-        merged_input = spark.read.parquet(previous).select(*incoming.columns).unionByName(incoming)
-    return write_table(current_settlements(merged_input), table, replaces=previous)
+    return merge_table(incoming, table, "settlement_id", current_settlements)
 
 
 def publish_current_settlements(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from fieldbook.sources.tables import (
     RawTables,
     csv_mode,
     latest_version,
+    merge_table,
     raw_path,
     read_csv,
     read_published,
@@ -20,6 +21,7 @@ __all__ = [
     "RawTables",
     "csv_mode",
     "latest_version",
+    "merge_table",
     "raw_path",
     "read_csv",
     "read_published",

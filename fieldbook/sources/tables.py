@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,12 +100,16 @@ def _table_root(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}"
 
 
-def latest_version(spark: SparkSession, name: str) -> str | None:
-    """Folder of the newest committed version of published table ``name``, if any."""
+def _versions(spark: SparkSession, name: str) -> Iterator[str]:
+    """Folders of the committed versions of table ``name``, the newest first."""
     for path in sorted(subfolders(spark, _table_root(spark, name), _VERSION_PREFIX), reverse=True):
         if path_exists(spark, f"{path}/{_COMPLETE}"):
-            return path
-    return None
+            yield path
+
+
+def latest_version(spark: SparkSession, name: str) -> str | None:
+    """Folder of the newest committed version of published table ``name``, if any."""
+    return next(_versions(spark, name), None)
 
 
 def read_published(spark: SparkSession, name: str, fmt: str = "parquet") -> DataFrame | None:
@@ -119,10 +123,22 @@ _VERSION_PREFIX = "run-"
 _COMPLETE = "_COMPLETE"
 
 
+def _new_version(spark: SparkSession, name: str) -> str:
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{_table_root(spark, name)}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
 #: For ``write_table``: replace whatever version is there.
 ANY_VERSION = "any"
 
 
+def _commit(spark: SparkSession, name: str, path: str, replaces: str | None) -> None:
+    """Make version ``path`` count, unless the newest one is no longer ``replaces``."""
+    if replaces != ANY_VERSION and latest_version(spark, name) != replaces:
+        raise RuntimeError(f"table {name} has changed since this run read it; run the job again")
+    mark(spark, f"{path}/{_COMPLETE}")
+
+
 def write_table(
     df: DataFrame, name: str, fmt: str = "parquet", replaces: str | None = ANY_VERSION
 ) -> DataFrame:
@@ -137,15 +153,59 @@ def write_table(
     was none). If another run has published meanwhile, the write fails and changes nothing.
     """
     spark = df.sparkSession
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    path = f"{_table_root(spark, name)}/{_VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+    path = _new_version(spark, name)
     df.write.format(fmt).save(path)
-    if replaces != ANY_VERSION and latest_version(spark, name) != replaces:
-        raise RuntimeError(f"table {name} has changed since this run read it; run the job again")
-    mark(spark, f"{path}/{_COMPLETE}")
+    _commit(spark, name, path, replaces)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=path, source=fmt)
     return spark.read.format(fmt).load(path)
+
+
+#: Parts of a table that is merged into. A table keeps the number that it was begun with.
+MERGE_PARTS = 256
+_PART = "key_part"
+
+
+def _newest_parts(spark: SparkSession, name: str) -> dict[int, str]:
+    """The newest folder of each part of a table that is merged into."""
+    newest: dict[int, str] = {}
+    for version in _versions(spark, name):
+        for folder in subfolders(spark, version, f"{_PART}="):
+            newest.setdefault(int(folder.rpartition("=")[2]), folder)
+    return newest
+
+
+def read_merged(spark: SparkSession, name: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a table that is merged into; none if it doesn't exist yet."""
+    folders = _newest_parts(spark, name).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def merge_table(
+    incoming: DataFrame, name: str, key: str, combine: Callable[[DataFrame], DataFrame], parts: int = MERGE_PARTS
+) -> DataFrame:
+    """Merge ``incoming`` rows into table ``name`` and return all of its current rows.
+
+    The table is kept in ``parts`` by a hash of ``key``. Only the parts that have new rows are
+    read and written again: ``combine`` gets their old and new rows and returns what is to stay,
+    in the same columns. The version folder of a merge holds the parts that it wrote, and readers
+    take the newest folder of each part, so a merge that stops halfway changes nothing. If
+    another merge publishes first, this one fails rather than lose its rows. In the session the
+    table is a temporary view; ``read_merged`` finds it from any other.
+    """
+    spark, schema = incoming.sparkSession, incoming.schema
+    before, held = latest_version(spark, name), _newest_parts(spark, name)
+    part = F.pmod(F.xxhash64(key), F.lit(parts))
+    touched = [row[0] for row in incoming.select(part).distinct().collect()]
+    older = [held[number] for number in touched if number in held]
+    rows = spark.read.schema(schema).parquet(*older).unionByName(incoming) if older else incoming
+    path = _new_version(spark, name)
+    # adaptive execution splits large parts and keeps small ones in one file
+    combine(rows).withColumn(_PART, part).hint("rebalance", F.col(_PART)).write.partitionBy(_PART).parquet(path)
+    _commit(spark, name, path, before)
+    merged = read_merged(spark, name, schema)
+    merged.createOrReplaceTempView(name)
+    return merged

@@ -189,3 +189,30 @@ def test_a_write_based_on_an_old_version_fails(spark):
     with pytest.raises(RuntimeError, match="has changed"):
         write_table(spark.range(9), "contested", replaces=seen)
     assert read_published(spark, "contested").count() == 3 == spark.table("contested").count()
+
+
+def test_merge_rewrites_only_the_parts_it_touches(spark):
+    from fieldbook.sources import latest_version, merge_table
+
+    def largest(rows):
+        return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+    def merge(rows):
+        merged = merge_table(spark.createDataFrame(rows, "id long, value long"), "merge_check", "id", largest, parts=8)
+        return merged.inputFiles(), {row.id: row.value for row in merged.collect()}
+
+    files, rows = merge([(i, 1) for i in range(100)] + [(None, 1), (None, 2)])
+    assert rows == dict.fromkeys(range(100), 1) | {None: 2}
+    more_files, more_rows = merge([(7, 5), (7, 4), (8, 0)])
+    assert more_rows == rows | {7: 5}
+    assert 0 < len(set(files) - set(more_files)) <= 2
+    assert merge([])[1] == more_rows == {row.id: row.value for row in spark.table("merge_check").collect()}
+
+    def overtaken(rows):
+        merge([(1000, 1)])
+        return largest(rows)
+
+    with pytest.raises(RuntimeError, match="has changed"):
+        merge_table(spark.createDataFrame([(1, 9)], "id long, value long"), "merge_check", "id", overtaken, parts=8)
+    assert merge([])[1] == more_rows | {1000: 1}
+    assert latest_version(spark, "merge_check")
