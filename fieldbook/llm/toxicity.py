@@ -6,9 +6,10 @@ different words in toxic texts and few in clean ones, so a text that was copied
 once. A voter speaks up louder the more often its pattern occurs beyond what a clean text of
 the same length would show.
 
-A generative model then estimates how loud each voter is in toxic and in clean texts, and
-treats voters that speak up together, more than their independence would explain, as one.
-Its posteriors are the labels of a linear classifier, which gives the scores.
+A generative model then estimates, from labelled and unlabelled texts together, how loud each
+voter is in toxic and in clean texts and which voters speak up together more than that
+explains; those share their vote. Its posteriors are the labels of a linear classifier, which
+gives the scores.
 """
 
 from __future__ import annotations
@@ -27,15 +28,18 @@ from fieldbook.llm.corpus import read_corpus
 from fieldbook.llm.samples import sample_per_label
 
 SAMPLE_PER_LABEL = 4000
+#: Documents of which the unlabelled ones take part in training, about.
+SAMPLE_UNLABELLED = 8000
 MAX_VOTERS = 400
 MIN_CONTEXTS = 8
 #: How much more frequent a voter's pattern is in toxic texts than in clean ones, at least.
 MIN_LIFT = 6
 PREFIX_LENGTHS = (4, 5, 6)
 TOXIC_FROM = 0.7
-#: Voters whose evidence correlates more than this, given the label, count as one.
-MAX_CORRELATION = 0.5
+#: Chance that a given label is right.
 LABEL_ACCURACY = 0.98
+#: Correlations under this many standard errors are taken for chance.
+SURE_CORRELATION = 3
 #: Evidence from which a voter is one level louder, and the most that counts.
 LEVELS = (1, 3, 6)
 MOST_EVIDENCE = 10
@@ -118,43 +122,52 @@ def find_voters(labelled: DataFrame, max_voters: int = MAX_VOTERS) -> Voters:
     return Voters([row.pattern for row in rows], [row.rate for row in rows])
 
 
-def group_voters(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Group number of each voter; voters that correlate given the label share a group."""
-    rest = evidence.copy()
-    for label in (0, 1):
-        if (toxic == label).any():
-            rest[toxic == label] -= evidence[toxic == label].mean(axis=0)
-    spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
-    alike = (rest.T @ rest) / spread[:, None] / spread[None, :] > MAX_CORRELATION
-    np.fill_diagonal(alike, True)
-    groups = np.arange(len(alike))
-    while True:
-        lower = np.where(alike, groups[None, :], len(alike)).min(axis=1)
-        if np.array_equal(lower, groups):
-            return np.unique(groups, return_inverse=True)[1]
-        groups = lower
-
-
-def label_posteriors(evidence: np.ndarray, toxic: np.ndarray, rounds: int = 10) -> np.ndarray:
-    """Chance that each row is toxic, from the evidence of independent groups of voters.
-
-    The given labels ``toxic`` start the estimate and are one more voter, right with chance
-    ``LABEL_ACCURACY``. How often each other voter reaches each level in toxic and in clean
-    rows is estimated again from the posteriors in every round.
+def shared_votes(speaks: np.ndarray, sides: list[np.ndarray]) -> np.ndarray:
+    """Correlation of each two voters that the label doesn't explain, 0 where it may be chance.
+
+    ``speaks`` has a row per text and a column per voter, ``sides`` the weight of each text
+    among the toxic and among the clean ones.
+    """
+    common = np.zeros((speaks.shape[1],) * 2)
+    for weight in sides:
+        rest = speaks - weight @ speaks / max(weight.sum(), 1e-9)
+        common += (rest * weight[:, None]).T @ rest
+    spread = np.sqrt(np.diag(common)) + 1e-9
+    common /= spread[:, None] * spread
+    common[common < SURE_CORRELATION / np.sqrt(sum(sides).sum())] = 0
+    np.fill_diagonal(common, 1)
+    return common
+
+
+def label_posteriors(evidence: np.ndarray, given: np.ndarray, toxic_share: float, rounds: int = 15) -> np.ndarray:
+    """Chance that each text is toxic, from the ``evidence`` of all voters (one column each).
+
+    ``given`` is 1 or 0 for labelled texts and -1 for others, of which ``toxic_share`` are
+    expected to be toxic. The first round learns from the given labels; the others estimate the
+    voters' habits and correlations from the posteriors of all texts. Voters that say the same
+    of a text and correlate share one vote, whether they speak up or are silent.
     """
-    levels = np.digitize(evidence, LEVELS)[:, :, None] == np.arange(len(LEVELS) + 1)
-    share = np.clip(toxic.mean(), 0.01, 0.99)
-    given = np.log(share / (1 - share)) + (2 * toxic - 1) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
-    chance = toxic.astype(float)
+    level = np.digitize(evidence, LEVELS)
+    said = [(level == n).astype(float) for n in range(len(LEVELS) + 1)]
+    speaks, labelled = 1 - said[0], given >= 0
+    prior = np.where(labelled, (2 * given - 1) * log_odds(LABEL_ACCURACY), log_odds(np.clip(toxic_share, 0.001, 0.999)))
+    chance, counted = np.where(labelled, given, 0.5), labelled.astype(float)
     for _ in range(rounds):
-        rates = [(np.tensordot(w, levels, 1) + 0.1) / (w.sum() + 0.4) for w in (chance, 1 - chance)]
-        # a silent voter abstains: it says nothing for either side
-        ratio = np.tensordot(levels[:, :, 1:], np.log(rates[0] / rates[1])[:, 1:], 2)
-        chance = 1 / (1 + np.exp(-np.clip(ratio + given, -30, 30)))
+        sides = [chance * counted, (1 - chance) * counted]
+        common = shared_votes(speaks, sides)
+        habits = [[(side @ votes + 0.1) / (side.sum() + 0.1 * len(said)) for votes in said] for side in sides]
+        silent, *loud = (votes * np.log(toxic / clean) for votes, toxic, clean in zip(said, *habits))
+        votes = sum(loud) / np.maximum(speaks @ common, 1) + silent / np.maximum(said[0] @ common, 1)
+        chance = 1 / (1 + np.exp(-np.clip(votes.sum(axis=1) + prior, -30, 30)))
+        counted = np.ones(len(given))
     return chance
 
 
-def fit_linear(x: np.ndarray, target: np.ndarray, l2: float = 1e-4, steps: int = 3000) -> tuple[np.ndarray, float]:
+def log_odds(chance: float) -> float:
+    return np.log(chance / (1 - chance))
+
+
+def fit_linear(x: np.ndarray, target: np.ndarray, l2: float = 1e-3, steps: int = 3000) -> tuple[np.ndarray, float]:
     """Logistic regression of soft labels, with weights of at least 0, by Newton-like steps
     of one curvature bound per column."""
     weights, bias = np.zeros(x.shape[1]), 0.0
@@ -169,42 +182,43 @@ def fit_linear(x: np.ndarray, target: np.ndarray, l2: float = 1e-4, steps: int =
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``groups`` gives each voter's group, ``weights`` each group's weight."""
+    """``weights`` gives each voter's weight."""
 
     voters: Voters
-    groups: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, text: str | None) -> float:
         """Chance that ``text`` is toxic; a null or empty text scores like one without votes."""
-        loudest: dict[int, float] = {}
-        for number, evidence in self.voters.evidence(text).items():
-            group = self.groups[number]
-            loudest[group] = max(loudest.get(group, 0.0), evidence)
-        return 1 / (1 + math.exp(-self.bias - sum(self.weights[g] * e for g, e in loudest.items())))
+        votes = sum(self.weights[voter] * evidence for voter, evidence in self.voters.evidence(text).items())
+        return float(1 / (1 + math.exp(-self.bias - votes)))
 
 
-def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
-    """Fit a model on the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks.
+def train(
+    docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, unlabelled: int = SAMPLE_UNLABELLED
+) -> ToxicityModel:
+    """Fit a model on texts of ``docs``, some of which ``labels`` (``doc_id``, ``toxic``) marks.
 
-    About ``per_label`` toxic and as many clean labels are used; a document with several
-    labels is toxic if one says so. Without labels of both kinds every score is near 0.
+    About ``per_label`` toxic and as many clean labels are used, and the unlabelled ones among
+    about ``unlabelled`` documents, each text once. A document with several labels is toxic if
+    one says so. Without labels of both kinds every score is near 0.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = sample_per_label(known, "doc_id", "toxic", per_label)
+    sample = sample_per_label(known, "doc_id", "toxic", per_label)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     # the sample's size is bounded by per_label
-    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").where("text IS NOT NULL")
+    labelled = texts.join(F.broadcast(sample), "doc_id")
     voters = find_voters(labelled)
-    rows = labelled.select("toxic", heard(F.col("text"), voters).alias("evidence")).collect()
     if not voters.patterns:
-        return ToxicityModel(voters, np.empty(0, int), np.empty(0), -5.0)
-    evidence, toxic = np.zeros((len(rows), len(voters.patterns))), np.array([row.toxic for row in rows])
+        return ToxicityModel(voters, np.empty(0), -5.0)
+    others = texts.sample(min(1.0, unlabelled / max(texts.count(), 1)), seed=1).join(known, "doc_id", "left_anti")
+    used = labelled.select("toxic", "text").union(others.dropDuplicates(["text"]).select(F.lit(-1), "text"))
+    rows = used.select("toxic", heard(F.col("text"), voters).alias("evidence")).collect()
+    evidence, given = np.zeros((len(rows), len(voters.patterns))), np.array([row.toxic for row in rows])
     for i, row in enumerate(rows):
         evidence[i, list(row.evidence)] = list(row.evidence.values())
-    groups = group_voters(evidence, toxic)
-    joint = np.stack([evidence[:, groups == g].max(axis=1) for g in range(groups.max() + 1)], axis=1)
-    return ToxicityModel(voters, groups, *fit_linear(joint, label_posteriors(joint, toxic)))
+    toxic_share = known.agg(F.avg("toxic")).first()[0]
+    return ToxicityModel(voters, *fit_linear(evidence, label_posteriors(evidence, given, toxic_share)))
 
 
 def heard(text: Column, voters: Voters) -> Column:
@@ -229,9 +243,9 @@ def scored(text: Column, model: ToxicityModel) -> Column:
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Toxicity of every document, with the labels of a third of the documents held out."""
+    """Toxicity of every document. Training sees neither labels nor texts of a third of them."""
     docs, labels = (read_corpus(spark, base_dir, name) for name in ("documents", "labels"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    model = train(docs, labels.where(~held_out))
+    model = train(docs.where(~held_out), labels.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), scored(F.col("text"), model).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -134,6 +134,23 @@ def test_toxicity_of_held_out_texts(spark):
     assert empty.score("anything") < 0.1
 
 
+def test_label_model_learns_from_unlabelled_texts():
+    rng = np.random.default_rng(5)
+    toxic = rng.random(4000) < 0.2
+    # made-up voters: eight that speak up on their own, then one that is often wrong, in six copies
+    own = np.where(toxic[:, None], rng.random((4000, 8)) < 0.5, rng.random((4000, 8)) < 0.05)
+    wrong = np.where(toxic, rng.random(4000) < 0.4, rng.random(4000) < 0.2)
+    evidence = 4.0 * np.column_stack([own] + [wrong] * 6)
+    given = np.where(np.arange(4000) < 60, toxic, -1)
+    chance = toxicity.label_posteriors(evidence, given, 0.2)
+    truth = np.where(own, np.log(0.5 / 0.05), np.log(0.5 / 0.95)).sum(axis=1)
+    truth += np.where(wrong, np.log(0.4 / 0.2), np.log(0.6 / 0.8)) + np.log(0.2 / 0.8)
+    best = ((truth > 0) == toxic)[60:].mean()
+    assert ((chance > 0.5) == toxic)[60:].mean() > best - 0.01
+    # the copies alone never outvote the rest
+    assert (chance[60:][wrong[60:] & ~own[60:].any(axis=1)] < 0.2).all()
+
+
 def test_benchmark_passages_with_edits_are_found(spark):
     rng = random.Random(3)
     words = [f"{a}{b}" for a in ENGLISH for b in GERMAN]
