@@ -147,19 +147,22 @@ def label_posteriors(evidence: np.ndarray, given: np.ndarray, toxic_share: float
     voters' habits and correlations from the posteriors of all texts. Voters that say the same
     of a text and correlate share one vote, whether they speak up or are silent.
     """
-    level = np.digitize(evidence, LEVELS)
-    said = [(level == n).astype(float) for n in range(len(LEVELS) + 1)]
-    speaks, labelled = 1 - said[0], given >= 0
+    level = sum((evidence >= least).astype(np.int8) for least in LEVELS)
+    labelled = given >= 0
     prior = np.where(labelled, (2 * given - 1) * log_odds(LABEL_ACCURACY), log_odds(np.clip(toxic_share, 0.001, 0.999)))
-    chance, counted = np.where(labelled, given, 0.5), labelled.astype(float)
+    chance, counted = np.where(labelled, given, 0.5).astype(np.float32), labelled.astype(np.float32)
     for _ in range(rounds):
         sides = [chance * counted, (1 - chance) * counted]
+        speaks = (level > 0).astype(np.float32)
         common = shared_votes(speaks, sides)
-        habits = [[(side @ votes + 0.1) / (side.sum() + 0.1 * len(said)) for votes in said] for side in sides]
-        silent, *loud = (votes * np.log(toxic / clean) for votes, toxic, clean in zip(said, *habits))
-        votes = sum(loud) / np.maximum(speaks @ common, 1) + silent / np.maximum(said[0] @ common, 1)
-        chance = 1 / (1 + np.exp(-np.clip(votes.sum(axis=1) + prior, -30, 30)))
-        counted = np.ones(len(given))
+        sharing = [np.maximum(same @ common, 1) for same in (1 - speaks, speaks)]
+        votes = prior
+        for n in range(len(LEVELS) + 1):
+            said = (level == n).astype(np.float32)
+            toxic, clean = ((side @ said + 0.1) / (side.sum() + 0.1 * (len(LEVELS) + 1)) for side in sides)
+            votes = votes + (said / sharing[n > 0]) @ np.log(toxic / clean)
+        chance = (1 / (1 + np.exp(-np.clip(votes, -30, 30)))).astype(np.float32)
+        counted = np.ones_like(chance)
     return chance
 
 
@@ -170,7 +173,7 @@ def log_odds(chance: float) -> float:
 def fit_linear(x: np.ndarray, target: np.ndarray, l2: float = 1e-3, steps: int = 3000) -> tuple[np.ndarray, float]:
     """Logistic regression of soft labels, with weights of at least 0, by Newton-like steps
     of one curvature bound per column."""
-    weights, bias = np.zeros(x.shape[1]), 0.0
+    weights, bias = np.zeros(x.shape[1], x.dtype), 0.0
     curve = (x * x.sum(axis=1, keepdims=True)).mean(axis=0) / 4 + x.mean(axis=0) / 4 + l2
     slope = (1 + x.sum(axis=1).mean()) / 4
     for _ in range(steps):
@@ -214,7 +217,8 @@ def train(
     others = texts.sample(min(1.0, unlabelled / max(texts.count(), 1)), seed=1).join(known, "doc_id", "left_anti")
     used = labelled.select("toxic", "text").union(others.dropDuplicates(["text"]).select(F.lit(-1), "text"))
     rows = used.select("toxic", heard(F.col("text"), voters).alias("evidence")).collect()
-    evidence, given = np.zeros((len(rows), len(voters.patterns))), np.array([row.toxic for row in rows])
+    evidence = np.zeros((len(rows), len(voters.patterns)), np.float32)
+    given = np.array([row.toxic for row in rows])
     for i, row in enumerate(rows):
         evidence[i, list(row.evidence)] = list(row.evidence.values())
     toxic_share = known.agg(F.avg("toxic")).first()[0]
