@@ -158,13 +158,14 @@ def write_token_files(
         end = np.array([end_id], dtype="<u4")
         writer = None
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            encoded = encoder.encode_column(batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 if writer is None:
                     shard = TaskContext.get().partitionId()
                     address, system, path = open_for_writing(folder, f"{shard:06d}.arrows")
                     sink = system.open_output_stream(path)
                     writer = SequenceWriter(sink, length, rows_per_batch, dtype)
-                writer.add(doc_id, np.concatenate([encoder.encode(text.as_py() or ""), end]))
+                writer.add(doc_id, np.concatenate([ids, end]))
         if writer is not None:
             writer.close()
             sink.close()

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -45,6 +46,32 @@ def test_json_encoder_equals_the_tokenizer():
         assert bpe.json_encoder(JSON).encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_column_encoding_equals_the_tokenizer(monkeypatch):
+    tokenizer = Tokenizer.from_file(JSON)
+    tokenizer.encode_special_tokens = True
+    texts = ODD_TEXTS + random_texts(3000, seed=7) + [None]
+    for column_bytes in (1, 1000, bpe.COLUMN_BYTES):
+        monkeypatch.setattr(bpe, "COLUMN_BYTES", column_bytes)
+        found = list(bpe.json_encoder(JSON).encode_column(pa.array(["left out", *texts]).slice(1)))
+        assert len(found) == len(texts)
+        for text, ids in zip(texts, found):
+            assert ids.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
+def test_column_encoding_tokenizes_repeated_words_once():
+    shared, seen = bpe.json_encoder(JSON), []
+
+    def encode_text(text):
+        seen.append(text)
+        return shared.encode(text).tolist()
+
+    encoder = bpe.PartEncoder(encode_text, shared.lengths)
+    texts = [f"Birds  sing, row {i % 10} sings.\n" for i in range(1000)]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode_column(pa.array(texts))] == [shared.encode(t).tolist() for t in texts]
+    assert sum(map(len, seen)) < 100
+
+
 def test_encoding_odd_rows(spark, plain):
     rows = spark.createDataFrame([(i, text, "kept out") for i, text in enumerate(ODD_TEXTS)] + [(1, "", None)], DOCS)
     found = tree_bpe.document_digests(spark, rows, RANKS).collect()
